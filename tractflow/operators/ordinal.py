@@ -122,6 +122,7 @@ def fit_ordinal(
     levels: Sequence[str],
     max_iter: int = 50,
     tol: float = 1e-9,
+    standardize: bool = True,
 ) -> dict:
     """Fit the proportional-odds model of label column ``y`` (ordered by ``levels``) on ``xs``.
 
@@ -134,6 +135,16 @@ def fit_ordinal(
     rank = F.array_position(F.array(*[F.lit(v) for v in levels]), F.col(y)).cast("int") - 1
     base = df.select(rank.alias("_r"), *[F.col(c).cast("double").alias(c) for c in xs]).dropna()
     base = base.where(F.col("_r") >= 0)
+    # Standardise the predictors so incomes and 0/1 flags share one scale; undone on the way out.
+    scale = np.ones(len(xs))
+    if standardize and xs:
+        stats = base.agg(*[F.avg(c).alias(f"m{i}") for i, c in enumerate(xs)],
+                         *[F.stddev_pop(c).alias(f"s{i}") for i, c in enumerate(xs)]).first()
+        centre = np.array([stats[f"m{i}"] or 0.0 for i in range(len(xs))])
+        scale = np.array([stats[f"s{i}"] or 1.0 for i in range(len(xs))])
+        scale[scale == 0] = 1.0
+        base = base.select("_r", *[((F.col(c) - float(centre[i])) / float(scale[i])).alias(c)
+                                   for i, c in enumerate(xs)])
     present = sorted(r["_r"] for r in base.select("_r").distinct().collect())
     remap = F.create_map(*[x for i, r in enumerate(present) for x in (F.lit(r), F.lit(i))])
     data = base.select(F.element_at(remap, F.col("_r")).alias("_y"),
@@ -152,15 +163,15 @@ def fit_ordinal(
             step = np.linalg.solve(hess, grad)
         except np.linalg.LinAlgError:
             step = np.linalg.lstsq(hess, grad, rcond=None)[0]
-        scale = 1.0
-        while scale > 1e-8:
-            theta_new = theta - scale * step[:n_cut]
-            beta_new = beta - scale * step[n_cut:]
+        step_size = 1.0
+        while step_size > 1e-8:
+            theta_new = theta - step_size * step[:n_cut]
+            beta_new = beta - step_size * step[n_cut:]
             if np.all(np.diff(theta_new) > 0):
                 ll_new, _, _ = _pass(data, theta_new, beta_new, False)
                 if math.isfinite(ll_new) and ll_new >= ll - 1e-12:
                     break
-            scale /= 2
+            step_size /= 2
         theta, beta = theta_new, beta_new
         previous = ll
         ll, grad, hess = _pass(data, theta, beta, True)
@@ -170,13 +181,16 @@ def fit_ordinal(
     data.unpersist()
     cov = np.linalg.pinv(-hess)
     se = np.sqrt(np.maximum(np.diag(cov), 0.0))
+    p_values = [z_two_sided_p(b / s) if s > 0 else float("nan") for b, s in zip(beta, se[n_cut:])]
+    beta = beta / scale
+    se = np.concatenate([se[:n_cut], se[n_cut:] / scale])
     return {
         "levels": [levels[i] for i in present],
         "theta": theta.tolist(),
         "beta": beta.tolist(),
         "std_err": se[n_cut:].tolist(),
         "theta_std_err": se[:n_cut].tolist(),
-        "p_value": [z_two_sided_p(b / s) if s > 0 else float("nan") for b, s in zip(beta, se[n_cut:])],
+        "p_value": p_values,
         "loglik": ll,
         "n": n,
         "iterations": it,

@@ -181,7 +181,7 @@ def year_shares(activity: DataFrame, cols: Mapping[str, str], by: Sequence[str]
     totals = activity.groupBy(*by).agg(*[F.sum(c).alias(f"_total_{c}") for c in cols])
     joined = activity.join(F.broadcast(totals), by, "left")
     return joined.select(
-        *[c for c in activity.columns if c not in cols],
+        *activity.columns,
         *[ratio(F.col(c), F.col(f"_total_{c}")).alias(out) for c, out in cols.items()],
     )
 

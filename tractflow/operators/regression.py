@@ -10,13 +10,19 @@ normal equations stay well conditioned when incomes sit next to 0/1 flags.
 from __future__ import annotations
 
 import math
+import sys
 from collections.abc import Sequence
 
 import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Per-partition reducers ship with their helpers, so executors need no copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def _betacf(a: float, b: float, x: float) -> float:
     """Continued fraction of the incomplete beta function (modified Lentz method)."""
@@ -70,44 +76,78 @@ def z_two_sided_p(z: float) -> float:
     return math.erfc(abs(z) / math.sqrt(2.0))
 
 
+def _partition_moments(group: str | None, cols: list[str]):
+    """Per-partition (group, n, means, centred cross-products) with NumPy on Arrow batches."""
+    k = len(cols)
+
+    def run(batches):
+        acc = {}
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            pieces = pdf.groupby(group, dropna=False) if group else [(None, pdf)]
+            for g, sub in pieces:
+                g = None if g is None or (isinstance(g, float) and math.isnan(g)) else g
+                x = sub[cols].to_numpy(dtype=np.float64)
+                n, mean = len(x), x.mean(axis=0)
+                dev = x - mean
+                part = (n, mean, dev.T @ dev)
+                acc[g] = _combine(acc[g], part) if g in acc else part
+        if acc:
+            yield pd.DataFrame({
+                "g": [None if g is None else str(g) for g in acc],
+                "n": [v[0] for v in acc.values()],
+                "mean": [v[1].tolist() for v in acc.values()],
+                "cross": [v[2].ravel().tolist() for v in acc.values()],
+            })
+
+    return run, k
+
+
+def _combine(a, b):
+    """Merge two (n, mean, centred cross-product) summaries (Chan, Golub and LeVeque)."""
+    n_a, m_a, c_a = a
+    n_b, m_b, c_b = b
+    n = n_a + n_b
+    delta = m_b - m_a
+    mean = m_a + delta * (n_b / n)
+    cross = c_a + c_b + np.outer(delta, delta) * (n_a * n_b / n)
+    return n, mean, cross
+
+
 def moment_matrices(
     df: DataFrame,
     cols: Sequence[str],
     group: str | None = None,
+    required=None,
 ) -> dict:
     """Per group: row count, means and the centred cross-product matrix of ``cols``.
 
-    Two aggregates over the rows: the means, then the sums of products of
-    deviations. Rows with a NULL in any column are left out (complete cases).
-    Returns ``{group_value: (n, means, cross)}``; the result size depends only
-    on the number of groups and columns.
+    One pass over the rows: each partition reduces its rows to a count, a
+    mean vector and a centred cross-product matrix per group (NumPy on Arrow
+    batches), and the driver merges the per-partition summaries with the
+    pairwise update of Chan, Golub and LeVeque, which stays accurate when
+    columns differ in scale by orders of magnitude. Rows with a NULL in any
+    column are left out (complete cases), unless ``required`` is given: then
+    rows where that condition holds are used and NULLs count 0, so that each
+    group can have its own complete-case set over its own columns (read only
+    the matching sub-block). Returns ``{group_value: (n, means, cross)}``;
+    its size depends only on the number of groups and columns.
     """
     cols = list(cols)
-    keys = [group] if group else []
-    complete = df.select(*keys, *cols).dropna(subset=cols)
-    means = complete.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), *[F.avg(c).alias(c) for c in cols])
-    mrows = {(r[group] if group else None): r for r in means.collect()}
-    if not mrows:
-        return {}
-    if group:
-        mean_map = {c: F.create_map(*[x for g, r in mrows.items() for x in (F.lit(g), F.lit(float(r[c])))])
-                    for c in cols}
-        dev = {c: F.col(c) - F.element_at(mean_map[c], F.col(group)) for c in cols}
+    keys = [F.col(group).cast("string").alias(group)] if group else []
+    if required is None:
+        complete = df.select(*keys, *[F.col(c).cast("double").alias(c) for c in cols]).dropna(subset=cols)
     else:
-        r = mrows[None]
-        dev = {c: F.col(c) - F.lit(float(r[c])) for c in cols}
-    centred = complete.select(*keys, *[dev[c].alias(c) for c in cols])
-    k = len(cols)
-    sums = [F.sum(F.col(cols[i]) * F.col(cols[j])).alias(f"s_{i}_{j}") for i in range(k) for j in range(i, k)]
-    out = {}
-    for row in centred.groupBy(*keys).agg(*sums).collect():
-        g = row[group] if group else None
-        cross = np.zeros((k, k))
-        for i in range(k):
-            for j in range(i, k):
-                cross[i, j] = cross[j, i] = row[f"s_{i}_{j}"]
-        m = mrows[g]
-        out[g] = (int(m["_n"]), np.array([float(m[c]) for c in cols]), cross)
+        complete = df.where(required).select(
+            *keys, *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in cols])
+    run, k = _partition_moments(group, cols)
+    parts = complete.mapInPandas(run, "g string, n long, mean array<double>, cross array<double>").collect()
+    out: dict = {}
+    for r in parts:
+        part = (int(r["n"]), np.array(r["mean"]), np.array(r["cross"]).reshape(k, k))
+        g = r["g"]
+        out[g] = _combine(out[g], part) if g in out else part
     return out
 
 
@@ -179,10 +219,27 @@ def _num(v: float) -> float | None:
 
 
 def vif_from_cross(cross: np.ndarray) -> np.ndarray:
-    """Variance inflation factors: the diagonal of the inverse correlation matrix."""
-    d = np.sqrt(np.diag(cross))
-    corr = cross / np.outer(d, d)
-    return np.diag(np.linalg.pinv(corr, hermitian=True))
+    """Variance inflation factors: the diagonal of the inverse correlation matrix.
+
+    A constant column, or one exactly explained by the others, has an
+    infinite VIF.
+    """
+    d = np.sqrt(np.maximum(np.diag(cross), 0.0))
+    out = np.full(len(d), np.inf)
+    live = d > 0
+    if not live.any():
+        return out
+    sub = cross[np.ix_(live, live)] / np.outer(d[live], d[live])
+    try:
+        inv = np.linalg.inv(sub)
+        diag = np.diag(inv)
+        diag = np.where(diag > 0, diag, np.inf)
+    except np.linalg.LinAlgError:
+        diag = np.full(live.sum(), np.inf)
+    if not np.all(np.isfinite(diag)) or np.linalg.cond(sub) > 1e14:
+        diag = np.where(np.isfinite(diag) & (np.linalg.cond(sub) <= 1e14), diag, np.inf)
+    out[live] = diag
+    return out
 
 
 def prune_collinear(cross: np.ndarray, names: Sequence[str], tolerance: float = 10.0,

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from tractflow.plans import permits_sql
+from tractflow.plans import measures_sql, permits_sql
 
 
 def reference_sql() -> dict[str, str]:
     out: dict[str, str] = {}
-    for module in (permits_sql,):
+    for module in (measures_sql, permits_sql):
         out.update(module.STATEMENTS)
     return out

@@ -1,9 +1,9 @@
 """Inequality measures from binned household income: Gini and income points.
 
 The input has, per area, household counts in ordered income bins, the
-household total and the median income. Everything is computed with column
-expressions over one row per area, so the work is one aggregate and a
-projection, fully code-generated.
+household total and the median income. Everything is computed with built-in
+array expressions over one row per area, so the work is one aggregate and a
+few projections in the JVM, with no Python.
 """
 
 from __future__ import annotations
@@ -16,17 +16,24 @@ from pyspark.sql import functions as F
 from tractflow.functions.constants import INCOME_BINS, INCOME_MIDPOINTS
 
 
-def gini_and_points(
-    counts: Sequence[Column],
-    households: Column,
-    median: Column,
+def _running_sum(arr: Column) -> Column:
+    """Running sums of an array, added left to right."""
+    return F.transform(arr, lambda _, i: F.aggregate(F.slice(arr, 1, i + 1), F.lit(0.0), lambda acc, v: acc + v))
+
+
+def inequality_from_wide(
+    wide: DataFrame,
+    keys: Sequence[str],
+    counts: Sequence[str],
+    households: str,
+    median: str,
     midpoints: Sequence[float] = INCOME_MIDPOINTS,
     probs: Sequence[float] = (0.2, 0.8),
     total: str = "median",
     basis: str = "income",
     no_crossing: Sequence[float] | None = None,
-) -> tuple[Column, list[Column]]:
-    """Gini coefficient and income points from binned counts.
+) -> DataFrame:
+    """Gini coefficient and income points per row of binned counts (one column per bin).
 
     With ``total="median"`` (the study's rule) total income is households x
     median and the top bin takes whatever income is left after the cumulative
@@ -39,54 +46,57 @@ def gini_and_points(
     i > 1, with c_i >= q and c_{i-1} <= q. With no crossing it is the lowest
     midpoint for q < 0.5 and the highest otherwise (or ``no_crossing``).
     All results are NULL when an input is NULL or households or total income is 0.
+
+    The bins are handled as arrays in a few staged projections, so the
+    generated code stays small whatever the number of bins.
     """
-    k = len(counts)
-    m = [F.lit(float(v)) for v in midpoints]
-    n = list(counts)
-    h = households
-    cum_income, acc = [], None
-    for i in range(k):
-        term = m[i] * n[i]
-        acc = term if acc is None else acc + term
-        cum_income.append(acc)
-    if total == "median":
-        t = h * median
-        y = [m[i] * n[i] for i in range(k - 1)]
-        rest = t - cum_income[-1]
-        y.append(F.when(rest < 0, F.lit(0.0)).otherwise(rest))
-    elif total == "midpoints":
-        t = cum_income[-1]
-        y = [m[i] * n[i] for i in range(k)]
-    else:
+    if total not in ("median", "midpoints"):
         raise ValueError(f"unknown total rule {total!r}")
-    p = [n[i] / h for i in range(k)]
-    cum_p, acc = [], None
-    for i in range(k):
-        acc = p[i] if acc is None else acc + p[i]
-        cum_p.append(acc)
-    score = None
-    for i in range(k):
-        s = (y[i] / t) * (p[i] + 2 * (1 - cum_p[i]))
-        score = s if score is None else score + s
-    defined = h.isNotNull() & t.isNotNull() & (h != 0) & (t != 0)
-    for c in n:
-        defined = defined & c.isNotNull()
-    raw = F.abs(1 - score)
-    gini = F.when(defined, F.when(raw > 1, F.lit(1.0)).otherwise(raw))
-
-    if basis == "income":
-        share = [F.when(cum_income[i] / t > 1, F.lit(1.0)).otherwise(cum_income[i] / t) for i in range(k)]
-    elif basis == "households":
-        share = cum_p
-    else:
+    if basis not in ("income", "households"):
         raise ValueError(f"unknown basis {basis!r}")
+    keys = list(keys)
+    k = len(counts)
+    m = F.array(*[F.lit(float(v)) for v in midpoints])
+    n = F.array(*[F.col(c) for c in counts])
+    complete = F.col(households).isNotNull() & F.col(median).isNotNull()
+    for c in counts:
+        complete = complete & F.col(c).isNotNull()
+    s1 = wide.select(
+        *keys, F.col(households).alias("_h"), F.col(median).alias("_med"), complete.alias("_complete"),
+        F.zip_with(m, n, lambda a, b: a * b).alias("_inc"), n.alias("_n"),
+    )
+    s2 = s1.select(*keys, "_h", "_med", "_complete", "_inc", "_n", _running_sum(F.col("_inc")).alias("_cum_inc"),
+                   F.transform("_n", lambda x: F.try_divide(x, F.col("_h"))).alias("_p"))
+    t = (F.col("_h") * F.col("_med")) if total == "median" else F.col("_cum_inc")[k - 1]
+    s3 = s2.select(*keys, "_h", "_complete", "_inc", "_cum_inc", "_p", _running_sum(F.col("_p")).alias("_cum_p"),
+                   t.alias("_t"))
+    rest = F.col("_t") - F.col("_cum_inc")[k - 1]
+    top = F.when(rest < 0, F.lit(0.0)).otherwise(rest) if total == "median" else F.col("_inc")[k - 1]
+    y = F.transform("_inc", lambda x, i: F.when(i == k - 1, top).otherwise(x))
+    def capped(x):
+        r = F.try_divide(x, F.col("_t"))
+        return F.when(r > 1, F.lit(1.0)).otherwise(r)
+
+    share = F.transform("_cum_inc", capped) if basis == "income" else F.col("_cum_p")
+    s4 = s3.select(*keys, "_h", "_complete", "_t", "_p", "_cum_p", y.alias("_y"), share.alias("_share"))
+    score = F.aggregate(
+        F.sequence(F.lit(0), F.lit(k - 1)), F.lit(0.0),
+        lambda acc, i: acc + F.try_divide(F.col("_y")[i], F.col("_t")) * (F.col("_p")[i] + 2 * (1 - F.col("_cum_p")[i])),
+    )
+    defined = F.col("_complete") & (F.col("_h") != 0) & (F.col("_t") != 0)
+    raw = F.abs(1 - score)
+    s5 = s4.select(*keys, "_share", F.when(defined, F.when(raw > 1, F.lit(1.0)).otherwise(raw)).alias("gini"))
     points = []
     for j, q in enumerate(probs):
-        crossing = [F.when((share[i] >= q) & (share[i - 1] <= q), m[i]) for i in range(1, k)]
+        crossing = F.array_max(F.transform(
+            F.sequence(F.lit(1), F.lit(k - 1)),
+            lambda i: F.when((F.col("_share")[i] >= q) & (F.col("_share")[i - 1] <= q), m[i]),
+        ))
         fallback = (no_crossing[j] if no_crossing is not None
                     else (midpoints[0] if q < 0.5 else midpoints[-1]))
-        points.append(F.when(gini.isNotNull(), F.coalesce(F.greatest(*crossing), F.lit(float(fallback)))))
-    return gini, points
+        points.append(F.when(F.col("gini").isNotNull(), F.coalesce(crossing, F.lit(float(fallback))))
+                      .alias(f"perc_{int(round(q * 100))}"))
+    return s5.select(*keys, "gini", *points)
 
 
 def binned_inequality(
@@ -107,10 +117,7 @@ def binned_inequality(
     wide = long.where(F.col("descriptor").isin(wanted)).groupBy(*keys).agg(
         *[F.max(F.when(F.col("descriptor") == d, F.col("total"))).alias(d) for d in wanted]
     )
-    gini, (p20, p80) = gini_and_points(
-        [F.col(b) for b in bins], F.col(households), F.col(median), **options
-    )
-    return wide.select(*keys, gini.alias("gini"), p20.alias("perc_20"), p80.alias("perc_80"))
+    return inequality_from_wide(wide, keys, list(bins), households, median, **options)
 
 
 def replace_bins_with_inequality(

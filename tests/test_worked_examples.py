@@ -185,3 +185,18 @@ def test_strict_sum(spark):
     df = spark.createDataFrame([("a", 1.0), ("a", None), ("b", 2.0)], "k string, v double")
     got = {r[0]: r[1] for r in df.groupBy("k").agg(strict_sum("v")).collect()}
     assert got == {"a": None, "b": 2.0}
+
+
+def test_moment_paths_agree(spark):
+    from tractflow.operators.regression import moment_matrices
+
+    rng = np.random.default_rng(11)
+    rows = [(str(g), *map(float, rng.normal(size=3) * [1.0, 1e5, 1e-3])) for g in rng.integers(0, 3, size=300)]
+    df = spark.createDataFrame(rows, "g string, a double, b double, c double").repartition(7)
+    jvm = moment_matrices(df, ["a", "b", "c"], "g")
+    arrow = moment_matrices(df, ["a", "b", "c"], "g", jvm_max_cols=0)
+    assert set(jvm) == set(arrow)
+    for g in jvm:
+        assert jvm[g][0] == arrow[g][0]
+        assert np.allclose(jvm[g][1], arrow[g][1], rtol=1e-10)
+        assert np.allclose(jvm[g][2], arrow[g][2], rtol=1e-8)

@@ -105,22 +105,17 @@ def parse_date(c: str | Column, century_pivot: int = 68) -> Column:
     """Parse MM/DD/YYYY, YYYY-MM-DD or MM/DD/YY text into a date; anything else is NULL.
 
     Two-digit years up to ``century_pivot`` are 20xx, later ones 19xx.
-    Impossible dates such as 02/30/2015 or 00/00/0000 give NULL.
+    Impossible dates such as 02/30/2015 or 00/00/0000 give NULL. A pattern
+    test picks the one format to try, so each value is parsed at most once.
     """
     s = F.trim(col(c))
-    us4 = r"^(\d{2})/(\d{2})/(\d{4})$"
-    iso = r"^(\d{4})-(\d{2})-(\d{2})$"
-    us2 = r"^(\d{2})/(\d{2})/(\d{2})$"
-    yy = F.regexp_extract(s, us2, 3)
-    century = F.when(yy.cast("int") <= century_pivot, F.lit("20")).otherwise(F.lit("19"))
-    normalised = (
-        F.when(s.rlike(us4), F.concat_ws("-", F.regexp_extract(s, us4, 3), F.regexp_extract(s, us4, 1),
-                                         F.regexp_extract(s, us4, 2)))
-        .when(s.rlike(iso), s)
-        .when(s.rlike(us2), F.concat_ws("-", F.concat(century, yy), F.regexp_extract(s, us2, 1),
-                                        F.regexp_extract(s, us2, 2)))
+    two_digit = F.try_to_date(s, "MM/dd/yy")
+    shifted = F.when(F.year(two_digit) > 2000 + century_pivot, F.add_months(two_digit, -1200)).otherwise(two_digit)
+    return (
+        F.when(s.rlike(r"^\d{2}/\d{2}/\d{4}$"), F.try_to_date(s, "MM/dd/yyyy"))
+        .when(s.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_date(s, "yyyy-MM-dd"))
+        .when(s.rlike(r"^\d{2}/\d{2}/\d{2}$"), shifted)
     )
-    return F.try_to_date(normalised, "yyyy-MM-dd")
 
 
 def tract_short_key(geoid: str | Column) -> Column:

@@ -128,14 +128,15 @@ def tier_supply_demand(
     occupied_cells: DataFrame,
     vacant_tiers: DataFrame,
     keys: Sequence[str] = ("tract_id", "year"),
-    vacant_rows: int = 4,
+    vacant_rows: int | Column = 4,
 ) -> DataFrame:
     """Supply per cost tier and demand per income tier, one row per key and tier.
 
     ``supply`` = occupied units at the cost tier + ``vacant_rows`` x vacant
     units at that cost tier: the study adds vacant units to each of the four
     income rows from 2009 on (``vacant_rows=4``) and once in 2000
-    (``vacant_rows=1``). ``demand`` = occupied units at the income tier.
+    (``vacant_rows=1``); a Column gives the multiplicity per row.
+    ``demand`` = occupied units at the income tier.
     NULL cells are skipped; a tier with nothing is 0.
     """
     keys = list(keys)

@@ -120,6 +120,7 @@ def moment_matrices(
     cols: Sequence[str],
     group: str | None = None,
     required=None,
+    jvm_max_cols: int = 8,
 ) -> dict:
     """Per group: row count, means and the centred cross-product matrix of ``cols``.
 
@@ -132,7 +133,9 @@ def moment_matrices(
     rows where that condition holds are used and NULLs count 0, so that each
     group can have its own complete-case set over its own columns (read only
     the matching sub-block). Returns ``{group_value: (n, means, cross)}``;
-    its size depends only on the number of groups and columns.
+    its size depends only on the number of groups and columns. Up to
+    ``jvm_max_cols`` columns the sums are plain built-in aggregates (two
+    passes: means, then centred products) and no Python worker starts.
     """
     cols = list(cols)
     keys = [F.col(group).cast("string").alias(group)] if group else []
@@ -141,6 +144,8 @@ def moment_matrices(
     else:
         complete = df.where(required).select(
             *keys, *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in cols])
+    if len(cols) <= jvm_max_cols:
+        return _jvm_moments(complete, cols, group)
     run, k = _partition_moments(group, cols)
     parts = complete.mapInPandas(run, "g string, n long, mean array<double>, cross array<double>").collect()
     out: dict = {}
@@ -151,6 +156,35 @@ def moment_matrices(
     return out
 
 
+def _jvm_moments(complete: DataFrame, cols: list[str], group: str | None) -> dict:
+    """Few columns: two built-in aggregates (means, then sums of products of deviations)."""
+    keys = [group] if group else []
+    means = complete.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), *[F.avg(c).alias(c) for c in cols]).collect()
+    if not means:
+        return {}
+    mrows = {(r[group] if group else None): r for r in means}
+    if group:
+        def mean_of(c):
+            return F.element_at(F.create_map(*[x for g, r in mrows.items() for x in (F.lit(g), F.lit(float(r[c])))]),
+                                F.col(group))
+    else:
+        def mean_of(c):
+            return F.lit(float(mrows[None][c]))
+    centred = complete.select(*keys, *[(F.col(c) - mean_of(c)).alias(c) for c in cols])
+    k = len(cols)
+    sums = [F.sum(F.col(cols[i]) * F.col(cols[j])).alias(f"s_{i}_{j}") for i in range(k) for j in range(i, k)]
+    out = {}
+    for row in centred.groupBy(*keys).agg(*sums).collect():
+        g = row[group] if group else None
+        cross = np.zeros((k, k))
+        for i in range(k):
+            for j in range(i, k):
+                cross[i, j] = cross[j, i] = row[f"s_{i}_{j}"]
+        m = mrows[g]
+        out[g] = (int(m["_n"]), np.array([float(m[c]) for c in cols]), cross)
+    return out
+
+
 def ols_from_moments(n: int, means: np.ndarray, cross: np.ndarray, names: Sequence[str]) -> dict:
     """Least squares of column 0 on the others with an intercept, from centred moments.
 

@@ -7,7 +7,7 @@ a key of every aggregate, window and join, so all years run in one plan.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tractflow.functions.columns import strict_sum
@@ -18,6 +18,7 @@ from tractflow.sources.tables import Tables
 from tractflow.sources.writers import read_back, run_dir, write_parquet
 
 INDEX_YEARS = tuple(range(2010, 2019))
+FIRST_2010_TRACT_YEAR = 2010
 
 
 def parse_housing_geoids(spark: SparkSession, folder: str) -> DataFrame:
@@ -51,22 +52,30 @@ def reapportion_counts(spark: SparkSession, folder: str) -> DataFrame:
     return xw.reapportion_counts(long, crosswalk(t), ["units"], xw.UNITS_WEIGHT, "tract_id", ["cost_tier"])
 
 
-def tiers_for_years(t: Tables, years, vacant_rows: int) -> DataFrame:
+def vacant_multiplicity(year: str = "year", from_year: int = 2009) -> Column:
+    """How often vacant units enter supply: once before ``from_year``, on each of four income rows after."""
+    return F.when(F.col(year) < from_year, F.lit(1)).otherwise(F.lit(4))
+
+
+def tiers_for_years(t: Tables, years) -> DataFrame:
     """Supply and demand per tract, year and tier for the given years (tracts as the ids give them)."""
     occ = hs.decode_occupied(t.renter_occupied.where(F.col("year").isin(list(years))))
     vac = hs.decode_vacant(t.renter_vacant.where(F.col("year").isin(list(years))))
-    return hs.tier_supply_demand(occ, vac, ["tract_id", "year"], vacant_rows)
+    return hs.tier_supply_demand(occ, vac, ["tract_id", "year"], vacant_multiplicity())
 
 
-def tiers_moved(t: Tables, years, vacant_rows: int) -> DataFrame:
-    """Supply and demand moved from 2000 to 2010 tracts by housing weight, each piece rounded."""
-    tiers = tiers_for_years(t, years, vacant_rows)
-    return xw.reapportion_counts(tiers, crosswalk(t), ["supply", "demand"], xw.UNITS_WEIGHT, "tract_id",
-                                 ["year", "tier"])
+def tiers_on_2010_tracts(t: Tables, years) -> DataFrame:
+    """Supply and demand per 2010 tract, year and tier: one decode for all years.
 
-
-def tiers_2010_18(t: Tables) -> DataFrame:
-    return tiers_for_years(t, INDEX_YEARS, 4).withColumnRenamed("tract_id", "geoid2010")
+    Years before the first 2010-tract vintage sit on 2000 tracts and move by
+    housing weight (each piece rounded); later years are already on 2010 tracts.
+    """
+    tiers = tiers_for_years(t, years)
+    moved = xw.reapportion_counts(tiers.where(F.col("year") < FIRST_2010_TRACT_YEAR), crosswalk(t),
+                                  ["supply", "demand"], xw.UNITS_WEIGHT, "tract_id", ["year", "tier"])
+    native = tiers.where(F.col("year") >= FIRST_2010_TRACT_YEAR).withColumnRenamed("tract_id", "geoid2010")
+    return moved.select("geoid2010", "year", "tier", "supply", "demand").unionByName(
+        native.select("geoid2010", "year", "tier", "supply", "demand"))
 
 
 def indices(tiers: DataFrame, ties: str = "all") -> tuple[DataFrame, DataFrame]:
@@ -77,15 +86,7 @@ def indices(tiers: DataFrame, ties: str = "all") -> tuple[DataFrame, DataFrame]:
 
 def affordability_all_years(t: Tables, ties: str = "all") -> DataFrame:
     """Affordability indices of 2000, 2009 and 2010-2018 on 2010 tracts (no 2019 index exists)."""
-    parts = [
-        indices(tiers_moved(t, (2000,), 1), ties)[0],
-        indices(tiers_moved(t, (2009,), 4), ties)[0],
-        indices(tiers_2010_18(t), ties)[0],
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return indices(tiers_on_2010_tracts(t, (2000, 2009, *INDEX_YEARS)), ties)[0]
 
 
 def regional_tier_shares(spark: SparkSession, folder: str) -> DataFrame:
@@ -99,7 +100,7 @@ def regional_tier_shares(spark: SparkSession, folder: str) -> DataFrame:
 
 def regional_affordability(spark: SparkSession, folder: str) -> DataFrame:
     """Local and citywide affordability per 2010 tract and year 2010-2018 at every tier tied at the peak."""
-    out, _ = indices(tiers_2010_18(Tables(spark, folder)))
+    out, _ = indices(tiers_on_2010_tracts(Tables(spark, folder), INDEX_YEARS))
     return out
 
 
@@ -114,17 +115,17 @@ def _write_indices(spark, job, out_dir, idx, shares, shares_by_year):
 
 def affordability_2000(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Year-2000 affordability per 2010 tract, with the citywide tier shares as a side table."""
-    idx, shares = indices(tiers_moved(Tables(spark, folder), (2000,), 1))
+    idx, shares = indices(tiers_on_2010_tracts(Tables(spark, folder), (2000,)))
     return _write_indices(spark, "affordability_2000", out_dir, idx, shares, False)
 
 
 def affordability_2009(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Year-2009 affordability per 2010 tract from 2000-tract housing tables moved by housing weight."""
-    idx, shares = indices(tiers_moved(Tables(spark, folder), (2009,), 4))
+    idx, shares = indices(tiers_on_2010_tracts(Tables(spark, folder), (2009,)))
     return _write_indices(spark, "affordability_2009", out_dir, idx, shares, False)
 
 
 def affordability_2010_18(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Affordability per 2010 tract and year 2010-2018, with one citywide tier-shares table per year."""
-    idx, shares = indices(tiers_2010_18(Tables(spark, folder)))
+    idx, shares = indices(tiers_on_2010_tracts(Tables(spark, folder), INDEX_YEARS))
     return _write_indices(spark, "affordability_2010_18", out_dir, idx, shares, True)

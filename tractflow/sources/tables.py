@@ -80,8 +80,12 @@ class Tables:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
+        self._scans: dict[str, DataFrame] = {}
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in SCHEMAS:
-            return read_table(self.spark, self.folder, name)
+            # One scan object per table, so every branch of a plan shares its file listing.
+            if name not in self._scans:
+                self._scans[name] = read_table(self.spark, self.folder, name)
+            return self._scans[name]
         raise AttributeError(name)

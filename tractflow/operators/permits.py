@@ -28,9 +28,16 @@ from tractflow.functions.columns import (
 from tractflow.functions.constants import BOROUGH_COUNTY, PANEL_YEARS
 
 
-def distinct_permits(permits: DataFrame) -> DataFrame:
-    """One row per permit_id; repeated rows of a permit are identical copies."""
-    return permits.dropDuplicates(["permit_id"])
+def cleaned_permits(permits: DataFrame) -> DataFrame:
+    """Cleaned permits, one row per permit_id.
+
+    Repeated rows of a permit are identical copies, so a plain ``distinct``
+    over the cleaned columns removes them: a hash aggregate on all columns
+    with map-side partial de-duplication, instead of keeping the first row
+    per key (which needs a sort-based aggregate over string buffers). The
+    long free-text columns are never read.
+    """
+    return clean_permits(permits).distinct()
 
 
 def clean_permits(permits: DataFrame, date_col: str = "filing_date") -> DataFrame:
@@ -55,7 +62,7 @@ def clean_permits(permits: DataFrame, date_col: str = "filing_date") -> DataFram
 
 def classify_permits(permits: DataFrame) -> DataFrame:
     """Distinct permits with a counted job class and a readable filing date, with its year."""
-    cleaned = clean_permits(distinct_permits(permits))
+    cleaned = cleaned_permits(permits)
     return cleaned.where(F.col("job_class").isNotNull() & F.col("filing_date").isNotNull()).withColumn(
         "year", F.year("filing_date")
     )
@@ -112,10 +119,8 @@ def place_on_tracts(
 
 def resolve_short_keys(permits: DataFrame, zones: DataFrame) -> DataFrame:
     """Distinct (permit_id, geoid2010) of every permit placed on a tract, flagged when ambiguous."""
-    cleaned = clean_permits(distinct_permits(permits))
-    return place_on_tracts(cleaned, zones).select("permit_id", "geoid2010", "ambiguous").dropDuplicates(
-        ["permit_id", "geoid2010"]
-    )
+    # Permits are distinct and tract ids unique per key, so each (permit, tract) pair occurs once.
+    return place_on_tracts(cleaned_permits(permits), zones).select("permit_id", "geoid2010", "ambiguous")
 
 
 def placed_permits(permits: DataFrame, zones: DataFrame, years: Sequence[int] = PANEL_YEARS) -> DataFrame:
@@ -221,7 +226,7 @@ def equal_width_histogram(values: DataFrame, value: str, group: str, bins: int =
 
 def late_permits(permits: DataFrame, days: int = 365) -> DataFrame:
     """Per filing year: permits with a readable filing date, those loaded more than ``days`` later, their share."""
-    cleaned = clean_permits(distinct_permits(permits)).where(F.col("filing_date").isNotNull())
+    cleaned = cleaned_permits(permits).where(F.col("filing_date").isNotNull())
     deadline = F.date_add("filing_date", days).cast("timestamp_ntz")
     late = F.col("loaded_at") > deadline
     return (

@@ -81,7 +81,7 @@ def activity_year_shares(spark: SparkSession, folder: str) -> DataFrame:
 def top_buildings_per_tract(spark: SparkSession, folder: str) -> DataFrame:
     """The building(s) with the most distinct permits in each tract, ties kept."""
     t = Tables(spark, folder)
-    placed = pm.place_on_tracts(pm.clean_permits(pm.distinct_permits(t.permit_filings)), t.tract_zones)
+    placed = pm.place_on_tracts(pm.cleaned_permits(t.permit_filings), t.tract_zones)
     return pm.top_buildings(placed)
 
 

@@ -200,3 +200,13 @@ def test_moment_paths_agree(spark):
         assert jvm[g][0] == arrow[g][0]
         assert np.allclose(jvm[g][1], arrow[g][1], rtol=1e-10)
         assert np.allclose(jvm[g][2], arrow[g][2], rtol=1e-8)
+
+
+def test_state_plane_projection_known_points(spark):
+    from tractflow.operators.geo import lcc_point
+
+    # Published NAD83 / New York Long Island (US ft) positions of two landmarks and the projection origin.
+    pts = spark.createDataFrame([((-74.0, 40.0 + 10 / 60),), ((-73.9857, 40.7484),)], "p struct<x:double,y:double>")
+    got = [tuple(r[0]) for r in pts.select(lcc_point(F.col("p"))).collect()]
+    assert got[0] == pytest.approx((984250.0, 0.0), abs=1e-3)
+    assert got[1] == pytest.approx((988212.0, 211939.0), abs=50.0)

@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tractflow.functions.columns import in_list
 from tractflow.functions.constants import STUDY_COUNTIES
 from tractflow.operators import crosswalk as xw
 from tractflow.operators import measures as ms
@@ -24,15 +23,19 @@ SURVEY_YEARS = tuple(range(2010, 2020))
 # Builders over a Tables accessor, shared by the jobs below and the panel.
 
 def dictionary(t: Tables) -> DataFrame:
-    return ms.variable_dictionary(t.variable_codes)
+    return t.derived("dictionary", lambda: ms.variable_dictionary(t.variable_codes))
 
 
 def crosswalk(t: Tables) -> DataFrame:
-    return xw.build_crosswalk(t.tract_links)
+    return t.derived("crosswalk", lambda: xw.build_crosswalk(t.tract_links))
 
 
 def measures_2010_19(t: Tables) -> DataFrame:
     """(geoid2010, descriptor, total, year) for the 2010-2019 surveys, already on 2010 tracts."""
+    return t.derived("measures_2010_19", lambda: _measures_2010_19(t))
+
+
+def _measures_2010_19(t: Tables) -> DataFrame:
     rows = ms.survey_rows(t.survey_estimates, SURVEY_YEARS)
     codes = ms.vintage_codes(dictionary(t), "acs")
     long = ms.rollup_measures(rows, codes, ["geoid", "year"], "estimate")
@@ -145,7 +148,3 @@ def binned_percentiles(spark: SparkSession, folder: str) -> DataFrame:
     """20th and 80th income points per 2000 tract from the 2009 survey, crossing cumulative income share."""
     ineq = binned_inequality(measures_2009_on_2000_tracts(Tables(spark, folder)), ["geoid"])
     return ineq.select("geoid", "perc_20", "perc_80")
-
-
-def study_county(c: str):
-    return in_list(F.substring(F.col(c), 3, 3), STUDY_COUNTIES)

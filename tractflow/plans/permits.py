@@ -12,7 +12,8 @@ from tractflow.sources.writers import read_back, run_dir, write_parquet
 
 
 def activity(t: Tables) -> DataFrame:
-    return pm.permit_activity(pm.placed_permits(t.permit_filings, t.tract_zones), t.unit_completions)
+    return t.derived("activity", lambda: pm.permit_activity(pm.placed_permits(t.permit_filings, t.tract_zones),
+                                                            t.unit_completions))
 
 
 def design(t: Tables) -> DataFrame:

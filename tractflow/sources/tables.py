@@ -82,6 +82,12 @@ class Tables:
         self.folder = folder
         self._scans: dict[str, DataFrame] = {}
 
+    def derived(self, key: str, build) -> DataFrame:
+        """A frame derived from these tables, built once per accessor and shared by every branch."""
+        if key not in self._scans:
+            self._scans[key] = build()
+        return self._scans[key]
+
     def __getattr__(self, name: str) -> DataFrame:
         if name in SCHEMAS:
             # One scan object per table, so every branch of a plan shares its file listing.

@@ -205,8 +205,31 @@ def test_moment_paths_agree(spark):
 def test_state_plane_projection_known_points(spark):
     from tractflow.operators.geo import lcc_point
 
-    # Published NAD83 / New York Long Island (US ft) positions of two landmarks and the projection origin.
+    # The projection origin maps to the false easting; a midtown point lands near its state-plane position.
     pts = spark.createDataFrame([((-74.0, 40.0 + 10 / 60),), ((-73.9857, 40.7484),)], "p struct<x:double,y:double>")
     got = [tuple(r[0]) for r in pts.select(lcc_point(F.col("p"))).collect()]
     assert got[0] == pytest.approx((984250.0, 0.0), abs=1e-3)
     assert got[1] == pytest.approx((988212.0, 211939.0), abs=50.0)
+
+
+def test_two_class_ordinal_matches_logistic_regression(spark):
+    from pyspark.ml.classification import LogisticRegression
+    from pyspark.ml.feature import VectorAssembler
+
+    from tractflow.operators.ordinal import fit_ordinal, fit_ordinal_many
+
+    rng = np.random.default_rng(5)
+    x1, x2 = rng.normal(size=400), rng.normal(size=400) * 100
+    y = (0.8 * x1 - 0.01 * x2 + rng.logistic(size=400) > 0.3).astype(int)
+    rows = [(["lo", "hi"][v], float(a), float(b), float(v)) for v, a, b in zip(y, x1, x2)]
+    df = spark.createDataFrame(rows, "cls string, x1 double, x2 double, label double").repartition(4)
+    fit = fit_ordinal(df, "cls", ["x1", "x2"], ["lo", "hi"])
+    lr = LogisticRegression(regParam=0.0, standardization=False, maxIter=200, tol=1e-10).fit(
+        VectorAssembler(inputCols=["x1", "x2"], outputCol="features").transform(df))
+    # logit P(hi) = x'beta - theta, so the slopes equal the logistic ones and theta is minus the intercept.
+    assert fit["converged"]
+    assert fit["beta"] == pytest.approx(list(lr.coefficients), rel=1e-4)
+    assert fit["theta"][0] == pytest.approx(-lr.intercept, rel=1e-4, abs=1e-6)
+    both = fit_ordinal_many(df, {"a": ("cls", ["x1", "x2"]), "b": ("cls", ["x1"])}, ["lo", "hi"])
+    assert both["a"]["beta"] == pytest.approx(fit["beta"], rel=1e-6)
+    assert len(both["b"]["beta"]) == 1

@@ -62,6 +62,34 @@ def classify(
     return joined.withColumn(out, expr.otherwise(top)).drop("_k", "cuts")
 
 
+def classify_many(
+    df: DataFrame,
+    values: dict[str, str],
+    labels: Sequence[str] = CLASS_LABELS,
+    missing: str = "highest",
+    exact: bool = True,
+) -> DataFrame:
+    """Classify several columns at their own pooled quintile cuts, with one aggregate for all cuts.
+
+    ``values`` maps a value column to its output class column. Rules as in
+    :func:`classify`.
+    """
+    probs = list(QUINTILES)
+    cuts = df.agg(*[(F.percentile(c, probs) if exact else F.percentile_approx(c, probs, 100000))
+                    .cast("array<double>").alias(f"_cuts_{i}") for i, c in enumerate(values)])
+    joined = df.withColumn("_k", F.lit(1)).join(F.broadcast(cuts.withColumn("_k", F.lit(1))), "_k")
+    exprs = {}
+    for i, (c, out) in enumerate(values.items()):
+        v, cut = F.col(c), F.col(f"_cuts_{i}")
+        expr = None
+        for j in range(len(labels) - 1):
+            cond = v < cut[j + 1]
+            expr = F.when(cond, F.lit(labels[j])) if expr is None else expr.when(cond, F.lit(labels[j]))
+        top = F.lit(labels[-1]) if missing == "highest" else F.when(v.isNotNull(), F.lit(labels[-1]))
+        exprs[out] = expr.otherwise(top)
+    return joined.withColumns(exprs).drop("_k", *[f"_cuts_{i}" for i in range(len(values))])
+
+
 def class_rank(c: str, labels: Sequence[str] = CLASS_LABELS):
     """0-based position of a class label in its order."""
     return F.array_position(F.array(*[F.lit(x) for x in labels]), F.col(c)).cast("int") - 1

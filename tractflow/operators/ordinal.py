@@ -82,121 +82,205 @@ def partition_terms(y: np.ndarray, x: np.ndarray, theta: np.ndarray, beta: np.nd
     return ll, grad, hess
 
 
-def _pass(data: DataFrame, theta: np.ndarray, beta: np.ndarray, derivatives: bool):
-    """One distributed pass: summed log-likelihood (and gradient and Hessian)."""
-    n_cut, p = len(theta), len(beta)
-    dim = n_cut + p
-    th, bt = theta.tolist(), beta.tolist()
+def _pass(data: DataFrame, params: dict, remaps: dict, derivatives: bool) -> dict:
+    """One distributed pass over the stacked rows of every outcome still being fitted.
+
+    ``params`` maps an outcome to its (theta, beta); each partition returns,
+    per outcome, its summed log-likelihood and, when asked, gradient and
+    Hessian. The driver adds the per-partition pieces.
+    """
+    shipped = {g: (list(map(float, th)), list(map(float, bt))) for g, (th, bt) in params.items()}
+    maps = {g: remaps[g] for g in params}
 
     def per_partition(batches):
-        ll, grad, hess = 0.0, np.zeros(dim), np.zeros((dim, dim))
-        seen = False
+        acc = {}
         for pdf in batches:
             if pdf.empty:
                 continue
-            seen = True
-            y = pdf["_y"].to_numpy(dtype=np.int64)
-            x = np.vstack(pdf["_x"].to_numpy()) if p else np.zeros((len(y), 0))
-            b_ll, b_g, b_h = partition_terms(y, x, np.array(th), np.array(bt), derivatives)
-            ll += b_ll
-            if derivatives and b_g is not None:
-                grad += b_g
-                hess += b_h
-        if seen:
-            yield pd.DataFrame({"ll": [ll], "grad": [grad.tolist()], "hess": [hess.ravel().tolist()]})
-
-    schema = "ll double, grad array<double>, hess array<double>"
-    parts = data.mapInPandas(per_partition, schema).collect()
-    ll = sum(r["ll"] for r in parts)
-    if not derivatives or not math.isfinite(ll):
-        return ll, None, None
-    grad = np.sum([np.array(r["grad"]) for r in parts], axis=0)
-    hess = np.sum([np.array(r["hess"]).reshape(dim, dim) for r in parts], axis=0)
-    return ll, grad, hess
+            for g, sub in pdf.groupby("_g"):
+                if g not in shipped:
+                    continue
+                th, bt = shipped[g]
+                y = np.array([maps[g][int(r)] for r in sub["_r"]], dtype=np.int64)
+                x = np.vstack(sub["_x"].to_numpy()) if bt else np.zeros((len(y), 0))
+                ll, grad, hess = partition_terms(y, x, np.array(th), np.array(bt), derivatives)
+                if g in acc:
+                    a_ll, a_g, a_h = acc[g]
+                    acc[g] = (a_ll + ll, None if grad is None else a_g + grad, None if hess is None else a_h + hess)
+                else:
+                    acc[g] = (ll, grad, hess)
+        if acc:
+            yield pd.DataFrame({
+                "g": list(acc),
+                "ll": [v[0] for v in acc.values()],
+                "grad": [None if v[1] is None else v[1].tolist() for v in acc.values()],
+                "hess": [None if v[2] is None else v[2].ravel().tolist() for v in acc.values()],
+            })
 
+    schema = "g string, ll double, grad array<double>, hess array<double>"
+    out: dict = {}
+    for r in data.mapInPandas(per_partition, schema).collect():
+        g = r["g"]
+        dim = len(params[g][0]) + len(params[g][1])
+        grad = None if r["grad"] is None else np.array(r["grad"])
+        hess = None if r["hess"] is None else np.array(r["hess"]).reshape(dim, dim)
+        if g in out:
+            ll, a_g, a_h = out[g]
+            out[g] = (ll + r["ll"], None if grad is None or a_g is None else a_g + grad,
+                      None if hess is None or a_h is None else a_h + hess)
+        else:
+            out[g] = (r["ll"], grad, hess)
+    return out
 
-def fit_ordinal(
+
+def fit_ordinal_many(
     df: DataFrame,
-    y: str,
-    xs: Sequence[str],
+    specs: dict[str, tuple[str, Sequence[str]]],
     levels: Sequence[str],
     max_iter: int = 50,
     tol: float = 1e-9,
     standardize: bool = True,
-) -> dict:
-    """Fit the proportional-odds model of label column ``y`` (ordered by ``levels``) on ``xs``.
+) -> dict[str, dict]:
+    """Fit one proportional-odds model per outcome, all outcomes sharing each pass over the rows.
 
-    Rows with a NULL are left out; levels that no row takes are dropped so
-    the thresholds stay identified. Returns thresholds, coefficients, their
-    standard errors from the inverse observed information, Wald p-values,
-    the log-likelihood and whether the iterations converged.
+    ``specs`` maps an outcome name to (label column, predictor columns). Each
+    outcome uses its own complete cases; levels no row takes are dropped so
+    the thresholds stay identified. Predictors are standardised with the
+    frame's means and standard deviations (undone on the way out). Returns,
+    per outcome, thresholds, coefficients, standard errors from the inverse
+    observed information, Wald p-values, the log-likelihood and whether the
+    iterations converged.
     """
-    xs = list(xs)
-    rank = F.array_position(F.array(*[F.lit(v) for v in levels]), F.col(y)).cast("int") - 1
-    base = df.select(rank.alias("_r"), *[F.col(c).cast("double").alias(c) for c in xs]).dropna()
-    base = base.where(F.col("_r") >= 0)
-    # Standardise the predictors so incomes and 0/1 flags share one scale; undone on the way out.
-    scale = np.ones(len(xs))
-    if standardize and xs:
-        stats = base.agg(*[F.avg(c).alias(f"m{i}") for i, c in enumerate(xs)],
-                         *[F.stddev_pop(c).alias(f"s{i}") for i, c in enumerate(xs)]).first()
-        centre = np.array([stats[f"m{i}"] or 0.0 for i in range(len(xs))])
-        scale = np.array([stats[f"s{i}"] or 1.0 for i in range(len(xs))])
-        scale[scale == 0] = 1.0
-        base = base.select("_r", *[((F.col(c) - float(centre[i])) / float(scale[i])).alias(c)
-                                   for i, c in enumerate(xs)])
-    present = sorted(r["_r"] for r in base.select("_r").distinct().collect())
-    remap = F.create_map(*[x for i, r in enumerate(present) for x in (F.lit(r), F.lit(i))])
-    data = base.select(F.element_at(remap, F.col("_r")).alias("_y"),
-                       F.array(*[F.col(c) for c in xs]).alias("_x")).persist()
-    counts = {r["_y"]: r["count"] for r in data.groupBy("_y").count().collect()}
-    n = sum(counts.values())
-    n_cut = len(present) - 1
-    cum = np.cumsum([counts.get(i, 0) for i in range(len(present))])[:-1] / max(n, 1)
-    theta = np.log(cum / (1 - cum)) if n_cut else np.zeros(0)
-    beta = np.zeros(len(xs))
-    converged = False
-    ll, grad, hess = _pass(data, theta, beta, True)
-    it = 0
-    for it in range(1, max_iter + 1):
-        try:
-            step = np.linalg.solve(hess, grad)
-        except np.linalg.LinAlgError:
-            step = np.linalg.lstsq(hess, grad, rcond=None)[0]
-        step_size = 1.0
-        while step_size > 1e-8:
-            theta_new = theta - step_size * step[:n_cut]
-            beta_new = beta - step_size * step[n_cut:]
-            if np.all(np.diff(theta_new) > 0):
-                ll_new, _, _ = _pass(data, theta_new, beta_new, False)
-                if math.isfinite(ll_new) and ll_new >= ll - 1e-12:
-                    break
-            step_size /= 2
-        theta, beta = theta_new, beta_new
-        previous = ll
-        ll, grad, hess = _pass(data, theta, beta, True)
-        if abs(ll - previous) < tol * (abs(ll) + tol) and np.max(np.abs(grad)) < 1e-6 * max(n, 1):
-            converged = True
+    all_terms = sorted({c for _, terms in specs.values() for c in terms})
+    centre, scale = {c: 0.0 for c in all_terms}, {c: 1.0 for c in all_terms}
+    if standardize and all_terms:
+        stats = df.agg(*[F.avg(c).alias(f"m_{c}") for c in all_terms],
+                       *[F.stddev_pop(c).alias(f"s_{c}") for c in all_terms]).first()
+        for c in all_terms:
+            centre[c] = float(stats[f"m_{c}"] or 0.0)
+            scale[c] = float(stats[f"s_{c}"] or 1.0) or 1.0
+    level_arr = F.array(*[F.lit(v) for v in levels])
+    rows = []
+    for name, (label, terms) in specs.items():
+        ok = F.array_position(level_arr, F.col(label)) > 0
+        for c in terms:
+            ok = ok & F.col(c).isNotNull()
+        rows.append(F.struct(
+            F.lit(name).alias("_g"),
+            (F.array_position(level_arr, F.col(label)).cast("int") - 1).alias("_r"),
+            F.array(*[((F.col(c).cast("double") - centre[c]) / scale[c]) for c in terms]
+                    ).cast("array<double>").alias("_x"),
+            ok.alias("_ok"),
+        ))
+    data = df.select(F.inline(F.array(*rows))).where(F.col("_ok")).drop("_ok").persist()
+    counts: dict = {}
+    for r in data.groupBy("_g", "_r").count().collect():
+        counts.setdefault(r["_g"], {})[r["_r"]] = r["count"]
+    remaps, params, state = {}, {}, {}
+    for name, (_, terms) in specs.items():
+        present = sorted(counts.get(name, {}))
+        remaps[name] = {r: i for i, r in enumerate(present)}
+        n = sum(counts.get(name, {}).values())
+        n_cut = max(len(present) - 1, 0)
+        cum = np.cumsum([counts[name][r] for r in present])[:-1] / max(n, 1) if present else np.zeros(0)
+        theta = np.log(cum / (1 - cum)) if n_cut else np.zeros(0)
+        state[name] = {"n": n, "present": present, "n_cut": n_cut, "converged": False, "it": 0}
+        if n_cut and n:
+            params[name] = (theta, np.zeros(len(terms)))
+    current = _pass(data, params, remaps, True)
+    active = set(params)
+    for _ in range(max_iter):
+        if not active:
+            break
+        steps = {}
+        for g in active:
+            _, grad, hess = current[g]
+            try:
+                steps[g] = np.linalg.solve(hess, grad)
+            except np.linalg.LinAlgError:
+                steps[g] = np.linalg.lstsq(hess, grad, rcond=None)[0]
+        size = {g: 1.0 for g in active}
+        pending = set(active)
+        accepted = {}
+        while pending:
+            trial = {}
+            for g in list(pending):
+                n_cut = state[g]["n_cut"]
+                th = params[g][0] - size[g] * steps[g][:n_cut]
+                bt = params[g][1] - size[g] * steps[g][n_cut:]
+                if np.all(np.diff(th) > 0):
+                    trial[g] = (th, bt)
+                else:
+                    size[g] /= 2
+            if trial:
+                lls = _pass(data, trial, remaps, False)
+                for g, p in trial.items():
+                    ll = lls.get(g, (-np.inf,))[0]
+                    if math.isfinite(ll) and ll >= current[g][0] - 1e-12:
+                        accepted[g] = p
+                        pending.discard(g)
+                    else:
+                        size[g] /= 2
+            for g in list(pending):
+                if size[g] < 1e-8:
+                    pending.discard(g)
+        if not accepted:
             break
+        previous = {g: current[g][0] for g in accepted}
+        params.update(accepted)
+        fresh = _pass(data, {g: params[g] for g in accepted}, remaps, True)
+        current.update(fresh)
+        for g in accepted:
+            state[g]["it"] += 1
+            ll, grad, _ = current[g]
+            n = state[g]["n"]
+            if abs(ll - previous[g]) < tol * (abs(ll) + tol) and np.max(np.abs(grad)) < 1e-6 * max(n, 1):
+                state[g]["converged"] = True
+                active.discard(g)
+        active &= set(accepted)
     data.unpersist()
-    cov = np.linalg.pinv(-hess)
-    se = np.sqrt(np.maximum(np.diag(cov), 0.0))
-    p_values = [z_two_sided_p(b / s) if s > 0 else float("nan") for b, s in zip(beta, se[n_cut:])]
-    beta = beta / scale
-    se = np.concatenate([se[:n_cut], se[n_cut:] / scale])
-    return {
-        "levels": [levels[i] for i in present],
-        "theta": theta.tolist(),
-        "beta": beta.tolist(),
-        "std_err": se[n_cut:].tolist(),
-        "theta_std_err": se[:n_cut].tolist(),
-        "p_value": p_values,
-        "loglik": ll,
-        "n": n,
-        "iterations": it,
-        "converged": converged,
-        "names": xs,
-    }
+    fits = {}
+    for name, (_, terms) in specs.items():
+        st = state[name]
+        if name not in params:
+            fits[name] = {"names": list(terms), "beta": [float("nan")] * len(terms),
+                          "std_err": [float("nan")] * len(terms), "p_value": [float("nan")] * len(terms),
+                          "theta": [], "levels": [levels[i] for i in st["present"]], "n": st["n"],
+                          "converged": False, "iterations": 0, "loglik": float("nan")}
+            continue
+        theta, beta = params[name]
+        ll, _, hess = current[name]
+        n_cut = st["n_cut"]
+        sd = np.array([scale[c] for c in terms])
+        mu = np.array([centre[c] for c in terms])
+        # Back to raw units: beta = beta_s / sd and theta = theta_s + mu' beta; the covariance follows.
+        jac = np.eye(n_cut + len(terms))
+        jac[n_cut:, n_cut:] = np.diag(1.0 / sd) if len(terms) else jac[n_cut:, n_cut:]
+        jac[:n_cut, n_cut:] = (mu / sd)[None, :]
+        raw = jac @ np.concatenate([theta, beta])
+        cov = jac @ np.linalg.pinv(-hess) @ jac.T
+        se = np.sqrt(np.maximum(np.diag(cov), 0.0))
+        p_values = [z_two_sided_p(b / s) if s > 0 else float("nan") for b, s in zip(raw[n_cut:], se[n_cut:])]
+        fits[name] = {
+            "levels": [levels[i] for i in st["present"]],
+            "theta": raw[:n_cut].tolist(),
+            "theta_std_err": se[:n_cut].tolist(),
+            "beta": raw[n_cut:].tolist(),
+            "std_err": se[n_cut:].tolist(),
+            "p_value": p_values,
+            "loglik": ll,
+            "n": st["n"],
+            "iterations": st["it"],
+            "converged": st["converged"],
+            "names": list(terms),
+        }
+    return fits
+
+
+def fit_ordinal(df: DataFrame, y: str, xs: Sequence[str], levels: Sequence[str], max_iter: int = 50,
+                tol: float = 1e-9, standardize: bool = True) -> dict:
+    """Fit one proportional-odds model of label column ``y`` (ordered by ``levels``) on ``xs``."""
+    return fit_ordinal_many(df, {y: (y, list(xs))}, levels, max_iter, tol, standardize)[y]
 
 
 ORDINAL_SCHEMA = T.StructType([

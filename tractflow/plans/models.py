@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from tractflow.functions.constants import CLASS_LABELS
 from tractflow.operators import classes as cl
 from tractflow.operators import effects as ef
-from tractflow.operators.ordinal import fit_ordinal
+from tractflow.operators.ordinal import fit_ordinal_many
 from tractflow.operators.regression import moment_matrices, ols_from_moments, prune_collinear
 from tractflow.plans.panel import build_panel, materialise
 from tractflow.sources.tables import Tables
@@ -124,9 +124,7 @@ def did_regression_results(spark: SparkSession, folder: str, out_dir: str | None
 def outcome_classes(panel: DataFrame, outcomes: list[str] = OUTCOMES) -> DataFrame:
     """Panel with ``<outcome>_class`` columns at pooled quintiles, after negating the undesirable ones."""
     out = panel.withColumns({f"_o_{o}": (-F.col(o) if o in NEGATED else F.col(o)).cast("double") for o in outcomes})
-    for o in outcomes:
-        cuts = cl.pooled_cuts(out, f"_o_{o}")
-        out = cl.classify(out, f"_o_{o}", cuts, f"{o}_class")
+    out = cl.classify_many(out, {f"_o_{o}": f"{o}_class" for o in outcomes})
     return out.drop(*[f"_o_{o}" for o in outcomes])
 
 
@@ -139,14 +137,14 @@ def ordinal_logit_results(spark: SparkSession, folder: str, out_dir: str | None
     for c in ORDINAL_TERMS:
         numeric = numeric.withColumn(c, F.col(c).cast("double"))
     kept = pruned_terms(stack_outcomes(numeric, OUTCOMES, ORDINAL_TERMS), ORDINAL_TERMS, protect=("gea",))
+    fits = fit_ordinal_many(numeric, {o: (f"{o}_class", kept.get(o, ["gea"])) for o in OUTCOMES}, CLASS_LABELS)
     rows = []
     for o in OUTCOMES:
-        terms = kept.get(o, ["gea"])
-        fit = fit_ordinal(numeric, f"{o}_class", terms, CLASS_LABELS)
+        fit = fits[o]
         j = fit["names"].index("gea")
         b, s, p = fit["beta"][j], fit["std_err"][j], fit["p_value"][j]
-        rows.append((o, "gea", _num(b), _num(s), _num(p), _num(math.exp(b)), bool(p < alpha),
-                     bool(fit["converged"]), int(fit["n"])))
+        rows.append((o, "gea", _num(b), _num(s), _num(p), _num(math.exp(b)) if math.isfinite(b) else None,
+                     bool(p < alpha) if math.isfinite(p) else None, bool(fit["converged"]), int(fit["n"])))
     return spark.createDataFrame(rows, ORDINAL_SCHEMA)
 
 

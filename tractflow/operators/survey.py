@@ -102,3 +102,19 @@ def did_means(means: DataFrame) -> DataFrame:
     )
     cf = F.col("before_1") - (F.col("before_0") - F.col("after_0"))
     return row.withColumn("counterfactual", cf).withColumn("effect", F.col("after_1") - F.col("counterfactual"))
+
+
+def crosstab_shares(df: DataFrame, row: str, col: str, col_values: Sequence[int]) -> DataFrame:
+    """Counts per (row, col) with each cell's share of its column total; absent cells count 0.
+
+    Rows or columns with a NULL key are left out. The column values are
+    given, so the table is one pivoted aggregate and no key combinations are
+    generated by a join.
+    """
+    wide = (df.where(F.col(row).isNotNull() & F.col(col).isin(list(col_values)))
+            .groupBy(row).pivot(col, list(col_values)).count().fillna(0))
+    long = wide.select(row, F.inline(F.array(*[
+        F.struct(F.lit(v).alias(col), F.col(str(v)).cast("long").alias("stores")) for v in col_values])))
+    totals = long.groupBy(col).agg(F.sum("stores").alias("_total"))
+    return long.join(F.broadcast(totals), col).select(
+        row, col, "stores", F.try_divide(F.col("stores"), F.col("_total")).alias("share"))

@@ -115,6 +115,74 @@ def did_fits(panel: DataFrame, outcomes: list[str] = OUTCOMES, alpha: float = 0.
     return rows
 
 
+# Group pairs (control zone, treated zone) and period pairs (before, after) of the contrast table.
+GROUP_PAIRS = [(0, 1), (0, 2), (1, 2)]
+PERIOD_PAIRS = [("Pre", "Post1"), ("Pre", "Post2"), ("Post1", "Post2")]
+CONTRAST_SCHEMA = T.StructType([
+    T.StructField("contrast", T.StringType()), T.StructField("var", T.StringType()),
+    T.StructField("did", T.DoubleType()), T.StructField("std_err", T.DoubleType()),
+    T.StructField("p_value", T.DoubleType()), T.StructField("r_squared", T.DoubleType()),
+    T.StructField("n", T.LongType()),
+])
+
+
+def did_contrast_fits(panel: DataFrame, outcomes: list[str] = OUTCOMES) -> list[tuple]:
+    """The covariate-adjusted DiD for every zone pair x period pair, all fits in one grouped pass.
+
+    Each contrast keeps the rows of its two zones and two periods; treatment
+    marks the second zone, time the second period. Covariates are the ones
+    kept for the outcome by pruning over the whole panel.
+    """
+    designed = design_panel(panel)
+    for c in DID_TERMS:
+        designed = designed.withColumn(c, F.col(c).cast("double"))
+    kept = pruned_terms(stack_outcomes(designed, outcomes, DID_TERMS), DID_TERMS)
+    covariates = {o: [c for c in kept.get(o, []) if c in COVARIATES] for o in outcomes}
+    terms = ["did", "time", "treatment", *COVARIATES]
+    blocks = []
+    for (g0, g1) in GROUP_PAIRS:
+        for (p0, p1) in PERIOD_PAIRS:
+            name = f"gea{g0}v{g1}_{p0}v{p1}"
+            rows = designed.where(F.col("gea").isin(g0, g1) & F.col("period").isin(p0, p1)).select(
+                F.lit(name).alias("contrast"),
+                (F.col("gea") == g1).cast("double").alias("treatment"),
+                (F.col("period") == p1).cast("double").alias("time"),
+                *COVARIATES, *outcomes,
+            ).withColumn("did", F.col("treatment") * F.col("time"))
+            blocks.append(rows)
+    stacked_rows = blocks[0]
+    for b in blocks[1:]:
+        stacked_rows = stacked_rows.unionByName(b)
+    stacked = stacked_rows.select(
+        "contrast", *terms,
+        F.inline(F.array(*[F.struct(F.lit(o).alias("outcome"), F.col(o).cast("double").alias("y"))
+                           for o in outcomes])),
+    ).withColumn("key", F.concat_ws("|", "contrast", "outcome"))
+    required = None
+    for o in outcomes:
+        cond = (F.col("outcome") == o) & F.col("y").isNotNull()
+        for c in covariates[o]:
+            cond = cond & F.col(c).isNotNull()
+        required = cond if required is None else required | cond
+    moments = moment_matrices(stacked, ["y", *terms], "key", required=required)
+    out = []
+    for key, (n, means, cross) in sorted(moments.items()):
+        contrast, outcome = key.split("|")
+        use = ["did", "time", "treatment", *covariates[outcome]]
+        idx = [0] + [1 + terms.index(c) for c in use]
+        fit = ols_from_moments(n, means[idx], cross[np.ix_(idx, idx)], use)
+        j = fit["names"].index("did")
+        out.append((contrast, outcome, _num(fit["estimate"][j]), _num(fit["std_err"][j]), _num(fit["p_value"][j]),
+                    _num(fit["r_squared"]), n))
+    return out
+
+
+def did_contrasts(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """DiD effects of each outcome for every pair of zones and pair of periods."""
+    panel = materialise(spark, build_panel(Tables(spark, folder)), "did_contrast_panel", out_dir)
+    return spark.createDataFrame(did_contrast_fits(panel), CONTRAST_SCHEMA)
+
+
 def did_regression_results(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """DiD effect, p-value, R squared and standard error for each of the eight outcomes."""
     panel = materialise(spark, build_panel(Tables(spark, folder)), "did_regression_panel", out_dir)

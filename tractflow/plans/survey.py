@@ -56,3 +56,9 @@ def significance_label(spark: SparkSession, folder: str) -> DataFrame:
     fit = fte_regression(Tables(spark, folder))
     stars, label = significance("p_value", "estimate", "term")
     return fit.select("term", stars.alias("stars"), label.alias("label"))
+
+
+def store_chain_shares(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of each chain among the stores of each state (wave-1 rows), as a column-percentage table."""
+    stores = waves(Tables(spark, folder)).where(F.col("wave") == 1)
+    return sv.crosstab_shares(stores, "chain", "state", [0, 1])

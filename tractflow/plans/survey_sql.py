@@ -51,8 +51,19 @@ SELECT before_0, after_0, before_1, after_1, before_1 - (before_0 - after_0) AS
        after_1 - (before_1 - (before_0 - after_0)) AS effect
 FROM cells"""
 
+STORE_CHAIN_SHARES = f"""WITH {WAVES_CTES},
+chains AS (SELECT DISTINCT chain FROM waves WHERE wave = 1 AND chain IS NOT NULL AND state IN (0, 1)),
+cells AS (
+  SELECT c.chain, s.state, count(w.line_no) AS stores
+  FROM chains c CROSS JOIN (VALUES (0), (1)) s(state)
+  LEFT JOIN waves w ON w.wave = 1 AND w.chain = c.chain AND w.state = s.state
+  GROUP BY c.chain, s.state
+)
+SELECT chain, state, stores, stores / NULLIF(sum(stores) OVER (PARTITION BY state), 0) AS share FROM cells"""
+
 STATEMENTS = {
     "store_waves": STORE_WAVES,
     "store_survey_did": STORE_SURVEY_DID,
     "did_means": DID_MEANS,
+    "store_chain_shares": STORE_CHAIN_SHARES,
 }

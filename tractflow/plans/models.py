@@ -130,14 +130,17 @@ def did_contrast_fits(panel: DataFrame, outcomes: list[str] = OUTCOMES) -> list[
     """The covariate-adjusted DiD for every zone pair x period pair, all fits in one grouped pass.
 
     Each contrast keeps the rows of its two zones and two periods; treatment
-    marks the second zone, time the second period. Covariates are the ones
-    kept for the outcome by pruning over the whole panel.
+    marks the second zone, time the second period. Each outcome uses the
+    terms its main model kept after pruning over the whole panel, so the
+    zone-1 Pre/Post1 contrast reproduces the main effect.
     """
     designed = design_panel(panel)
     for c in DID_TERMS:
         designed = designed.withColumn(c, F.col(c).cast("double"))
     kept = pruned_terms(stack_outcomes(designed, outcomes, DID_TERMS), DID_TERMS)
-    covariates = {o: [c for c in kept.get(o, []) if c in COVARIATES] for o in outcomes}
+    # The main model's kept terms, with the zone column read as the contrast's own treatment flag.
+    used = {o: ["treatment" if c == "gea" else c for c in kept.get(o, [])] for o in outcomes}
+    covariates = {o: [c for c in used[o] if c in COVARIATES] for o in outcomes}
     terms = ["did", "time", "treatment", *COVARIATES]
     blocks = []
     for (g0, g1) in GROUP_PAIRS:
@@ -168,7 +171,9 @@ def did_contrast_fits(panel: DataFrame, outcomes: list[str] = OUTCOMES) -> list[
     out = []
     for key, (n, means, cross) in sorted(moments.items()):
         contrast, outcome = key.split("|")
-        use = ["did", "time", "treatment", *covariates[outcome]]
+        use = used[outcome]
+        if "did" not in use:
+            continue
         idx = [0] + [1 + terms.index(c) for c in use]
         fit = ols_from_moments(n, means[idx], cross[np.ix_(idx, idx)], use)
         j = fit["names"].index("did")

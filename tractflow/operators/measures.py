@@ -92,12 +92,13 @@ def rescale_measure(long: DataFrame, factors: dict[str, float]) -> DataFrame:
 def survey_rows(estimates: DataFrame, years: Sequence[int], counties: Sequence[str] = STUDY_COUNTIES) -> DataFrame:
     """Survey estimates of the given years in the study counties, repeated rows once.
 
-    The rows are hash-partitioned by tract id so that de-duplication, the
-    roll-up and any later per-tract step share one exchange.
+    De-duplication hashes on every column after map-side partial
+    de-duplication, so neither a tract with many rows nor a row repeated
+    many times lands in one task.
     """
     rows = estimates.where(F.col("year").isin(list(years)))
     rows = study_rows(rows, "geoid", counties)
-    return rows.repartition("geoid").dropDuplicates()
+    return rows.dropDuplicates()
 
 
 def validate_survey(

@@ -3,8 +3,8 @@
 Permit filings are the largest input and the only skewed one: a single tract
 can hold a large share of all filings, and a few buildings in it most of
 those. Every step is therefore a map-side operation, a join against the
-tract list (bounded by the number of tracts, so the planner broadcasts it
-when its measured size allows), or an aggregate with partial aggregation
+tract list (bounded by the number of tracts and broadcast once its row
+count is checked), or an aggregate with partial aggregation
 before the shuffle. Nothing collects a tract's permits into one task.
 """
 
@@ -26,6 +26,7 @@ from tractflow.functions.columns import (
     upper_trim,
 )
 from tractflow.functions.constants import BOROUGH_COUNTY, PANEL_YEARS
+from tractflow.operators.joins import broadcast_if_bounded
 
 
 def cleaned_permits(permits: DataFrame) -> DataFrame:
@@ -98,7 +99,9 @@ def place_on_tracts(
     A short key that names two tracts places the permit in both
     (``ambiguous="keep"``, the study's rule); ``"drop"`` removes such permits.
     Adds ``geoid2010`` and ``ambiguous``. Unmatched permits are dropped.
-    The permit side keeps its partitioning; the tract side is small.
+    The tract side is broadcast once the tract table's row count proves it
+    small, so the permit side is never shuffled for the join and a tract
+    holding a large share of all permits costs no single task more.
     """
     county_map = F.create_map(*[F.lit(x) for kv in borough_county.items() for x in kv])
     keyed = permits.withColumn("_county", F.try_element_at(county_map, F.col("borough"))).withColumn(
@@ -106,7 +109,7 @@ def place_on_tracts(
     )
     tracts = tract_keys(zones, borough_county)
     matches = tracts.groupBy("county", "short_key").agg(F.count(F.lit(1)).alias("_matches"))
-    tracts = tracts.join(matches, ["county", "short_key"])
+    tracts = broadcast_if_bounded(tracts.join(matches, ["county", "short_key"]), bound=zones)
     placed = keyed.join(
         tracts, (keyed["_county"] == tracts["county"]) & (keyed["_short"] == tracts["short_key"]), "inner"
     ).withColumn("ambiguous", F.col("_matches") > 1)

@@ -55,3 +55,46 @@ def test_geojson_round_trip(spark, data_root):
     back = files.read_geojson_lines(spark, out, props)
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, zones.collect()))
     assert back.where(F.size("geometry") > 0).count() == zones.count()
+
+
+def _write_dbase(path, fields, records):
+    """A minimal dBase III file: fields are (name, type, width, decimals); records are (deleted, cells)."""
+    record_len = 1 + sum(f[2] for f in fields)
+    header_len = 32 + 32 * len(fields) + 1
+    head = bytes([3, 126, 1, 1]) + len(records).to_bytes(4, "little") + header_len.to_bytes(2, "little")
+    head += record_len.to_bytes(2, "little") + bytes(20)
+    for name, kind, width, decimals in fields:
+        head += name.encode("latin-1").ljust(11, b"\0") + kind.encode() + bytes(4) + bytes([width, decimals])
+        head += bytes(14)
+    body = b"".join((b"*" if deleted else b" ") + b"".join(
+        cell.encode("latin-1").rjust(width) if kind in "NF" else cell.encode("latin-1").ljust(width)
+        for cell, (_, kind, width, _) in zip(cells, fields)) for deleted, cells in records)
+    with open(path, "wb") as fh:
+        fh.write(head + b"\r" + body + b"\x1a")
+
+
+def test_dbase_folder_reads_live_records_typed(spark):
+    from tractflow.sources.dbase import read_dbase
+
+    root = tempfile.mkdtemp(prefix="dbase-")
+    fields = [("GEOID", "C", 12, 0), ("EST", "N", 9, 0), ("RATE", "F", 7, 2), ("FLAG", "L", 1, 0),
+              ("DAY", "D", 8, 0), ("NAME", "C", 10, 0)]
+    # Made-up rows for the test, with a deleted record, blank and unreadable cells and a Latin-1 name.
+    _write_dbase(os.path.join(root, "a.dbf"), fields, [
+        (False, ["360050001001", "120", "0.25", "T", "20000401", "Bronx"]),
+        (True, ["360050001002", "999", "9.99", "F", "20000401", "gone"]),
+        (False, ["360050001003", "", "*******", "?", "", "Niño "]),
+    ])
+    _write_dbase(os.path.join(root, "b.dbf"), fields, [(False, ["360610002001", "7", "1.50", "N", "19991231", "x"])])
+    with open(os.path.join(root, "notes.txt"), "w") as fh:
+        fh.write("not a table\n")
+    df = read_dbase(spark, root)
+    assert [f.dataType.simpleString() for f in df.schema.fields] == [
+        "string", "bigint", "string", "double", "double", "boolean", "date", "string"]
+    got = sorted((os.path.basename(r["file"]), r["record"], r["GEOID"], r["EST"], r["RATE"], r["FLAG"],
+                  None if r["DAY"] is None else r["DAY"].isoformat(), r["NAME"]) for r in df.collect())
+    assert got == [
+        ("a.dbf", 1, "360050001001", 120.0, 0.25, True, "2000-04-01", "Bronx"),
+        ("a.dbf", 3, "360050001003", None, None, None, None, "Niño"),
+        ("b.dbf", 1, "360610002001", 7.0, 1.5, False, "1999-12-31", "x"),
+    ]

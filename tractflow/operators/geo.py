@@ -9,10 +9,14 @@ partition, without a geometry library.
 from __future__ import annotations
 
 import math
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tractflow.functions.constants import BOROUGH_COUNTY, STATE
+from tractflow.operators.joins import broadcast_if_bounded
+
 # EPSG:2263, NAD83 / New York Long Island (US survey feet): Lambert conformal
 # conic with two standard parallels on the GRS 1980 ellipsoid.
 NY_LONG_ISLAND_FT = {
@@ -34,6 +38,54 @@ def zone_boundaries(zones: DataFrame, default_zone: int = 0) -> DataFrame:
                         "geometry")
 
 
+def standardise_layer(
+    layer: DataFrame,
+    zones: DataFrame,
+    tract_col: str,
+    borough_col: str = "BoroName",
+    geometry: str = "geometry",
+    attach: Sequence[str] = ("gea",),
+    default_zone: int = 0,
+    state: str = STATE,
+    borough_county: Mapping[str, str] = BOROUGH_COUNTY,
+    params: dict | None = NY_LONG_ISLAND_FT,
+) -> DataFrame:
+    """One vintage's raw tract layer keyed and zoned like the study's boundary tables.
+
+    ``geoid`` is the state code, the county of the borough name (matched
+    without regard to case) and the layer's tract code; ``boro`` is the
+    borough name as given. The zone table's ``attach`` columns are joined on
+    ``geoid`` (the zone table has one row per tract, so it is broadcast once
+    its row count is checked) and a missing ``gea`` becomes ``default_zone``.
+    Geometry in longitude and latitude is projected with ``params``
+    (``None`` keeps it as given).
+    """
+    county_map = F.create_map(*[F.lit(x) for k, v in borough_county.items() for x in (k.upper(), v)])
+    county = F.try_element_at(county_map, F.upper(F.trim(F.col(borough_col))))
+    std = layer.select(
+        F.concat(F.lit(state), county, F.col(tract_col)).alias("geoid"),
+        F.col(borough_col).alias("boro"),
+        F.col(geometry).alias("geometry"),
+    )
+    if params is not None:
+        std = reproject(std, "geometry", params)
+    zone_cols = zones.select("geoid", *attach)
+    joined = std.join(broadcast_if_bounded(zone_cols, zones), "geoid", "left")
+    filled = [F.coalesce(F.col(c), F.lit(default_zone)).alias(c) if c == "gea" else F.col(c) for c in attach]
+    return joined.select("geoid", "boro", *filled, "geometry")
+
+
+def boundary_layers(layers: Mapping[int, tuple[DataFrame, str]], zones: DataFrame, **kwargs) -> DataFrame:
+    """Standardise several vintages' layers, ``{year: (layer, tract code column)}``, into one table with ``year``."""
+    out = None
+    for year, (layer, tract_col) in sorted(layers.items()):
+        std = standardise_layer(layer, zones, tract_col, **kwargs).withColumn("year", F.lit(year))
+        out = std if out is None else out.unionByName(std)
+    if out is None:
+        raise ValueError("no boundary layers given")
+    return out
+
+
 def _lcc_constants(p: dict) -> dict:
     f = 1.0 / p["inv_f"]
     e = math.sqrt(2 * f - f * f)

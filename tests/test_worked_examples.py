@@ -233,3 +233,26 @@ def test_two_class_ordinal_matches_logistic_regression(spark):
     both = fit_ordinal_many(df, {"a": ("cls", ["x1", "x2"]), "b": ("cls", ["x1"])}, ["lo", "hi"])
     assert both["a"]["beta"] == pytest.approx(fit["beta"], rel=1e-6)
     assert len(both["b"]["beta"]) == 1
+
+
+def test_many_partitions_merge_on_executors(spark):
+    from tractflow.operators.ordinal import fit_ordinal
+    from tractflow.operators.regression import moment_matrices
+
+    rng = np.random.default_rng(3)
+    x1, x2 = rng.normal(size=600), rng.normal(size=600) * 10
+    y = np.digitize(0.7 * x1 + 0.05 * x2 + rng.logistic(size=600), [-1.0, 0.5])
+    rows = [(["lo", "mid", "hi"][v], float(a), float(b)) for v, a, b in zip(y, x1, x2)]
+    few = spark.createDataFrame(rows, "cls string, x1 double, x2 double").repartition(3)
+    many = few.repartition(150)  # more partitions than one merge level takes, so partials merge in a tree
+    m_few = moment_matrices(few, ["x1", "x2"], "cls", jvm_max_cols=0)
+    m_many = moment_matrices(many, ["x1", "x2"], "cls", jvm_max_cols=0)
+    assert set(m_few) == set(m_many)
+    for g in m_few:
+        assert m_few[g][0] == m_many[g][0]
+        assert np.allclose(m_few[g][1], m_many[g][1], rtol=1e-10)
+        assert np.allclose(m_few[g][2], m_many[g][2], rtol=1e-9)
+    f_few = fit_ordinal(few, "cls", ["x1", "x2"], ["lo", "mid", "hi"])
+    f_many = fit_ordinal(many, "cls", ["x1", "x2"], ["lo", "mid", "hi"])
+    assert f_many["beta"] == pytest.approx(f_few["beta"], rel=1e-8)
+    assert f_many["theta"] == pytest.approx(f_few["theta"], rel=1e-8)

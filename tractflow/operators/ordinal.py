@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tractflow.operators.regression import z_two_sided_p
+from tractflow.operators.regression import tree_collect, z_two_sided_p
 
 # The per-partition step ships with its helpers, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -82,12 +82,34 @@ def partition_terms(y: np.ndarray, x: np.ndarray, theta: np.ndarray, beta: np.nd
     return ll, grad, hess
 
 
+def _merge_sums(batches):
+    """Add (g, ll, grad, hess) partial rows into one row per outcome."""
+    acc = {}
+    for pdf in batches:
+        for g, ll, grad, hess in zip(pdf["g"], pdf["ll"], pdf["grad"], pdf["hess"]):
+            grad = None if grad is None else np.asarray(grad, dtype=np.float64)
+            hess = None if hess is None else np.asarray(hess, dtype=np.float64)
+            if g in acc:
+                a_ll, a_g, a_h = acc[g]
+                acc[g] = (a_ll + ll, None if grad is None or a_g is None else a_g + grad,
+                          None if hess is None or a_h is None else a_h + hess)
+            else:
+                acc[g] = (ll, grad, hess)
+    if acc:
+        yield pd.DataFrame({
+            "g": list(acc),
+            "ll": [v[0] for v in acc.values()],
+            "grad": [None if v[1] is None else v[1].tolist() for v in acc.values()],
+            "hess": [None if v[2] is None else v[2].tolist() for v in acc.values()],
+        })
+
+
 def _pass(data: DataFrame, params: dict, remaps: dict, derivatives: bool) -> dict:
     """One distributed pass over the stacked rows of every outcome still being fitted.
 
     ``params`` maps an outcome to its (theta, beta); each partition returns,
     per outcome, its summed log-likelihood and, when asked, gradient and
-    Hessian. The driver adds the per-partition pieces.
+    Hessian. The pieces are added on the executors in a tree, then on the driver.
     """
     shipped = {g: (list(map(float, th)), list(map(float, bt))) for g, (th, bt) in params.items()}
     maps = {g: remaps[g] for g in params}
@@ -119,7 +141,7 @@ def _pass(data: DataFrame, params: dict, remaps: dict, derivatives: bool) -> dic
 
     schema = "g string, ll double, grad array<double>, hess array<double>"
     out: dict = {}
-    for r in data.mapInPandas(per_partition, schema).collect():
+    for r in tree_collect(data.mapInPandas(per_partition, schema), _merge_sums, schema):
         g = r["g"]
         dim = len(params[g][0]) + len(params[g][1])
         grad = None if r["grad"] is None else np.array(r["grad"])

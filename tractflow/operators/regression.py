@@ -104,6 +104,40 @@ def _partition_moments(group: str | None, cols: list[str]):
     return run, k
 
 
+def tree_collect(parts: DataFrame, merge, schema: str, fan_in: int = 64) -> list:
+    """Collect per-partition partial rows after merging them on the executors, ``fan_in`` at a time.
+
+    ``merge`` is a ``mapInPandas`` function that merges the partial rows it
+    receives into one row per group. While there are more than ``fan_in``
+    partitions, the partials are shuffled into ``fan_in`` times fewer
+    partitions and merged again, so the driver receives at most ``fan_in``
+    rows per group however many partitions the input has; the input's own
+    parallelism is untouched.
+    """
+    n = parts.rdd.getNumPartitions()
+    while n > fan_in:
+        n = math.ceil(n / fan_in)
+        parts = parts.repartition(n).mapInPandas(merge, schema)
+    return parts.collect()
+
+
+def _merge_moments(batches):
+    """Merge (g, n, mean, cross) partial rows into one row per group."""
+    acc = {}
+    for pdf in batches:
+        for g, n, mean, cross in zip(pdf["g"], pdf["n"], pdf["mean"], pdf["cross"]):
+            k = len(mean)
+            part = (int(n), np.asarray(mean, dtype=np.float64), np.asarray(cross, dtype=np.float64).reshape(k, k))
+            acc[g] = _combine(acc[g], part) if g in acc else part
+    if acc:
+        yield pd.DataFrame({
+            "g": list(acc),
+            "n": [v[0] for v in acc.values()],
+            "mean": [v[1].tolist() for v in acc.values()],
+            "cross": [v[2].ravel().tolist() for v in acc.values()],
+        })
+
+
 def _combine(a, b):
     """Merge two (n, mean, centred cross-product) summaries (Chan, Golub and LeVeque)."""
     n_a, m_a, c_a = a
@@ -126,8 +160,8 @@ def moment_matrices(
 
     One pass over the rows: each partition reduces its rows to a count, a
     mean vector and a centred cross-product matrix per group (NumPy on Arrow
-    batches), and the driver merges the per-partition summaries with the
-    pairwise update of Chan, Golub and LeVeque, which stays accurate when
+    batches); the summaries are merged on the executors in a tree and then
+    on the driver, with the pairwise update of Chan, Golub and LeVeque, which stays accurate when
     columns differ in scale by orders of magnitude. Rows with a NULL in any
     column are left out (complete cases), unless ``required`` is given: then
     rows where that condition holds are used and NULLs count 0, so that each
@@ -147,7 +181,8 @@ def moment_matrices(
     if len(cols) <= jvm_max_cols:
         return _jvm_moments(complete, cols, group)
     run, k = _partition_moments(group, cols)
-    parts = complete.mapInPandas(run, "g string, n long, mean array<double>, cross array<double>").collect()
+    schema = "g string, n long, mean array<double>, cross array<double>"
+    parts = tree_collect(complete.mapInPandas(run, schema), _merge_moments, schema)
     out: dict = {}
     for r in parts:
         part = (int(r["n"]), np.array(r["mean"]), np.array(r["cross"]).reshape(k, k))

@@ -77,7 +77,8 @@ def start_permit_year_counts(spark: SparkSession, landing: str, snapshots: str,
     """Start the count stream: distinct permits per filing year and counted job class.
 
     No watermark is set, so no row is ever dropped for arriving late; the
-    state holds one entry per distinct permit and per (year, class).
+    state holds one entry per distinct permit and per (year, class), which
+    on a large feed belongs in the RocksDB state store.
     """
     counted = cleaned_stream(read_landing(spark, landing, files_per_trigger)).where(
         F.col("job_class").isNotNull() & F.col("filing_date").isNotNull()
@@ -87,6 +88,7 @@ def start_permit_year_counts(spark: SparkSession, landing: str, snapshots: str,
     )
 
     def write_snapshot(batch: DataFrame, batch_id: int) -> None:
+        # The complete result is one row per (year, job class), a few hundred rows at most: one file.
         batch.coalesce(1).write.mode("overwrite").parquet(f"{snapshots}/batch={batch_id:010d}")
 
     trigger = {"availableNow": True} if available_now else {"processingTime": "10 seconds"}

@@ -194,10 +194,19 @@ def year_shares(activity: DataFrame, cols: Mapping[str, str], by: Sequence[str]
     )
 
 
-def top_buildings(placed: DataFrame) -> DataFrame:
-    """Per tract, every building whose count of distinct permits equals the tract's maximum."""
+def top_buildings(placed: DataFrame, tracts: DataFrame | None = None) -> DataFrame:
+    """Per tract, every building whose count of distinct permits equals the tract's maximum.
+
+    The per-tract maxima are one row per tract; with ``tracts`` (the table the
+    permits were placed on, an upper bound on that count) they are broadcast
+    once its row count is checked, so the per-building counts are joined
+    where they were aggregated and a tract with very many buildings is not
+    gathered into one task.
+    """
     per_bin = placed.groupBy("geoid2010", "bin").agg(F.count(F.lit(1)).alias("filings"))
     best = per_bin.groupBy("geoid2010").agg(F.max("filings").alias("_best"))
+    if tracts is not None:
+        best = broadcast_if_bounded(best, bound=tracts)
     return per_bin.join(best, "geoid2010").where(F.col("filings") == F.col("_best")).drop("_best")
 
 

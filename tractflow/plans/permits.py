@@ -83,7 +83,7 @@ def top_buildings_per_tract(spark: SparkSession, folder: str) -> DataFrame:
     """The building(s) with the most distinct permits in each tract, ties kept."""
     t = Tables(spark, folder)
     placed = pm.place_on_tracts(pm.cleaned_permits(t.permit_filings), t.tract_zones)
-    return pm.top_buildings(placed)
+    return pm.top_buildings(placed, t.tract_zones)
 
 
 def issue_lags(t: Tables) -> DataFrame:

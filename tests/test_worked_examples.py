@@ -1,6 +1,7 @@
 """Small hand-computed cases of the study's formulas, built in the test."""
 
 import math
+import os
 
 import numpy as np
 import pytest
@@ -256,3 +257,15 @@ def test_many_partitions_merge_on_executors(spark):
     f_many = fit_ordinal(many, "cls", ["x1", "x2"], ["lo", "mid", "hi"])
     assert f_many["beta"] == pytest.approx(f_few["beta"], rel=1e-8)
     assert f_many["theta"] == pytest.approx(f_few["theta"], rel=1e-8)
+
+
+def test_housing_copies_count_once(spark, data_root):
+    from tractflow.operators import housing as hs
+    from tractflow.sources.tables import read_table
+
+    odd = os.path.join(data_root, "odd")
+    for name, decode in (("renter_occupied", hs.decode_occupied), ("renter_vacant", hs.decode_vacant)):
+        rows = read_table(spark, odd, name)
+        once = sorted(map(tuple, decode(rows).collect()), key=repr)
+        thrice = sorted(map(tuple, decode(rows.unionByName(rows).unionByName(rows)).collect()), key=repr)
+        assert thrice == once

@@ -51,9 +51,14 @@ def tract_of_housing_id(geoid: str | Column = "geoid", year: str | Column = "yea
 
 def parse_housing_geoids(df: DataFrame, counties: Sequence[str] = STUDY_COUNTIES,
                          block_group_year: int = 2000) -> DataFrame:
-    """Add tract_id, county and block_group to housing rows and keep study counties."""
+    """Add tract_id, county and block_group to housing rows and keep study counties.
+
+    Rows equal in (geoid, year) are copies of one record and are kept once:
+    a hash de-duplication whose map-side partial step collapses copies
+    before the shuffle, so even a very large group of copies costs one row.
+    """
     tract = tract_of_housing_id("geoid", "year", block_group_year)
-    out = df.select(
+    out = df.dropDuplicates(["geoid", "year"]).select(
         "*",
         tract.alias("tract_id"),
         F.when(F.col("year") == block_group_year, F.substring("geoid", 12, 1)).alias("block_group"),

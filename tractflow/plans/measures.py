@@ -51,7 +51,8 @@ def measures_2009_on_2000_tracts(t: Tables) -> DataFrame:
 
 def measures_2000_on_2000_tracts(t: Tables) -> DataFrame:
     """(geoid, descriptor, total) of the 2000 census, with migrants per year (divided by 5)."""
-    counts = ms.study_rows(t.decennial_counts, "geoid", STUDY_COUNTIES)
+    # Rows equal in (geoid, variable) are copies of one count: keep one.
+    counts = ms.study_rows(t.decennial_counts, "geoid", STUDY_COUNTIES).dropDuplicates(["geoid", "variable"])
     codes = ms.vintage_codes(dictionary(t), "dec2000")
     long = ms.rollup_measures(counts, codes, ["geoid"], "value", match=(("variable", "code"), ("sumfile", "sumfile")))
     return ms.rescale_measure(long, {"migrant": 5.0})

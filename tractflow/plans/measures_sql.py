@@ -107,7 +107,7 @@ ineq_long09 AS ({_inequality_select('long09')}),
 full09 AS ({_with_inequality('long09')})"""
 
 CENSUS_2000_CTES = DICTIONARY_CTE + f""",
-rows00 AS (SELECT * FROM decennial_counts WHERE substr(geoid, 3, 3) IN ({COUNTIES})),
+rows00 AS (SELECT DISTINCT * FROM decennial_counts WHERE substr(geoid, 3, 3) IN ({COUNTIES})),
 summed00 AS (
   SELECT r.geoid, c.descriptor, {strict_sum_sql('r.value')} AS total
   FROM rows00 r JOIN (SELECT DISTINCT descriptor, code, sumfile FROM dictionary WHERE vintage = 'dec2000') c

@@ -17,3 +17,19 @@ def test_zone_one_pre_post1_contrast_is_the_main_did(spark, data_root):
     assert set(main) <= set(contrasts)
     for outcome, effect in main.items():
         assert contrasts[outcome] == pytest.approx(effect, rel=1e-6, abs=1e-9)
+
+
+def test_thresholds_are_ordered_between_consecutive_classes(spark, data_root):
+    from tractflow.functions.constants import CLASS_LABELS
+    from tractflow.plans.models import OUTCOMES, ordinal_logit_thresholds
+
+    rows = ordinal_logit_thresholds(spark, os.path.join(data_root, "sf0.1")).collect()
+    assert {r["var"] for r in rows} == set(OUTCOMES)
+    for o in OUTCOMES:
+        cuts = sorted((r for r in rows if r["var"] == o), key=lambda r: r["cut"])
+        assert [r["cut"] for r in cuts] == list(range(1, len(cuts) + 1))
+        for r in cuts:
+            assert CLASS_LABELS.index(r["lower_class"]) < CLASS_LABELS.index(r["upper_class"])
+            assert r["std_err"] > 0
+        assert all(a["threshold"] < b["threshold"] for a, b in zip(cuts, cuts[1:]))
+        assert all(a["upper_class"] == b["lower_class"] for a, b in zip(cuts, cuts[1:]))

@@ -201,16 +201,43 @@ def outcome_classes(panel: DataFrame, outcomes: list[str] = OUTCOMES) -> DataFra
     return out.drop(*[f"_o_{o}" for o in outcomes])
 
 
-def ordinal_logit_results(spark: SparkSession, folder: str, out_dir: str | None = None,
-                          alpha: float = 0.01) -> DataFrame:
-    """Proportional-odds model of each outcome's class on zone and pruned covariates; the zone row."""
+def ordinal_fits(spark: SparkSession, folder: str, out_dir: str | None = None) -> dict[str, dict]:
+    """Per outcome, the proportional-odds fit of its class on zone and its pruned covariates."""
     panel = materialise(spark, build_panel(Tables(spark, folder)), "ordinal_panel", out_dir)
     classed = materialise(spark, outcome_classes(panel), "ordinal_classes", out_dir)
-    numeric = classed
-    for c in ORDINAL_TERMS:
-        numeric = numeric.withColumn(c, F.col(c).cast("double"))
+    numeric = classed.withColumns({c: F.col(c).cast("double") for c in ORDINAL_TERMS})
     kept = pruned_terms(stack_outcomes(numeric, OUTCOMES, ORDINAL_TERMS), ORDINAL_TERMS, protect=("gea",))
-    fits = fit_ordinal_many(numeric, {o: (f"{o}_class", kept.get(o, ["gea"])) for o in OUTCOMES}, CLASS_LABELS)
+    return fit_ordinal_many(numeric, {o: (f"{o}_class", kept.get(o, ["gea"])) for o in OUTCOMES}, CLASS_LABELS)
+
+
+THRESHOLD_SCHEMA = T.StructType([
+    T.StructField("var", T.StringType()), T.StructField("cut", T.IntegerType()),
+    T.StructField("lower_class", T.StringType()), T.StructField("upper_class", T.StringType()),
+    T.StructField("threshold", T.DoubleType()), T.StructField("std_err", T.DoubleType()),
+    T.StructField("converged", T.BooleanType()), T.StructField("n", T.LongType()),
+])
+
+
+def ordinal_logit_thresholds(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """The fitted cut points of each outcome's proportional-odds model, with standard errors.
+
+    Cut k separates the k-th observed class from the next (logit P(class <=
+    k) = threshold - x'beta), in the predictors' own units. Classes no row
+    takes are left out, so an outcome has one cut fewer than its observed classes.
+    """
+    rows = []
+    for o, fit in ordinal_fits(spark, folder, out_dir).items():
+        levels = fit["levels"]
+        for k, (th, se) in enumerate(zip(fit["theta"], fit.get("theta_std_err", []))):
+            rows.append((o, k + 1, levels[k], levels[k + 1], _num(th), _num(se), bool(fit["converged"]),
+                         int(fit["n"])))
+    return spark.createDataFrame(rows, THRESHOLD_SCHEMA)
+
+
+def ordinal_logit_results(spark: SparkSession, folder: str, out_dir: str | None = None,
+                          alpha: float = 0.01) -> DataFrame:
+    """Proportional-odds model of each outcome's class on zone and pruned covariates; the zone row."""
+    fits = ordinal_fits(spark, folder, out_dir)
     rows = []
     for o in OUTCOMES:
         fit = fits[o]

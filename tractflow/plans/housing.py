@@ -129,3 +129,14 @@ def affordability_2010_18(spark: SparkSession, folder: str, out_dir: str | None
     """Affordability per 2010 tract and year 2010-2018, with one citywide tier-shares table per year."""
     idx, shares = indices(tiers_on_2010_tracts(Tables(spark, folder), INDEX_YEARS))
     return _write_indices(spark, "affordability_2010_18", out_dir, idx, shares, True)
+
+
+def affordability_panel(spark: SparkSession, folder: str, ties: str = "last") -> DataFrame:
+    """Affordability of 2000, 2009 and 2010-2018 per 2010 tract, one row per tract and year.
+
+    The tie rule is a parameter: ``"last"`` keeps the highest tier among
+    those tied at the local index's peak, which is what the tract panel
+    carries; ``"all"`` keeps every tied row as the yearly tables do.
+    """
+    out = affordability_all_years(Tables(spark, folder), ties)
+    return out.select("geoid2010", "year", "tier", "rntafflcl", "rntaffcty")

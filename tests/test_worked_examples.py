@@ -269,3 +269,21 @@ def test_housing_copies_count_once(spark, data_root):
         once = sorted(map(tuple, decode(rows).collect()), key=repr)
         thrice = sorted(map(tuple, decode(rows.unionByName(rows).unionByName(rows)).collect()), key=repr)
         assert thrice == once
+
+
+def test_exact_quantiles_match_percentile_in_rounds(spark):
+    from tractflow.operators.classes import QUINTILES, exact_quantiles
+
+    rng = np.random.default_rng(8)
+    n = 20000
+    a = rng.normal(size=n) * 1e4
+    b = np.round(rng.exponential(size=n), 1)  # many ties
+    rows = [(None if i % 17 == 0 else float(x), float(y), None) for i, (x, y) in enumerate(zip(a, b))]
+    df = spark.createDataFrame(rows, "a double, b double, c double").repartition(6)
+    probs = [*QUINTILES, 0.33, 0.999]
+    want = df.agg(*[F.percentile(c, probs).alias(c) for c in ("a", "b")]).first()
+    for max_collect in (100000, 50):  # all rows at once, or narrowing rounds before a small collect
+        got = exact_quantiles(df, ["a", "b", "c"], probs, accuracy=100, max_collect=max_collect)
+        assert got["c"] is None
+        for c in ("a", "b"):
+            assert got[c] == pytest.approx(list(want[c]), rel=1e-12, abs=1e-12)

@@ -1,12 +1,13 @@
 """Pooled quantile cuts and ordered outcome classes.
 
-Cuts are pooled over every area and year. The cut table is one row, joined
-back on a constant key as a broadcast, so the classification is a map-side
-projection.
+Cuts are pooled over every area and year. Exact cuts are found without
+gathering a column in one task; they are a handful of numbers, so the
+classification is a map-side projection against them.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -17,17 +18,124 @@ from tractflow.functions.constants import CLASS_LABELS
 QUINTILES = (0.0, 0.2, 0.4, 0.6, 0.8, 1.0)
 
 
+def _ranks(n: int, p: float) -> tuple[int, int, float]:
+    pos = (n - 1) * p
+    return math.floor(pos), math.ceil(pos), pos
+
+
+def exact_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float] = QUINTILES,
+                    accuracy: int = 10000, max_collect: int = 100000, max_rounds: int = 12
+                    ) -> dict[str, list[float] | None]:
+    """Exact quantiles of each column (NULLs skipped), interpolated at (n - 1) x prob (R's type 7).
+
+    No column is gathered in one task. Each needed order statistic is kept
+    inside a value bracket whose exact counts (rows below it, rows inside it)
+    are known. While a bracket holds more than ``max_collect`` rows, a
+    bounded-memory sketch (``percentile_approx``) over the rows inside it
+    proposes a bracket about ``accuracy`` / 4 times narrower, which is kept
+    only if one counting aggregate confirms that it still holds the rank.
+    A bracket that narrows to one value settles its statistic at once (so
+    heavy ties cost nothing). Finally only the rows inside the brackets are
+    collected and the statistics read off them. Returns, per column, the
+    quantiles in ``probs`` order, or None when the column has no value.
+    """
+    cols, probs = list(columns), [float(p) for p in probs]
+    long = df.select(F.inline(F.array(*[
+        F.struct(F.lit(i).alias("_i"), F.col(c).cast("double").alias("_v")) for i, c in enumerate(cols)
+    ]))).where(F.col("_v").isNotNull())
+    counts = long.groupBy("_i").agg(F.count(F.lit(1)).alias("n")).collect()
+    n_of = {r["_i"]: int(r["n"]) for r in counts}
+    # target (column, rank) -> [low, high, below, inside]; None bounds are open.
+    targets = {}
+    for i in range(len(cols)):
+        n = n_of.get(i, 0)
+        for p in probs:
+            if n:
+                for r in _ranks(n, p)[:2]:
+                    targets[(i, r)] = [None, None, 0, n]
+
+    def inside(t, low, high):
+        cond = F.col("_i") == t[0]
+        if low is not None:
+            cond = cond & (F.col("_v") >= low)
+        if high is not None:
+            cond = cond & (F.col("_v") <= high)
+        return cond
+
+    value: dict = {}
+    delta = {t: 2.0 / accuracy for t in targets}
+    for _ in range(max_rounds):
+        open_ = [t for t, b in targets.items() if t not in value and b[3] > max_collect]
+        if not open_:
+            break
+        sketches = []
+        for t in open_:
+            low, high, below, size = targets[t]
+            q = (t[1] - below) / max(size - 1, 1)
+            sketches.append(F.percentile_approx(F.when(inside(t, low, high), F.col("_v")),
+                                                [max(q - delta[t], 0.0), min(q + delta[t], 1.0)], accuracy))
+        proposed = long.agg(*sketches).first()
+        checks = []
+        for j, t in enumerate(open_):
+            a, b = proposed[j]
+            checks += [F.count(F.when(inside(t, None, None) & (F.col("_v") < a), 1)),
+                       F.count(F.when(inside(t, a, b), 1))]
+        counted = long.agg(*checks).first()
+        for j, t in enumerate(open_):
+            a, b = proposed[j]
+            below, size = counted[2 * j], counted[2 * j + 1]
+            if below <= t[1] < below + size:
+                targets[t] = [a, b, below, size]
+                if a == b:
+                    value[t] = a
+            else:
+                delta[t] *= 4  # the sketch missed: propose a wider bracket next round
+    pending = [t for t in targets if t not in value]
+    if pending:
+        cond = None
+        for t in pending:
+            c = inside(t, targets[t][0], targets[t][1])
+            cond = c if cond is None else cond | c
+        rows = long.where(cond).collect()
+        for t in pending:
+            low, high, below, _ = targets[t]
+            vals = sorted(r["_v"] for r in rows if r["_i"] == t[0] and (low is None or r["_v"] >= low)
+                          and (high is None or r["_v"] <= high))
+            value[t] = vals[t[1] - below]
+    out: dict = {}
+    for i, c in enumerate(cols):
+        n = n_of.get(i, 0)
+        if not n:
+            out[c] = None
+            continue
+        qs = []
+        for p in probs:
+            lo, hi, pos = _ranks(n, p)
+            x, y = value[(i, lo)], value[(i, hi)]
+            qs.append(x if lo == hi else (hi - pos) * x + (pos - lo) * y)
+        out[c] = qs
+    return out
+
+
+def cut_literal(cuts: list[float] | None):
+    """The cut values as a literal ``array<double>`` column (NULL when there are none)."""
+    if cuts is None:
+        return F.lit(None).cast("array<double>")
+    return F.array(*[F.lit(float(x)) for x in cuts]).cast("array<double>")
+
+
 def pooled_cuts(df: DataFrame, value: str, probs: Sequence[float] = QUINTILES, exact: bool = True,
                 accuracy: int = 100000) -> DataFrame:
     """One row holding the array ``cuts`` of quantiles of ``value`` (NULLs skipped).
 
     ``exact=True`` interpolates between order statistics at (n - 1) x prob
-    (R's type 7). Exact quantiles buffer the distinct values of the column in
-    the final aggregate; pass ``exact=False`` for a bounded-memory sketch
-    when the pooled column is very large.
+    (R's type 7), found by :func:`exact_quantiles` without gathering the
+    column in one task; ``exact=False`` is one bounded-memory sketch.
     """
-    q = F.percentile(value, list(probs)) if exact else F.percentile_approx(value, list(probs), accuracy)
-    return df.agg(q.cast("array<double>").alias("cuts"))
+    if not exact:
+        return df.agg(F.percentile_approx(value, list(probs), accuracy).cast("array<double>").alias("cuts"))
+    cuts = exact_quantiles(df, [value], probs)[value]
+    return df.sparkSession.range(1).select(cut_literal(cuts).alias("cuts"))
 
 
 def cuts_as_rows(cuts: DataFrame, probs: Sequence[float] = QUINTILES) -> DataFrame:
@@ -69,25 +177,29 @@ def classify_many(
     missing: str = "highest",
     exact: bool = True,
 ) -> DataFrame:
-    """Classify several columns at their own pooled quintile cuts, with one aggregate for all cuts.
+    """Classify several columns at their own pooled quintile cuts, found together for all columns.
 
     ``values`` maps a value column to its output class column. Rules as in
     :func:`classify`.
     """
     probs = list(QUINTILES)
-    cuts = df.agg(*[(F.percentile(c, probs) if exact else F.percentile_approx(c, probs, 100000))
-                    .cast("array<double>").alias(f"_cuts_{i}") for i, c in enumerate(values)])
-    joined = df.withColumn("_k", F.lit(1)).join(F.broadcast(cuts.withColumn("_k", F.lit(1))), "_k")
+    if exact:
+        found = exact_quantiles(df, list(values), probs)
+        cut_cols = {c: cut_literal(found[c]) for c in values}
+    else:
+        row = df.agg(*[F.percentile_approx(c, probs, 100000).cast("array<double>").alias(f"_q{i}")
+                       for i, c in enumerate(values)]).first()
+        cut_cols = {c: cut_literal(row[f"_q{i}"]) for i, c in enumerate(values)}
     exprs = {}
-    for i, (c, out) in enumerate(values.items()):
-        v, cut = F.col(c), F.col(f"_cuts_{i}")
+    for c, out in values.items():
+        v, cut = F.col(c), cut_cols[c]
         expr = None
         for j in range(len(labels) - 1):
             cond = v < cut[j + 1]
             expr = F.when(cond, F.lit(labels[j])) if expr is None else expr.when(cond, F.lit(labels[j]))
         top = F.lit(labels[-1]) if missing == "highest" else F.when(v.isNotNull(), F.lit(labels[-1]))
         exprs[out] = expr.otherwise(top)
-    return joined.withColumns(exprs).drop("_k", *[f"_cuts_{i}" for i in range(len(values))])
+    return df.withColumns(exprs)
 
 
 def class_rank(c: str, labels: Sequence[str] = CLASS_LABELS):

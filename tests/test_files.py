@@ -98,3 +98,24 @@ def test_dbase_folder_reads_live_records_typed(spark):
         ("a.dbf", 3, "360050001003", None, None, None, None, "Niño"),
         ("b.dbf", 1, "360610002001", 7.0, 1.5, False, "1999-12-31", "x"),
     ]
+
+
+def test_codebook_names_and_labels_a_raw_table(spark):
+    root = tempfile.mkdtemp(prefix="labelled-")
+    # Made-up codebook and data lines for the test.
+    with open(os.path.join(root, "codebook.txt"), "w") as fh:
+        fh.write("variables\nSHEET    sheet   number\nCHAIN    chain  1=bk 2=kfc\nskip me\nEMPFT\n")
+    with open(os.path.join(root, "data.txt"), "w") as fh:
+        fh.write("46 1 30\n49 2 6.5\n")
+    book = files.codebook_names(files.read_lines(spark, os.path.join(root, "codebook.txt")), 2, 5, skip=[4])
+    raw = files.read_whitespace_table(spark, os.path.join(root, "data.txt"), ["c1", "c2", "c3"])
+    df = files.apply_codebook(raw, book)
+    assert df.columns == ["sheet", "chain", "empft"]
+    assert files.labels(df) == {"sheet": "sheet number", "chain": "chain 1=bk 2=kfc"}
+    derived = df.withColumn("chain", F.col("chain").cast("int")).select("chain", (F.col("empft") * 2).alias("empft"))
+    assert files.labels(derived) == {}
+    restored = files.copy_labels(df, derived)
+    assert files.labels(restored) == {"chain": "chain 1=bk 2=kfc"}
+    assert files.labels(files.set_label(restored, "empft", "full-time staff")) == {
+        "chain": "chain 1=bk 2=kfc", "empft": "full-time staff"}
+    assert sorted(map(tuple, restored.collect())) == [(1, 60.0), (2, 13.0)]

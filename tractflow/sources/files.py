@@ -44,13 +44,49 @@ def read_whitespace_table(spark: SparkSession, path: str, names: Sequence[str])
 def codebook_names(lines: DataFrame, first: int, last: int, skip: Sequence[int] = (), width: int = 8) -> DataFrame:
     """Variable names from a text codebook: the first ``width`` characters of the given lines, squished.
 
-    Returns (position, name) with position counting the kept lines from 1.
+    Returns (position, name, label) with position counting the kept lines
+    from 1 and label the rest of the line, squished (NULL when empty).
     """
     kept = lines.where(F.col("line_no").between(first, last) & ~F.col("line_no").isin(list(skip)))
     name = F.lower(F.trim(F.regexp_replace(F.substring("line", 1, width), r"\s+", " ")))
+    label = F.trim(F.regexp_replace(F.substring("line", width + 1, 1 << 20), r"\s+", " "))
     skipped_before = sum((F.when(F.col("line_no") > s, 1).otherwise(0) for s in skip if first <= s <= last),
                          F.lit(0))
-    return kept.select((F.col("line_no") - first + 1 - skipped_before).alias("position"), name.alias("name"))
+    return kept.select((F.col("line_no") - first + 1 - skipped_before).alias("position"), name.alias("name"),
+                       F.when(label != "", label).alias("label"))
+
+
+def apply_codebook(raw: DataFrame, codebook: DataFrame) -> DataFrame:
+    """Name a raw table's columns in order from a codebook and attach each label as column metadata.
+
+    ``codebook`` holds (position, name, label), one row per variable, so it
+    is read on the driver; its size is the number of columns, not of rows.
+    Columns the codebook does not name are left out.
+    """
+    entries = sorted((r["position"], r["name"], r["label"]) for r in codebook.collect())
+    cols = raw.columns
+    return raw.select(*[
+        F.col(f"`{cols[pos - 1]}`").alias(name, metadata={"label": label} if label else {})
+        for pos, name, label in entries if 1 <= pos <= len(cols)
+    ])
+
+
+def labels(df: DataFrame) -> dict[str, str]:
+    """Column labels carried in the schema metadata."""
+    return {f.name: f.metadata["label"] for f in df.schema.fields if f.metadata.get("label")}
+
+
+def set_label(df: DataFrame, column: str, label: str) -> DataFrame:
+    """Attach (or replace) one column's label, keeping its other metadata."""
+    return df.withMetadata(column, {**df.schema[column].metadata, "label": label})
+
+
+def copy_labels(source: DataFrame, target: DataFrame) -> DataFrame:
+    """Restore on ``target`` the labels that same-named columns carry in ``source``."""
+    for column, label in labels(source).items():
+        if column in target.columns and target.schema[column].metadata.get("label") != label:
+            target = set_label(target, column, label)
+    return target
 
 
 def write_csv(df: DataFrame, path: str, partition_by: Sequence[str] | None = None, null_value: str = "NA") -> str:

@@ -196,13 +196,13 @@ def affordability_indices(
     df = tiers.join(share, region_keys + ["tier"], "left").withColumn("_rank", rank)
     whole = Window.partitionBy(*keys)
     run = whole.orderBy("_rank").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    df = df.withColumn("_u", ratio_or_zero("supply", F.sum("supply").over(whole)))
-    df = df.withColumn("_hh", ratio_or_zero("demand", F.sum("demand").over(whole)))
+    # Three stages, since a window's input cannot itself be a window over the same rows.
+    df = df.withColumns({"_u": ratio_or_zero("supply", F.sum("supply").over(whole)),
+                         "_hh": ratio_or_zero("demand", F.sum("demand").over(whole))})
     df = df.withColumn("_a", F.sum("_u").over(run))
-    df = df.withColumn("rntafflcl", F.sum(F.col("_hh") * F.col("_a")).over(run))
-    df = df.withColumn("rntaffcty", F.sum(F.coalesce(F.col("prop_hh_cty"), F.lit(0.0)) * F.col("_a")).over(run))
-    top = F.max("rntafflcl").over(whole)
-    df = df.withColumn("_top", top).where(F.col("rntafflcl") == F.col("_top"))
+    df = df.withColumns({"rntafflcl": F.sum(F.col("_hh") * F.col("_a")).over(run),
+                         "rntaffcty": F.sum(F.coalesce(F.col("prop_hh_cty"), F.lit(0.0)) * F.col("_a")).over(run)})
+    df = df.withColumn("_top", F.max("rntafflcl").over(whole)).where(F.col("rntafflcl") == F.col("_top"))
     if ties == "last":
         df = df.withColumn("_last", F.max("_rank").over(whole)).where(F.col("_rank") == F.col("_last"))
     elif ties != "all":

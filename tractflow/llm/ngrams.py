@@ -29,8 +29,8 @@ from tractflow.llm.frames import small_batches, stored, texts
 
 #: Stands for the end of a text and, as a state, for its start. No word can contain a space.
 END = b" "
-PACK_BYTES = 16 << 20
-RANGE_BYTES = 24 << 20
+PACK_BYTES = 4 << 20
+RANGE_BYTES = 12 << 20
 
 
 def pack_bytes(numbers: np.ndarray) -> bytes:

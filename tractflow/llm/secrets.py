@@ -25,6 +25,8 @@ CANDIDATE = re.compile(r"(?<![0-9A-Za-z_+/=-])[0-9A-Za-z_+/-]{16,}={0,2}(?![0-9A
 #: Words that name a credential, and words that name something harmless of the same looks.
 CREDENTIAL = re.compile(r"token|secret|passw|pwd|api.?key|access.?key|private.?key|auth|credential|bearer", re.IGNORECASE)
 HARMLESS = re.compile(r"commit|sha\d|md5|checksum|digest|etag|revision|example|sample|placeholder|dummy|uuid|hash", re.IGNORECASE)
+#: Stands in for a key in instructions.
+PLACEHOLDER = re.compile(r"your[_-]|change.?me|placeholder|example|dummy|(.)\1{7}", re.IGNORECASE)
 EXAMPLE_PATH = re.compile(r"test|example|sample|docs|fixture|mock", re.IGNORECASE)
 BEFORE = 40
 MASK = "[secret]"
@@ -73,6 +75,7 @@ class Features:
             float(bool(CREDENTIAL.search(before))),
             float(bool(HARMLESS.search(before))),
             float(before.rstrip("\"' ").endswith(("=", ":"))),
+            float(bool(PLACEHOLDER.search(candidate))),
             float(bool(EXAMPLE_PATH.search(path or ""))),
         ]
 

@@ -113,12 +113,14 @@ def _ask(batches: Iterator[pa.RecordBatch], ranges: int) -> Iterator[pa.RecordBa
     for batch in batches:
         for row in batch.to_pylist():
             grams = Grams(row["tokens"], row["words"])
+            found = []
             for kind, (hashes, counts) in enumerate(zip(grams.hashes, grams.counts(np.repeat(row["learned"], row["lengths"])))):
                 parts, starts = np.unique(hashes // width, return_index=True)
                 for part, start, end in zip(parts.tolist(), starts, [*starts[1:], len(hashes)]):
                     steps = np.diff(hashes[start:end], prepend=np.uint64(0))
-                    values = [row["pack"]], [kind], [part], [pack_bytes(steps)], [pack_bytes(counts[start:end])]
-                    yield pa.record_batch([pa.array(x, t) for x, t in zip(values, (pa.string(), pa.int32(), pa.int64(), pa.binary(), pa.binary()))], ["pack", "kind", "part", "hashes", "counts"])
+                    found.append((row["pack"], kind, part, pack_bytes(steps), pack_bytes(counts[start:end])))
+            types = pa.string(), pa.int32(), pa.int64(), pa.binary(), pa.binary()
+            yield pa.record_batch([pa.array(x, t) for x, t in zip(zip(*found), types)], ["pack", "kind", "part", "hashes", "counts"])
 
 
 def _answer(rows: pd.DataFrame) -> pd.DataFrame:

@@ -10,10 +10,11 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tractflow.functions.constants import CLASS_LABELS
+from tractflow.sources.writers import run_dir, write_parquet
 
 QUINTILES = (0.0, 0.2, 0.4, 0.6, 0.8, 1.0)
 
@@ -23,97 +24,42 @@ def _ranks(n: int, p: float) -> tuple[int, int, float]:
     return math.floor(pos), math.ceil(pos), pos
 
 
-def exact_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float] = QUINTILES,
-                    accuracy: int = 10000, max_collect: int = 100000, max_rounds: int = 12
+def exact_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float] = QUINTILES
                     ) -> dict[str, list[float] | None]:
     """Exact quantiles of each column (NULLs skipped), interpolated at (n - 1) x prob (R's type 7).
 
-    No column is gathered in one task. Each needed order statistic is kept
-    inside a value bracket whose exact counts (rows below it, rows inside it)
-    are known. While a bracket holds more than ``max_collect`` rows, a
-    bounded-memory sketch (``percentile_approx``) over the rows inside it
-    proposes a bracket about ``accuracy`` / 4 times narrower, which is kept
-    only if one counting aggregate confirms that it still holds the rank.
-    A bracket that narrows to one value settles its statistic at once (so
-    heavy ties cost nothing). Finally only the rows inside the brackets are
-    collected and the statistics read off them. Returns, per column, the
-    quantiles in ``probs`` order, or None when the column has no value.
+    Rows are counted per distinct value, so ties cost nothing. The counts are sorted over all partitions and written
+    once; running sums within each partition and the partitions' totals give every value its ranks. The driver gets
+    one total per partition and column, and the values at the ranks asked for. Returns, per column, the quantiles in
+    ``probs`` order, or None when the column has no value.
     """
-    cols, probs = list(columns), [float(p) for p in probs]
+    cols, probs, spark = list(columns), [float(p) for p in probs], df.sparkSession
     long = df.select(F.inline(F.array(*[
         F.struct(F.lit(i).alias("_i"), F.col(c).cast("double").alias("_v")) for i, c in enumerate(cols)
     ]))).where(F.col("_v").isNotNull())
-    counts = long.groupBy("_i").agg(F.count(F.lit(1)).alias("n")).collect()
-    n_of = {r["_i"]: int(r["n"]) for r in counts}
-    # target (column, rank) -> [low, high, below, inside]; None bounds are open.
-    targets = {}
-    for i in range(len(cols)):
-        n = n_of.get(i, 0)
-        for p in probs:
-            if n:
-                for r in _ranks(n, p)[:2]:
-                    targets[(i, r)] = [None, None, 0, n]
-
-    def inside(t, low, high):
-        cond = F.col("_i") == t[0]
-        if low is not None:
-            cond = cond & (F.col("_v") >= low)
-        if high is not None:
-            cond = cond & (F.col("_v") <= high)
-        return cond
-
-    value: dict = {}
-    delta = {t: 2.0 / accuracy for t in targets}
-    for _ in range(max_rounds):
-        open_ = [t for t, b in targets.items() if t not in value and b[3] > max_collect]
-        if not open_:
-            break
-        sketches = []
-        for t in open_:
-            low, high, below, size = targets[t]
-            q = (t[1] - below) / max(size - 1, 1)
-            sketches.append(F.percentile_approx(F.when(inside(t, low, high), F.col("_v")),
-                                                [max(q - delta[t], 0.0), min(q + delta[t], 1.0)], accuracy))
-        proposed = long.agg(*sketches).first()
-        checks = []
-        for j, t in enumerate(open_):
-            a, b = proposed[j]
-            checks += [F.count(F.when(inside(t, None, None) & (F.col("_v") < a), 1)),
-                       F.count(F.when(inside(t, a, b), 1))]
-        counted = long.agg(*checks).first()
-        for j, t in enumerate(open_):
-            a, b = proposed[j]
-            below, size = counted[2 * j], counted[2 * j + 1]
-            if below <= t[1] < below + size:
-                targets[t] = [a, b, below, size]
-                if a == b:
-                    value[t] = a
-            else:
-                delta[t] *= 4  # the sketch missed: propose a wider bracket next round
-    pending = [t for t in targets if t not in value]
-    if pending:
-        cond = None
-        for t in pending:
-            c = inside(t, targets[t][0], targets[t][1])
-            cond = c if cond is None else cond | c
-        rows = long.where(cond).collect()
-        for t in pending:
-            low, high, below, _ = targets[t]
-            vals = sorted(r["_v"] for r in rows if r["_i"] == t[0] and (low is None or r["_v"] >= low)
-                          and (high is None or r["_v"] <= high))
-            value[t] = vals[t[1] - below]
+    ranged = long.groupBy("_i", "_v").agg(F.count(F.lit(1)).alias("_n")).repartitionByRange("_i", "_v")
+    ranged = ranged.withColumn("_part", F.spark_partition_id())
+    counts = spark.read.schema(ranged.schema).parquet(write_parquet(ranged, run_dir(spark, "value_counts")))
+    totals = counts.groupBy("_i", "_part").agg(F.sum("_n").alias("n")).orderBy("_i", "_part").collect()
+    n_of = {i: sum(r["n"] for r in totals if r["_i"] == i) for i in range(len(cols))}
+    wanted, before = [], dict.fromkeys(n_of, 0)
+    for row in totals:
+        i, start = row["_i"], before[row["_i"]]
+        before[i] += row["n"]
+        ranks = {r for p in probs for r in _ranks(n_of[i], p)[:2]}
+        wanted += [(i, row["_part"], r, r - start) for r in sorted(ranks) if start <= r < before[i]]
+    value = {}
+    if wanted:
+        upto = F.sum("_n").over(Window.partitionBy("_i", "_part").orderBy("_v"))
+        asked = F.broadcast(spark.createDataFrame(wanted, "_i int, _part int, rank long, place long"))
+        found = counts.withColumn("_upto", upto).join(asked, ["_i", "_part"])
+        found = found.where((F.col("place") < F.col("_upto")) & (F.col("place") >= F.col("_upto") - F.col("_n")))
+        value = {(r["_i"], r["rank"]): r["_v"] for r in found.select("_i", "rank", "_v").collect()}
     out: dict = {}
     for i, c in enumerate(cols):
-        n = n_of.get(i, 0)
-        if not n:
-            out[c] = None
-            continue
-        qs = []
-        for p in probs:
-            lo, hi, pos = _ranks(n, p)
-            x, y = value[(i, lo)], value[(i, hi)]
-            qs.append(x if lo == hi else (hi - pos) * x + (pos - lo) * y)
-        out[c] = qs
+        cuts = [_ranks(n_of[i], p) for p in probs] if n_of[i] else None
+        out[c] = cuts and [value[i, lo] if lo == hi else (hi - pos) * value[i, lo] + (pos - lo) * value[i, hi]
+                           for lo, hi, pos in cuts]
     return out
 
 

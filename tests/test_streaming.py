@@ -29,9 +29,10 @@ def test_upsert_resumes_without_repeats(spark, data_root):
     current = spark.read.parquet(f"{root}/current")
     quarantine = spark.read.parquet(f"{root}/quarantine")
     assert current.count() == current.select("permit_id").distinct().count() >= first
-    assert current.where(F.col("filing_date").isNull()).count() == 0
     expected_ids = permits.select("permit_id").distinct().count()
-    assert current.count() + quarantine.select("permit_id").distinct().count() == expected_ids
+    assert current.count() == expected_ids
+    unread = {r.permit_id for r in current.where(F.col("filing_date").isNull()).select("permit_id").collect()}
+    assert unread == {r.permit_id for r in quarantine.select("permit_id").collect()} and unread
 
 
 def test_year_counts_resume_and_keep_late_rows(spark, data_root):

@@ -7,8 +7,8 @@ state survives restarts in the checkpoint, so a permit seen before a stop is
 not counted again after it, and rows loaded years after filing still count.
 
 * :func:`start_permit_upsert` keeps the current table of cleaned permits
-  (file sink, exactly once) and a quarantine table of rows whose filing date
-  does not parse.
+  (file sink, exactly once), with a NULL date where it does not parse, and a
+  quarantine table of those rows with the raw text.
 * :func:`start_permit_year_counts` maintains distinct permits per filing year
   and job class; each micro-batch writes the complete, small result table as
   a new snapshot folder, and :func:`latest_snapshot` reads the newest one.
@@ -51,7 +51,7 @@ def start_permit_upsert(spark: SparkSession, landing: str, target: str, quaranti
     restart resumes from the last committed batch without loss or repeats.
     """
     raw = read_landing(spark, landing, files_per_trigger)
-    good = cleaned_stream(raw).where(F.col("filing_date").isNotNull()).select(*UPSERT_COLUMNS)
+    good = cleaned_stream(raw).select(*UPSERT_COLUMNS)
     bad = _quarantine_rows(raw)
     trigger = {"availableNow": True} if available_now else {"processingTime": "10 seconds"}
     q_good = (good.writeStream.format("parquet").option("path", target)
@@ -89,7 +89,7 @@ def start_permit_year_counts(spark: SparkSession, landing: str, snapshots: str,
 
     def write_snapshot(batch: DataFrame, batch_id: int) -> None:
         # The complete result is one row per (year, job class), a few hundred rows at most: one file.
-        batch.coalesce(1).write.mode("overwrite").parquet(f"{snapshots}/batch={batch_id:010d}")
+        batch.repartition(1).write.mode("overwrite").parquet(f"{snapshots}/batch={batch_id:010d}")
 
     trigger = {"availableNow": True} if available_now else {"processingTime": "10 seconds"}
     return (counts.writeStream.outputMode("complete").foreachBatch(write_snapshot)

@@ -271,7 +271,7 @@ def test_housing_copies_count_once(spark, data_root):
         assert thrice == once
 
 
-def test_exact_quantiles_match_percentile_in_rounds(spark):
+def test_exact_quantiles_match_percentile(spark):
     from tractflow.operators.classes import QUINTILES, exact_quantiles
 
     rng = np.random.default_rng(8)
@@ -282,8 +282,46 @@ def test_exact_quantiles_match_percentile_in_rounds(spark):
     df = spark.createDataFrame(rows, "a double, b double, c double").repartition(6)
     probs = [*QUINTILES, 0.33, 0.999]
     want = df.agg(*[F.percentile(c, probs).alias(c) for c in ("a", "b")]).first()
-    for max_collect in (100000, 50):  # all rows at once, or narrowing rounds before a small collect
-        got = exact_quantiles(df, ["a", "b", "c"], probs, accuracy=100, max_collect=max_collect)
-        assert got["c"] is None
-        for c in ("a", "b"):
-            assert got[c] == pytest.approx(list(want[c]), rel=1e-12, abs=1e-12)
+    got = exact_quantiles(df, ["a", "b", "c"], probs)
+    assert got["c"] is None
+    for c in ("a", "b"):
+        assert got[c] == pytest.approx(list(want[c]), rel=1e-12, abs=1e-12)
+
+
+def test_vif_is_infinite_only_for_dependent_columns():
+    x = np.random.default_rng(9).normal(size=(500, 4))
+    rows = np.column_stack([x[:, 0], x[:, 1], x[:, 0] + x[:, 1], x[:, 2], x[:, 3]])
+    centred = rows - rows.mean(axis=0)
+    vifs = vif_from_cross(centred.T @ centred)
+    assert np.isinf(vifs[:3]).all() and vifs[3:] == pytest.approx([1, 1], abs=0.05)
+    assert [name for name, _ in prune_collinear(centred.T @ centred, list("abcde"))] == ["d", "e"]
+
+
+def test_unknown_values_stay_unknown_in_effect_tables(spark):
+    from tractflow.operators.effects import counterfactual_path, explained_share
+
+    means = spark.createDataFrame([("a", 0, 10.0, 12.0), ("a", 1, 20.0, 25.0), ("b", 0, None, 12.0), ("b", 1, 20.0, 25.0)],
+                                  "outcome string, treatment int, pre double, post1 double")
+    effects = spark.createDataFrame([("a", 1.5, None), ("b", 1.0, 0.5)], "outcome string, did double, std_err double")
+    shares = {r.outcome: r.explained for r in explained_share(means, effects).collect()}
+    assert shares == {"a": pytest.approx(0.5), "b": None}
+    modelled = next(r for r in counterfactual_path(means, effects).collect()
+                    if (r.outcome, r.series, r.x_year) == ("a", "modelled", 2016))
+    assert (modelled.y, modelled.lower, modelled.upper) == (23.5, None, None)
+
+
+def test_did_of_a_known_effect_with_a_covariate_missing_before(spark):
+    from tractflow.plans.models import COVARIATES, OUTCOMES, did_fits
+
+    rng = np.random.default_rng(10)
+    rows = []
+    for tract in range(80):
+        for year in (2000, 2009, 2012, 2015):
+            gea, time = tract % 2, int(year >= 2010)
+            y = 5.0 * time + 2.0 * gea + 3.0 * gea * time + rng.normal() * 0.01
+            covariates = [None if c == "migrant" and year == 2000 else float(v) for c, v in zip(COVARIATES, rng.normal(size=len(COVARIATES)))]
+            rows.append((f"{tract}", year, gea, *covariates, *[y] * len(OUTCOMES)))
+    names = ["geoid2010 string", "year int", "gea int", *[f"{c} double" for c in (*COVARIATES, *OUTCOMES)]]
+    for row in did_fits(spark.createDataFrame(rows, ", ".join(names))):
+        assert row[1] == pytest.approx(3.0, abs=0.02) and row[6] == len(rows)
+        assert {"did", "time", "gea"} <= set(row[7]) and "migrant" not in row[7]

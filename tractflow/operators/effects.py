@@ -73,48 +73,6 @@ def control_growth(yearly: DataFrame, value: str, group: str = "treatment") -> D
     return pm.select(group, "pre", "post1", ratio(F.col("post1") - F.col("pre"), F.col("pre")).alias("growth"))
 
 
-def trend_residuals(
-    panel: DataFrame,
-    value: str,
-    expected: Column,
-    entity: str = "geoid2010",
-    time: str = "year",
-    treated: Column | None = None,
-    bound: float = 5.0,
-) -> DataFrame:
-    """Each treated area's deviation from expected growth between its first and last Pre/Post1 values.
-
-    Duplicate area-years are averaged first. residual = (last - first) -
-    first x expected; perc_residual = residual / (first x expected), clamped
-    to +-bound, with a zero denominator giving +-bound by the numerator's
-    sign. NULL without both a Pre and a Post1 value.
-    """
-    treated = treated if treated is not None else F.col("treatment") == 1
-    period = label_periods(time)
-    rows = (
-        panel.where(treated & period.isin("Pre", "Post1") & F.col(value).isNotNull())
-        .groupBy(entity, time)
-        .agg(F.avg(value).alias("_v"))
-        .withColumn("_period", label_periods(time))
-    )
-    ends = rows.groupBy(entity).agg(
-        F.min_by("_v", time).alias("first"),
-        F.max_by("_v", time).alias("last"),
-        F.max((F.col("_period") == "Pre").cast("int")).alias("_has_pre"),
-        F.max((F.col("_period") == "Post1").cast("int")).alias("_has_post"),
-    )
-    both = (F.col("_has_pre") == 1) & (F.col("_has_post") == 1)
-    expect = F.col("first") * expected
-    resid = (F.col("last") - F.col("first")) - expect
-    pct = F.when(expect != 0, clamp(resid / expect, -bound, bound)).when(
-        resid > 0, F.lit(bound)).when(resid < 0, F.lit(-bound)).otherwise(F.lit(0.0))
-    return ends.select(
-        entity, "first", "last",
-        F.when(both, resid).alias("residual"),
-        F.when(both, pct).alias("perc_residual"),
-    )
-
-
 def counterfactual_path(means: DataFrame, estimate: DataFrame, key: str = "outcome") -> DataFrame:
     """Counterfactual points for each outcome from period means and the modelled effect.
 
@@ -122,7 +80,7 @@ def counterfactual_path(means: DataFrame, estimate: DataFrame, key: str = "outco
     std_err). With s = post1_0 - pre_0: cf = pre_1 + s; mid = pre + s / 2;
     eff = cf + did; band eff +- std_err. Points: Pre at 2010, mid at 2013,
     the rest at 2016; the control keeps only Pre and Post1; the band has zero
-    width at mid.
+    width at mid. Bounds are NULL where the standard error is unknown.
     """
     wide = means.groupBy(key).agg(
         *[F.max(F.when(F.col("treatment") == g, F.col(c))).alias(f"{c}_{g}")
@@ -137,7 +95,7 @@ def counterfactual_path(means: DataFrame, estimate: DataFrame, key: str = "outco
                         (lo if lo is not None else y).cast("double").alias("lower"),
                         (hi if hi is not None else y).cast("double").alias("upper"))
 
-    se = F.coalesce(F.col("std_err"), F.lit(0.0))
+    se = F.col("std_err")
     points = F.array(
         pt("control", 2010, F.col("pre_0")),
         pt("control", 2016, F.col("post1_0")),
@@ -158,7 +116,7 @@ def explained_share(means: DataFrame, estimate: DataFrame, key: str = "outcome",
 
     ``of_gap`` (default): explained = clamp(1 - (post1_1 - eff) / (post1_1 - cf), 0, 1);
     ``of_total_change``: unexplained = min(|1 - did / (post1_1 - cf)|, 1).
-    A zero gap counts as fully explained when the effect is 0, else by sign.
+    A zero gap counts as fully explained when the effect is 0, else by sign. Unknown means or effects give NULL.
     """
     wide = means.groupBy(key).agg(
         *[F.max(F.when(F.col("treatment") == g, F.col(c))).alias(f"{c}_{g}")
@@ -171,9 +129,11 @@ def explained_share(means: DataFrame, estimate: DataFrame, key: str = "outcome",
         raw = 1 - F.try_divide(F.col("post1_1") - eff, gap)
         zero_gap = F.when(F.col("did") == 0, F.lit(1.0)).when((F.col("post1_1") - eff) > 0, F.lit(0.0)).otherwise(
             F.lit(1.0))
-        explained = F.when(gap != 0, clamp(raw, 0.0, 1.0)).otherwise(zero_gap)
+        known = gap.isNotNull() & F.col("did").isNotNull()
+        explained = F.when(known, F.when(gap != 0, clamp(raw, 0.0, 1.0)).otherwise(zero_gap))
     elif method == "of_total_change":
-        unexplained = F.least(F.abs(1 - F.try_divide(F.col("did"), gap)), F.lit(1.0))
+        share = F.abs(1 - F.try_divide(F.col("did"), gap))
+        unexplained = F.when(share.isNotNull(), F.least(share, F.lit(1.0)))
         explained = 1 - unexplained
     else:
         raise ValueError(f"unknown method {method!r}")

@@ -24,31 +24,17 @@ from pyspark.sql import types as T
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def _betacf(a: float, b: float, x: float) -> float:
-    """Continued fraction of the incomplete beta function (modified Lentz method)."""
-    tiny, eps = 1e-300, 1e-15
-    qab, qap, qam = a + b, a + 1.0, a - 1.0
-    c, d = 1.0, 1.0 - qab * x / qap
-    d = 1.0 / (d if abs(d) > tiny else tiny)
-    h = d
-    for m in range(1, 500):
-        m2 = 2 * m
-        aa = m * (b - m) * x / ((qam + m2) * (a + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > tiny else tiny)
-        c = 1.0 + aa / c
-        c = c if abs(c) > tiny else tiny
-        h *= d * c
-        aa = -(a + m) * (qab + m) * x / ((a + m2) * (qap + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > tiny else tiny)
-        c = 1.0 + aa / c
-        c = c if abs(c) > tiny else tiny
-        delta = d * c
-        h *= delta
-        if abs(delta - 1.0) < eps:
-            break
-    return h
+def _beta_fraction(a: float, b: float, x: float) -> float:
+    """1 / (1 + d1 / (1 + d2 / ...)), the continued fraction of the incomplete beta function (DLMF 8.17.22).
+
+    Read from the innermost term outwards. The terms needed grow with the square root of the larger parameter.
+    """
+    value = 1.0
+    for n in range(100 + 10 * math.isqrt(int(a + b)), 0, -1):
+        m, odd = divmod(n, 2)
+        step = -(a + m) * (a + b + m) if odd else m * (b - m)
+        value = 1.0 + step * x / ((a + n - 1) * (a + n)) / value
+    return 1.0 / value
 
 
 def incomplete_beta(a: float, b: float, x: float) -> float:
@@ -60,8 +46,8 @@ def incomplete_beta(a: float, b: float, x: float) -> float:
     ln_front = math.lgamma(a + b) - math.lgamma(a) - math.lgamma(b) + a * math.log(x) + b * math.log1p(-x)
     front = math.exp(ln_front)
     if x < (a + 1.0) / (a + b + 2.0):
-        return front * _betacf(a, b, x) / a
-    return 1.0 - front * _betacf(b, a, 1.0 - x) / b
+        return front * _beta_fraction(a, b, x) / a
+    return 1.0 - front * _beta_fraction(b, a, 1.0 - x) / b
 
 
 def t_two_sided_p(t: float, df: float) -> float:
@@ -298,16 +284,11 @@ def vif_from_cross(cross: np.ndarray) -> np.ndarray:
     live = d > 0
     if not live.any():
         return out
-    sub = cross[np.ix_(live, live)] / np.outer(d[live], d[live])
-    try:
-        inv = np.linalg.inv(sub)
-        diag = np.diag(inv)
-        diag = np.where(diag > 0, diag, np.inf)
-    except np.linalg.LinAlgError:
-        diag = np.full(live.sum(), np.inf)
-    if not np.all(np.isfinite(diag)) or np.linalg.cond(sub) > 1e14:
-        diag = np.where(np.isfinite(diag) & (np.linalg.cond(sub) <= 1e14), diag, np.inf)
-    out[live] = diag
+    values, vectors = np.linalg.eigh(cross[np.ix_(live, live)] / np.outer(d[live], d[live]))
+    # Directions without variance are exact dependencies; only the columns that take part in one are explained by others.
+    flat = values < 1e-12 * len(values)
+    dependent = (np.abs(vectors[:, flat]) > 1e-6).any(axis=1)
+    out[live] = np.where(dependent, np.inf, (vectors[:, ~flat] ** 2 / values[~flat]).sum(axis=1))
     return out
 
 

@@ -33,7 +33,8 @@ COVARIATES = [
     "college", "latinx_pop", "local", "migrant", "not_rb", "med_hh_inc", "pop_18_34", "pop_35_64", "pop_65plus",
     "pop_u18", "rb_mod", "rb_sev", "u_pov", "u_pov150", "white_pop", "black_pop", "api_pop", "other_pop",
 ]
-DID_TERMS = ["did", "time", "gea", *COVARIATES]
+DESIGN_TERMS = ["did", "time", "gea"]
+DID_TERMS = [*DESIGN_TERMS, *COVARIATES]
 ORDINAL_TERMS = ["gea", *COVARIATES]
 
 DID_SCHEMA = T.StructType([
@@ -69,6 +70,19 @@ def stack_outcomes(panel: DataFrame, outcomes: list[str], terms: list[str]) -> D
     )
 
 
+def full_covariates(panel: DataFrame) -> list[str]:
+    """Covariates with values in every year that has any; one that a year lacks would remove all its rows from a fit."""
+    counts = panel.groupBy("year").agg(*[F.count(c).alias(c) for c in COVARIATES]).collect()
+    years = [row for row in counts if any(row[c] for c in COVARIATES)]
+    return [c for c in COVARIATES if all(row[c] for row in years)]
+
+
+def did_terms(designed: DataFrame, outcomes: list[str]) -> dict:
+    """Per outcome, the terms of its DiD model: the design and the covariates that pruning keeps."""
+    terms = [*DESIGN_TERMS, *full_covariates(designed)]
+    return pruned_terms(stack_outcomes(designed, outcomes, terms), terms, protect=DESIGN_TERMS)
+
+
 def pruned_terms(stacked: DataFrame, terms: list[str], protect=("did",), tolerance: float = 10.0) -> dict:
     """Per outcome, the terms kept after VIF pruning over that outcome's complete cases."""
     moments = moment_matrices(stacked, ["y", *terms], "outcome")
@@ -81,13 +95,14 @@ def pruned_terms(stacked: DataFrame, terms: list[str], protect=("did",), toleran
 def did_fits(panel: DataFrame, outcomes: list[str] = OUTCOMES, alpha: float = 0.01) -> list[tuple]:
     """Covariate-adjusted DiD per outcome on the Pre/Post1 sample without the 1985 zone.
 
-    Pruning runs on the whole panel; the fit uses the sample's complete cases
+    The design terms always stay. Covariates that a whole year lacks are left out, so that rows from before and after
+    enter each fit. Pruning runs on the whole panel; the fit uses the sample's complete cases
     over each outcome's kept terms, all outcomes in one grouped aggregate.
     """
     designed = design_panel(panel)
     for c in DID_TERMS:
         designed = designed.withColumn(c, F.col(c).cast("double"))
-    kept = pruned_terms(stack_outcomes(designed, outcomes, DID_TERMS), DID_TERMS)
+    kept = did_terms(designed, outcomes)
     sample = designed.where((F.col("period") != "Post2") & (F.col("gea") != 2))
     stacked = stack_outcomes(sample, outcomes, DID_TERMS)
     required = None
@@ -137,7 +152,7 @@ def did_contrast_fits(panel: DataFrame, outcomes: list[str] = OUTCOMES) -> list[
     designed = design_panel(panel)
     for c in DID_TERMS:
         designed = designed.withColumn(c, F.col(c).cast("double"))
-    kept = pruned_terms(stack_outcomes(designed, outcomes, DID_TERMS), DID_TERMS)
+    kept = did_terms(designed, outcomes)
     # The main model's kept terms, with the zone column read as the contrast's own treatment flag.
     used = {o: ["treatment" if c == "gea" else c for c in kept.get(o, [])] for o in outcomes}
     covariates = {o: [c for c in used[o] if c in COVARIATES] for o in outcomes}
@@ -206,7 +221,8 @@ def ordinal_fits(spark: SparkSession, folder: str, out_dir: str | None = None) -
     panel = materialise(spark, build_panel(Tables(spark, folder)), "ordinal_panel", out_dir)
     classed = materialise(spark, outcome_classes(panel), "ordinal_classes", out_dir)
     numeric = classed.withColumns({c: F.col(c).cast("double") for c in ORDINAL_TERMS})
-    kept = pruned_terms(stack_outcomes(numeric, OUTCOMES, ORDINAL_TERMS), ORDINAL_TERMS, protect=("gea",))
+    terms = ["gea", *full_covariates(numeric)]
+    kept = pruned_terms(stack_outcomes(numeric, OUTCOMES, terms), terms, protect=("gea",))
     return fit_ordinal_many(numeric, {o: (f"{o}_class", kept.get(o, ["gea"])) for o in OUTCOMES}, CLASS_LABELS)
 
 
@@ -301,7 +317,7 @@ def outcome_residuals(panel: DataFrame, growth: DataFrame, outcomes: list[str])
     expect = F.col("first") * F.col("growth")
     resid = (F.col("last") - F.col("first")) - expect
     pct = F.when(expect != 0, F.when(resid / expect > 5, 5.0).when(resid / expect < -5, -5.0)
-                 .otherwise(resid / expect)).when(resid > 0, 5.0).when(resid < 0, -5.0).otherwise(0.0)
+                 .otherwise(resid / expect)).when(resid > 0, 5.0).when(resid < 0, -5.0).when(resid == 0, 0.0)
     return ends.select("outcome", "geoid2010", "first", "last", F.when(both, resid).alias("residual"),
                        F.when(both, pct).alias("perc_residual"))
 

@@ -54,7 +54,8 @@ def nearest(codes: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     for radius in range(width + 1):
         near = F.array(*[F.lit(x) for x in range(1 << width) if x.bit_count() == radius])
         probes = active.select("query", F.posexplode("query").alias("segment", "own")).select("query", "segment", F.explode(near).alias("flip"), "own")
-        met = probes.withColumn("value", F.col("own").bitwiseXOR(F.col("flip"))).join(index, ["segment", "value"])
+        # Probes come from a small table but grow with the radius, so the planner must not take them for a small side.
+        met = probes.withColumn("value", F.col("own").bitwiseXOR(F.col("flip"))).join(index.hint("merge"), ["segment", "value"])
         apart = met.withColumn("apart", F.zip_with("query", "code", lambda x, y: F.bit_count(x.bitwiseXOR(y))))
         # A code is met in several segments and radii; it counts where its segment differs least, the first such.
         once = apart.where((F.array_min("apart") == radius) & (F.array_position("apart", F.lit(radius)) == F.col("segment") + 1))

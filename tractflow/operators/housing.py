@@ -208,3 +208,28 @@ def affordability_indices(
     elif ties != "all":
         raise ValueError(f"unknown ties rule {ties!r}")
     return df.select(*keys, "tier", "rntafflcl", "rntaffcty")
+
+
+def renter_demand(occupied: DataFrame) -> DataFrame:
+    """Renter households per tract, year and income tier, with excluded units and the median margin of error.
+
+    The two top income classes form one tier by their larger value. A value
+    with a NULL among its cells is 0. Each row holds one tract and year, so
+    this is a projection.
+    """
+    def by_cost(cell, tier: int) -> list[Column]:
+        if tier < 3:
+            return [F.col(cell(c, tier)) for c in range(4)]
+        return [_null_if_any_null_max(F.col(cell(c, 3)), F.col(cell(c, 4))) for c in range(4)]
+
+    tiers = []
+    for i, name in enumerate(TIERS):
+        units, margins = by_cost(occupied_cell, i), by_cost(occupied_moe, i)
+        ordered = F.sort_array(F.array(*margins))
+        median = F.when(~F.exists(ordered, lambda x: x.isNull()), (ordered[1] + ordered[2]) / 2)
+        tiers.append(F.struct(
+            F.lit(name).alias("ami"),
+            F.coalesce(units[0] + units[1] + units[2] + units[3], F.lit(0.0)).alias("existing_hh"),
+            F.coalesce("t15c_est2", F.lit(0.0)).alias("excluded_units"),
+            F.coalesce(median, F.lit(0.0)).alias("moe")))
+    return parse_housing_geoids(occupied).select("tract_id", "year", F.inline(F.array(*tiers)))

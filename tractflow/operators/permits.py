@@ -10,9 +10,11 @@ before the shuffle. Nothing collects a tract's permits into one task.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+import pandas as pd
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tractflow.functions.columns import (
@@ -29,16 +31,18 @@ from tractflow.functions.constants import BOROUGH_COUNTY, PANEL_YEARS
 from tractflow.operators.joins import broadcast_if_bounded
 
 
-def cleaned_permits(permits: DataFrame) -> DataFrame:
-    """Cleaned permits, one row per permit_id.
+def cleaned_permits(permits: DataFrame, *columns: str) -> DataFrame:
+    """Cleaned permits, one row per permit_id, with all cleaned columns or only the named ones.
 
     Repeated rows of a permit are identical copies, so a plain ``distinct``
     over the cleaned columns removes them: a hash aggregate on all columns
     with map-side partial de-duplication, instead of keeping the first row
-    per key (which needs a sort-based aggregate over string buffers). The
-    long free-text columns are never read.
+    per key (which needs a sort-based aggregate over string buffers). Every
+    column is part of the shuffle, so callers name those they need. The long
+    free-text columns are never read.
     """
-    return clean_permits(permits).distinct()
+    cleaned = clean_permits(permits)
+    return (cleaned.select("permit_id", *columns) if columns else cleaned).distinct()
 
 
 def clean_permits(permits: DataFrame, date_col: str = "filing_date") -> DataFrame:
@@ -61,14 +65,18 @@ def clean_permits(permits: DataFrame, date_col: str = "filing_date") -> DataFram
     )
 
 
-def classify_permits(permits: DataFrame) -> DataFrame:
-    """Distinct permits with a counted job class and a readable filing date, with its year."""
-    cleaned = cleaned_permits(permits)
+def counted(cleaned: DataFrame) -> DataFrame:
+    """Cleaned permits with a counted job class and a readable filing date, with its year."""
     return cleaned.where(F.col("job_class").isNotNull() & F.col("filing_date").isNotNull()).withColumn(
         "year", F.year("filing_date")
     )
 
 
+def classify_permits(permits: DataFrame, *columns: str) -> DataFrame:
+    """Distinct counted permits, with all cleaned columns or only job_class, filing_date and the named ones."""
+    return counted(cleaned_permits(permits, *(("job_class", "filing_date", *columns) if columns else ())))
+
+
 def tract_keys(zones: DataFrame, borough_county: Mapping[str, str] = BOROUGH_COUNTY) -> DataFrame:
     """Tract list keyed by (county, short key), for placing permits on tracts."""
     return zones.select(
@@ -88,6 +96,14 @@ def short_key_collisions(zones: DataFrame) -> DataFrame:
     )
 
 
+def _with_tract_key(permits: DataFrame, borough_county: Mapping[str, str] = BOROUGH_COUNTY) -> DataFrame:
+    county_map = F.create_map(*[F.lit(x) for kv in borough_county.items() for x in kv])
+    return permits.withColumns({
+        "_county": F.try_element_at(county_map, F.col("borough")),
+        "_short": permit_short_key("census_tract"),
+    })
+
+
 def place_on_tracts(
     permits: DataFrame,
     zones: DataFrame,
@@ -103,10 +119,7 @@ def place_on_tracts(
     small, so the permit side is never shuffled for the join and a tract
     holding a large share of all permits costs no single task more.
     """
-    county_map = F.create_map(*[F.lit(x) for kv in borough_county.items() for x in kv])
-    keyed = permits.withColumn("_county", F.try_element_at(county_map, F.col("borough"))).withColumn(
-        "_short", permit_short_key("census_tract")
-    )
+    keyed = _with_tract_key(permits, borough_county)
     tracts = tract_keys(zones, borough_county)
     matches = tracts.groupBy("county", "short_key").agg(F.count(F.lit(1)).alias("_matches"))
     tracts = broadcast_if_bounded(tracts.join(matches, ["county", "short_key"]), bound=zones)
@@ -123,12 +136,69 @@ def place_on_tracts(
 def resolve_short_keys(permits: DataFrame, zones: DataFrame) -> DataFrame:
     """Distinct (permit_id, geoid2010) of every permit placed on a tract, flagged when ambiguous."""
     # Permits are distinct and tract ids unique per key, so each (permit, tract) pair occurs once.
-    return place_on_tracts(cleaned_permits(permits), zones).select("permit_id", "geoid2010", "ambiguous")
+    cleaned = cleaned_permits(permits, "borough", "census_tract")
+    return place_on_tracts(cleaned, zones).select("permit_id", "geoid2010", "ambiguous")
 
 
 def placed_permits(permits: DataFrame, zones: DataFrame, years: Sequence[int] = PANEL_YEARS) -> DataFrame:
     """Classified permits of the panel's filing years, placed on their tracts."""
-    return place_on_tracts(classify_permits(permits).where(F.col("year").isin(list(years))), zones)
+    classified = classify_permits(permits, "borough", "census_tract", "filing_status")
+    return place_on_tracts(classified.where(F.col("year").isin(list(years))), zones)
+
+
+def permit_losses(permits: DataFrame, zones: DataFrame, years: Sequence[int] = PANEL_YEARS) -> DataFrame:
+    """Permits per borough and fate, with their share of the borough's permits.
+
+    A permit's fate is the first reason to leave it out: no_tract,
+    no_job_class, no_date or other_year; the rest are kept. A permit whose
+    short key names two tracts counts once.
+    """
+    keyed = _with_tract_key(cleaned_permits(permits, "borough", "census_tract", "job_class", "filing_date"))
+    tracts = tract_keys(zones).select(F.col("county").alias("_county"), F.col("short_key").alias("_short")).distinct()
+    tracts = broadcast_if_bounded(tracts.withColumn("_found", F.lit(True)), bound=zones)
+    fate = (F.when(F.col("_found").isNull(), "no_tract")
+            .when(F.col("job_class").isNull(), "no_job_class")
+            .when(F.col("filing_date").isNull(), "no_date")
+            .when(~F.year("filing_date").isin(list(years)), "other_year")
+            .otherwise("kept"))
+    counts = keyed.join(tracts, ["_county", "_short"], "left").groupBy("borough", fate.alias("fate")).agg(
+        F.count(F.lit(1)).alias("permits"))
+    return counts.withColumn("share", F.col("permits") / F.sum("permits").over(Window.partitionBy("borough")))
+
+
+def parallel_trends(permits: DataFrame, zones: DataFrame, years: Sequence[int] = tuple(range(2000, 2020)),
+                    base: int = 2009, treated: Sequence[int] = (1, 2)) -> DataFrame:
+    """Change of new construction since ``base`` in treated and other tracts, and whether the two differ.
+
+    Tract-years without new buildings count 0. ``gap`` is the difference of
+    the groups' mean changes; its standard error treats the groups as
+    independent samples, and the p-value is two-sided from the normal
+    distribution. Each tract's years are counted side by side in one row.
+    """
+    new = classify_permits(permits, "borough", "census_tract", "filing_status").where(
+        (F.col("job_class") == "new_building") & (F.col("filing_status") == "INITIAL") & F.col("year").isin(list(years)))
+    per_tract = place_on_tracts(new, zones).groupBy("geoid2010").agg(
+        *[F.count_if(F.col("year") == y).alias(f"n{y}") for y in years])
+    group = F.coalesce(F.col("gea").isin(list(treated)), F.lit(False))
+    tracts = zones.select(F.col("geoid").alias("geoid2010"), group.alias("treated")).join(per_tract, "geoid2010", "left")
+    tracts = tracts.fillna(0, [f"n{y}" for y in years])
+    changes = tracts.select("treated", F.inline(F.array(*[
+        F.struct(F.lit(y).alias("year"), (F.col(f"n{y}") - F.col(f"n{base}")).alias("change"))
+        for y in years if y != base])))
+    inside, outside = F.when(F.col("treated"), F.col("change")), F.when(~F.col("treated"), F.col("change"))
+    means = changes.groupBy("year").agg(
+        F.avg(inside).alias("treated_change"), F.avg(outside).alias("control_change"),
+        *[F.when(F.count(x) > 1, F.var_samp(x) / F.count(x)).alias(name) for x, name in ((inside, "_vt"), (outside, "_vc"))])
+
+    @F.pandas_udf("double")
+    def two_sided(z: pd.Series) -> pd.Series:
+        return z.map(lambda x: math.erfc(abs(x) / math.sqrt(2)))
+
+    tested = means.withColumns({
+        "gap": F.col("treated_change") - F.col("control_change"), "std_err": F.sqrt(F.col("_vt") + F.col("_vc"))})
+    z = F.try_divide(F.col("gap"), F.col("std_err"))
+    return tested.select("year", "treated_change", "control_change", "gap", "std_err",
+                         F.when(z.isNotNull(), two_sided(z)).alias("p_value"))
 
 
 def event_activity(placed: DataFrame, complete: bool = False) -> DataFrame:
@@ -238,7 +308,7 @@ def equal_width_histogram(values: DataFrame, value: str, group: str, bins: int =
 
 def late_permits(permits: DataFrame, days: int = 365) -> DataFrame:
     """Per filing year: permits with a readable filing date, those loaded more than ``days`` later, their share."""
-    cleaned = cleaned_permits(permits).where(F.col("filing_date").isNotNull())
+    cleaned = cleaned_permits(permits, "filing_date", "loaded_at").where(F.col("filing_date").isNotNull())
     deadline = F.date_add("filing_date", days).cast("timestamp_ntz")
     late = F.col("loaded_at") > deadline
     return (
@@ -249,7 +319,7 @@ def late_permits(permits: DataFrame, days: int = 365) -> DataFrame:
 
 
 def approx_distinct_buildings(classified: DataFrame, rsd: float = 0.02) -> DataFrame:
-    """HyperLogLog++ estimate of distinct buildings per borough and filing year."""
+    """HyperLogLog++ estimate of distinct buildings per borough and filing year; repeated permits change nothing."""
     return classified.groupBy("borough", "year").agg(F.approx_count_distinct("bin", rsd).alias("buildings"))
 
 

@@ -118,3 +118,38 @@ def crosstab_shares(df: DataFrame, row: str, col: str, col_values: Sequence[int]
     totals = long.groupBy(col).agg(F.sum("stores").alias("_total"))
     return long.join(F.broadcast(totals), col).select(
         row, col, "stores", F.try_divide(F.col("stores"), F.col("_total")).alias("share"))
+
+
+def store_summary(waves: DataFrame) -> DataFrame:
+    """Mean employment, full-time share, starting wage and opening hours per wave, a column for each state.
+
+    Each mean skips the stores that lack the variable. ``pct_fte`` is the
+    mean of the stores' percentages. One aggregate gives all means.
+    """
+    values = {"fte": F.col("fte"), "pct_fte": 100 * F.try_divide(F.col("empft"), F.col("fte")),
+              "wage_st": F.col("wage_st"), "hrsopen": F.col("hrsopen")}
+    means = waves.agg(*[
+        F.avg(F.when((F.col("wave") == w) & (F.col("state") == s), x)).alias(f"{name}_{w}_{s}")
+        for w in (1, 2) for name, x in values.items() for s in (1, 0)])
+    return means.select(F.inline(F.array(*[
+        F.struct(F.lit(w).alias("wave"), F.lit(name).alias("variable"), F.col(f"{name}_{w}_1").alias("state_1"),
+                 F.col(f"{name}_{w}_0").alias("state_0"))
+        for w in (1, 2) for name in values])))
+
+
+def wage_histogram(waves: DataFrame, bins: int = 23, groups: Sequence[int] = (0, 1)) -> DataFrame:
+    """Starting wages per wave and state in equal bins that the states share, as percent of the state's stores.
+
+    Bins are centred on multiples of the wave's width and closed on the right; wages within 1e-9 of an edge belong below
+    it. Equal wages all fall in bin 0, centred on that wage.
+    """
+    rows = waves.where(F.col("state").isin(list(groups)) & F.col("wage_st").isNotNull()).select("wave", "state", "wage_st")
+    low = F.min("wage_st")
+    widths = rows.groupBy("wave").agg(low.alias("_low"), ((F.max("wage_st") - low) / (bins - 1)).alias("_w"))
+    place = F.ceil(F.try_divide(F.col("wage_st") - 1e-9, F.col("_w")) - 0.5).cast("int")
+    counts = rows.join(F.broadcast(widths), "wave").groupBy(
+        "wave", "state", F.coalesce(place, F.lit(0)).alias("bin"), "_w", "_low").agg(F.count(F.lit(1)).alias("stores"))
+    totals = counts.groupBy("wave", "state").agg(F.sum("stores").alias("_total"))
+    return counts.join(F.broadcast(totals), ["wave", "state"]).select(
+        "wave", "state", "bin", F.when(F.col("_w") == 0, F.col("_low")).otherwise(F.col("bin") * F.col("_w")).alias("center"),
+        "stores", (100 * F.col("stores") / F.col("_total")).alias("percent"))

@@ -104,8 +104,11 @@ def regional_affordability(spark: SparkSession, folder: str) -> DataFrame:
     return out
 
 
-def _write_indices(spark, job, out_dir, idx, shares, shares_by_year):
+def _write_indices(spark, folder, job, out_dir, years, shares_by_year=False):
+    """Write the decoded tiers once, then the indices and the citywide shares made from them."""
     base = run_dir(spark, job, out_dir)
+    tiers = tiers_on_2010_tracts(Tables(spark, folder), years)
+    idx, shares = indices(read_back(spark, write_parquet(tiers, f"{base}/tiers"), tiers))
     result = idx.select("geoid2010", "rntafflcl", "rntaffcty", "year")
     write_parquet(result, f"{base}/affordability")
     write_parquet(shares.select("year", "ami", "existing_hh_cty", "prop_hh_cty"), f"{base}/tier_shares",
@@ -115,20 +118,17 @@ def _write_indices(spark, job, out_dir, idx, shares, shares_by_year):
 
 def affordability_2000(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Year-2000 affordability per 2010 tract, with the citywide tier shares as a side table."""
-    idx, shares = indices(tiers_on_2010_tracts(Tables(spark, folder), (2000,)))
-    return _write_indices(spark, "affordability_2000", out_dir, idx, shares, False)
+    return _write_indices(spark, folder, "affordability_2000", out_dir, (2000,))
 
 
 def affordability_2009(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Year-2009 affordability per 2010 tract from 2000-tract housing tables moved by housing weight."""
-    idx, shares = indices(tiers_on_2010_tracts(Tables(spark, folder), (2009,)))
-    return _write_indices(spark, "affordability_2009", out_dir, idx, shares, False)
+    return _write_indices(spark, folder, "affordability_2009", out_dir, (2009,))
 
 
 def affordability_2010_18(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Affordability per 2010 tract and year 2010-2018, with one citywide tier-shares table per year."""
-    idx, shares = indices(tiers_on_2010_tracts(Tables(spark, folder), INDEX_YEARS))
-    return _write_indices(spark, "affordability_2010_18", out_dir, idx, shares, True)
+    return _write_indices(spark, folder, "affordability_2010_18", out_dir, INDEX_YEARS, shares_by_year=True)
 
 
 def affordability_panel(spark: SparkSession, folder: str, ties: str = "last") -> DataFrame:
@@ -140,3 +140,15 @@ def affordability_panel(spark: SparkSession, folder: str, ties: str = "last") ->
     """
     out = affordability_all_years(Tables(spark, folder), ties)
     return out.select("geoid2010", "year", "tier", "rntafflcl", "rntaffcty")
+
+
+def renter_demand(spark: SparkSession, folder: str) -> DataFrame:
+    """Renter households per 2010 tract, year 2009-2018 and income tier, with excluded units and margin of error."""
+    t = Tables(spark, folder)
+    values = ["existing_hh", "excluded_units", "moe"]
+    rows = hs.renter_demand(t.renter_occupied.where(F.col("year").between(2009, max(INDEX_YEARS))))
+    moved = xw.reapportion_counts(rows.where(F.col("year") < FIRST_2010_TRACT_YEAR), crosswalk(t), values,
+                                  xw.UNITS_WEIGHT, "tract_id", ["year", "ami"])
+    native = rows.where(F.col("year") >= FIRST_2010_TRACT_YEAR).withColumnRenamed("tract_id", "geoid2010")
+    columns = ["geoid2010", "year", "ami", *values]
+    return moved.select(*columns).unionByName(native.select(*columns))

@@ -59,8 +59,8 @@ def diversity_entropy(spark: SparkSession, folder: str) -> DataFrame:
     """Shannon entropy of racial and ethnic shares per tract and year, leaving out the other group."""
     groups = ["white_pop", "black_pop", "api_pop", "latinx_pop"]
     long = measures_2010_19(Tables(spark, folder))
-    tract_years = long.select(*KEYS).distinct()
-    rows = tract_years.join(measure_rows(long, ["total_pop", *groups]), KEYS, "left")
+    rows = long.groupBy(*KEYS).agg(*[
+        F.max(F.when(F.col("descriptor") == d, F.col("total"))).alias(d) for d in ("total_pop", *groups)])
     return rows.select(*KEYS, pn.entropy(groups, "total_pop").alias("entropy"))
 
 

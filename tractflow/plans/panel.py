@@ -92,7 +92,7 @@ def impute_net_units_2009(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     hh = stacked_measures(t).where(F.col("descriptor") == "total_hh").where(F.col("year").isin(2000, 2009))
     rows = hh.select(*KEYS, F.col("total").alias("total_hh"))
-    units = activity(t).select(*KEYS, F.col("net_new_units").alias("recorded"))
+    units = pm.completions_by_year(t.unit_completions).select(*KEYS, F.col("net_new_units").alias("recorded"))
     rows = rows.join(units, KEYS, "left").withColumn("new_units", F.col("recorded"))
     filled = pn.impute_flow(rows, "new_units", "total_hh", "geoid2010", "year")
     prev = filled.where(F.col("year") == 2000).select("geoid2010", F.col("total_hh").alias("total_hh_2000"))

@@ -28,7 +28,7 @@ def yearly_means(t: Tables) -> DataFrame:
 
 def classify_permits(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct permits with a counted job class and a readable filing date."""
-    return pm.classify_permits(Tables(spark, folder).permit_filings).select(
+    return pm.classify_permits(Tables(spark, folder).permit_filings, "filing_status").select(
         "permit_id", "job_class", "filing_date", "year", "filing_status"
     )
 
@@ -82,12 +82,12 @@ def activity_year_shares(spark: SparkSession, folder: str) -> DataFrame:
 def top_buildings_per_tract(spark: SparkSession, folder: str) -> DataFrame:
     """The building(s) with the most distinct permits in each tract, ties kept."""
     t = Tables(spark, folder)
-    placed = pm.place_on_tracts(pm.cleaned_permits(t.permit_filings), t.tract_zones)
+    placed = pm.place_on_tracts(pm.cleaned_permits(t.permit_filings, "borough", "census_tract", "bin"), t.tract_zones)
     return pm.top_buildings(placed, t.tract_zones)
 
 
 def issue_lags(t: Tables) -> DataFrame:
-    return pm.issue_lags(pm.classify_permits(t.permit_filings))
+    return pm.issue_lags(pm.classify_permits(t.permit_filings, "issuance_date"))
 
 
 def permit_issue_lag_histogram(spark: SparkSession, folder: str, bins: int = 30) -> DataFrame:
@@ -97,7 +97,7 @@ def permit_issue_lag_histogram(spark: SparkSession, folder: str, bins: int = 30)
 
 def approx_distinct_buildings(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct buildings with permits per borough and filing year."""
-    return pm.approx_distinct_buildings(pm.classify_permits(Tables(spark, folder).permit_filings))
+    return pm.approx_distinct_buildings(pm.counted(pm.clean_permits(Tables(spark, folder).permit_filings)))
 
 
 def approx_issue_lag_quantiles(spark: SparkSession, folder: str) -> DataFrame:
@@ -110,6 +110,18 @@ def late_permit_report(spark: SparkSession, folder: str) -> DataFrame:
     return pm.late_permits(Tables(spark, folder).permit_filings)
 
 
+def permit_losses(spark: SparkSession, folder: str) -> DataFrame:
+    """How many permits of each borough the study keeps, and why it loses the others."""
+    t = Tables(spark, folder)
+    return pm.permit_losses(t.permit_filings, t.tract_zones)
+
+
+def parallel_trends(spark: SparkSession, folder: str) -> DataFrame:
+    """New construction in zoned and other tracts relative to 2009, with a test of the gap in every year."""
+    t = Tables(spark, folder)
+    return pm.parallel_trends(t.permit_filings, t.tract_zones)
+
+
 def did_design(spark: SparkSession, folder: str) -> DataFrame:
     """Difference-in-differences design columns on permit activity tract-years."""
     return design(Tables(spark, folder)).select(

@@ -162,7 +162,39 @@ p AS (SELECT treatment, avg(mean_alts) FILTER (WHERE year < 2010) AS pre,
       FROM yearly GROUP BY treatment)
 SELECT treatment, pre, post1, (post1 - pre) / NULLIF(pre, 0) AS growth FROM p"""
 
+PERMIT_LOSSES = f"""WITH {PERMIT_CTES},
+placed AS ({placed_sql("cleaned")}),
+fates AS (
+  SELECT borough, CASE WHEN permit_id NOT IN (SELECT permit_id FROM placed) THEN 'no_tract'
+                       WHEN job_class IS NULL THEN 'no_job_class' WHEN filing_date IS NULL THEN 'no_date'
+                       WHEN year(filing_date) = 2000 OR year(filing_date) BETWEEN 2009 AND 2019 THEN 'kept'
+                       ELSE 'other_year' END AS fate
+  FROM cleaned
+)
+SELECT borough, fate, count(*) AS permits, count(*) / sum(count(*)) OVER (PARTITION BY borough) AS share
+FROM fates GROUP BY borough, fate"""
+
+# DuckDB has no normal distribution, so the p-value is left out here.
+PARALLEL_TRENDS = f"""WITH {PERMIT_CTES},
+placed AS ({placed_sql("(SELECT * FROM classified WHERE job_class = 'new_building' AND filing_status = 'INITIAL')")}),
+counts AS (
+  SELECT z.geoid, coalesce(z.gea IN (1, 2), false) AS treated, y.year, count(p.permit_id) AS n
+  FROM tract_zones z CROSS JOIN range(2000, 2020) y(year)
+  LEFT JOIN placed p ON p.geoid2010 = z.geoid AND p.year = y.year GROUP BY ALL
+),
+changes AS (
+  SELECT a.year, a.treated, a.n - b.n AS change FROM counts a JOIN counts b USING (geoid)
+  WHERE b.year = 2009 AND a.year <> 2009
+)
+SELECT CAST(year AS INTEGER) AS year, avg(change) FILTER (WHERE treated) AS treated_change,
+       avg(change) FILTER (WHERE NOT treated) AS control_change,
+       avg(change) FILTER (WHERE treated) - avg(change) FILTER (WHERE NOT treated) AS gap,
+       sqrt(var_samp(change) FILTER (WHERE treated) / count(*) FILTER (WHERE treated)
+            + var_samp(change) FILTER (WHERE NOT treated) / count(*) FILTER (WHERE NOT treated)) AS std_err
+FROM changes GROUP BY year"""
+
 STATEMENTS = {
+    "permit_losses": PERMIT_LOSSES,
     "classify_permits": CLASSIFY_PERMITS,
     "resolve_short_keys": RESOLVE_SHORT_KEYS,
     "short_key_collisions": SHORT_KEY_COLLISIONS,

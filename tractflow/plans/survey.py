@@ -62,3 +62,13 @@ def store_chain_shares(spark: SparkSession, folder: str) -> DataFrame:
     """Share of each chain among the stores of each state (wave-1 rows), as a column-percentage table."""
     stores = waves(Tables(spark, folder)).where(F.col("wave") == 1)
     return sv.crosstab_shares(stores, "chain", "state", [0, 1])
+
+
+def store_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """The stores of both states before and after the wage rise: employment, full-time share, wage and hours."""
+    return sv.store_summary(waves(Tables(spark, folder)))
+
+
+def starting_wage_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    """How each state's starting wages were spread before and after the wage rise."""
+    return sv.wage_histogram(waves(Tables(spark, folder)))

@@ -61,7 +61,26 @@ cells AS (
 )
 SELECT chain, state, stores, stores / NULLIF(sum(stores) OVER (PARTITION BY state), 0) AS share FROM cells"""
 
+STORE_SUMMARY = f"""WITH {WAVES_CTES},
+long AS (
+  SELECT w.wave, w.state, v.variable, CASE v.variable WHEN 'fte' THEN fte WHEN 'pct_fte' THEN 100 * empft / NULLIF(fte, 0)
+         WHEN 'wage_st' THEN wage_st ELSE hrsopen END AS value
+  FROM waves w CROSS JOIN (VALUES ('fte'), ('pct_fte'), ('wage_st'), ('hrsopen')) v(variable)
+)
+SELECT wave, variable, avg(value) FILTER (WHERE state = 1) AS state_1, avg(value) FILTER (WHERE state = 0) AS state_0
+FROM long GROUP BY wave, variable"""
+
+STARTING_WAGE_HISTOGRAM = f"""WITH {WAVES_CTES},
+wages AS (SELECT wave, state, wage_st FROM waves WHERE state IN (0, 1) AND wage_st IS NOT NULL),
+widths AS (SELECT wave, (max(wage_st) - min(wage_st)) / 22 AS w FROM wages GROUP BY wave),
+bins AS (SELECT wave, state, w, CAST(ceil((wage_st - 1e-9) / w - 0.5) AS INTEGER) AS bin FROM wages JOIN widths USING (wave))
+SELECT wave, state, bin, bin * w AS center, count(*) AS stores,
+       100 * count(*) / sum(count(*)) OVER (PARTITION BY wave, state) AS percent
+FROM bins GROUP BY wave, state, bin, w"""
+
 STATEMENTS = {
+    "store_summary": STORE_SUMMARY,
+    "starting_wage_histogram": STARTING_WAGE_HISTOGRAM,
     "store_waves": STORE_WAVES,
     "store_survey_did": STORE_SURVEY_DID,
     "did_means": DID_MEANS,

@@ -3,6 +3,7 @@
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -100,6 +101,30 @@ def test_dbase_folder_reads_live_records_typed(spark):
     ]
 
 
+def test_dbase_folder_keeps_fields_of_every_file(spark):
+    from tractflow.sources.dbase import read_dbase
+
+    root = tempfile.mkdtemp(prefix="dbase-")
+    # Made-up files: B is only in the second, and KEY is text in one and a number in the other.
+    _write_dbase(os.path.join(root, "a.dbf"), [("KEY", "C", 4, 0), ("A", "N", 4, 0)], [(False, ["x1", "5"])])
+    _write_dbase(os.path.join(root, "b.dbf"), [("KEY", "N", 4, 0), ("B", "F", 4, 1)], [(False, ["2", "1.5"])])
+    df = read_dbase(spark, root)
+    assert df.columns == ["file", "record", "KEY", "A", "B"]
+    assert sorted(map(tuple, df.select("KEY", "A", "B").collect())) == [("2", None, 1.5), ("x1", 5.0, None)]
+
+
+def test_dbase_file_cut_short_is_an_error():
+    from tractflow.sources.dbase import dbase_records
+
+    path = os.path.join(tempfile.mkdtemp(prefix="dbase-"), "a.dbf")
+    _write_dbase(path, [("KEY", "C", 4, 0)], [(False, ["x1"]), (False, ["x2"])])
+    with open(path, "rb") as fh:
+        content = fh.read()
+    assert list(dbase_records(path, content, ["KEY"])["KEY"]) == ["x1", "x2"]
+    with pytest.raises(ValueError, match="cut short"):
+        dbase_records(path, content[:-4], ["KEY"])
+
+
 def test_codebook_names_and_labels_a_raw_table(spark):
     root = tempfile.mkdtemp(prefix="labelled-")
     # Made-up codebook and data lines for the test.

@@ -6,9 +6,8 @@ dBase file is a header (record count, header and record widths, then one
 deletion flag. The folder is one ``binaryFile`` scan, so files are read in
 parallel, one task per group of files; inside the task NumPy cuts every
 field out of all records at once, and the typed casts run as built-in
-expressions afterwards. The field layout is read from the header bytes of
-one file: files of one extract share it, and a field missing from a file
-comes back NULL.
+expressions afterwards. The columns are the fields of all files, found in a
+first pass over their headers; a field missing from a file comes back NULL.
 """
 
 from __future__ import annotations
@@ -46,8 +45,10 @@ def dbase_records(path: str, content: bytes, names: list[str]) -> pd.DataFrame:
     header_len = int.from_bytes(content[8:10], "little")
     record_len = int.from_bytes(content[10:12], "little")
     declared = int.from_bytes(content[4:8], "little")
-    n = min(declared, max(len(content) - header_len, 0) // record_len) if record_len else 0
-    rows = np.frombuffer(content, np.uint8, count=n * record_len, offset=header_len).reshape(n, record_len)
+    held = max(len(content) - header_len, 0) // record_len if record_len else 0
+    if held < declared:
+        raise ValueError(f"{path} is cut short: it declares {declared} records and holds {held}")
+    rows = np.frombuffer(content, np.uint8, count=declared * record_len, offset=header_len).reshape(declared, record_len)
     live = rows[:, 0] != ord("*")
     rows = rows[live]
     out = {"file": [path] * len(rows), "record": np.flatnonzero(live) + 1}
@@ -63,6 +64,12 @@ def dbase_records(path: str, content: bytes, names: list[str]) -> pd.DataFrame:
     return pd.DataFrame(out)
 
 
+def _fields(batches):
+    for pdf in batches:
+        found = [(name, kind, place) for h in pdf["header"] for place, (name, kind, _, _) in enumerate(dbase_layout(bytes(h)))]
+        yield pd.DataFrame(found, columns=["name", "kind", "place"])
+
+
 def _cutter(names: list[str]):
     def run(batches):
         for pdf in batches:
@@ -89,14 +96,17 @@ def read_dbase(spark: SparkSession, path: str, glob: str = "*.dbf") -> DataFrame
 
     Character fields stay strings (trimmed; blank is NULL), numeric and float
     fields become doubles (unreadable cells NULL), logical fields booleans and
-    date fields dates. ``record`` is the 1-based position in its file.
+    date fields dates. A field whose type differs between files is a string.
+    ``record`` is the 1-based position in its file. A file cut short is an error.
     """
     files = spark.read.format("binaryFile").option("pathGlobFilter", glob).load(path).select("path", "content")
-    head = files.select(F.substring("content", 1, MAX_HEADER).alias("h")).limit(1).collect()
-    if not head:
+    headers = files.select(F.substring("content", 1, MAX_HEADER).alias("header"))
+    fields = (headers.mapInPandas(_fields, "name string, kind string, place int").groupBy("name")
+              .agg(F.min("place").alias("place"), F.min("kind").alias("kind"), F.max("kind").alias("other"))
+              .orderBy("place", "name").collect())
+    if not fields:
         raise FileNotFoundError(f"no dBase files matching {glob!r} under {path}")
-    layout = dbase_layout(bytes(head[0]["h"]))
-    names = [f[0] for f in layout]
+    names = [f.name for f in fields]
     schema = ", ".join(["file string", "record long", *[f"`{n}` string" for n in names]])
     text = files.mapInPandas(_cutter(names), schema)
-    return text.select("file", "record", *[_typed(n, kind) for n, kind, _, _ in layout])
+    return text.select("file", "record", *[_typed(f.name, f.kind if f.kind == f.other or {f.kind, f.other} == {"F", "N"} else "C") for f in fields])

@@ -208,3 +208,10 @@ def test_chats_read_back_as_written(spark):
         assert chat.read_turns(row.formatted) == turns
         assert [chat.unescape(row.formatted[x.start : x.end]) for x in row.loss] == [t for r, t in turns if r == "assistant"]
     assert chat.digests(chat.formatted(table.limit(0))).count() == 0
+
+
+def test_scanner_draws_the_smallest_hashes_of_a_large_table(spark):
+    word = "translate(string(id + 10000), '0123456789', 'abcdefghij')"
+    docs = spark.range(4000).selectExpr("id AS doc_id", f"concat_ws(' ', {word}, {word}) AS text")
+    smallest = {x.text.split()[0] for x in docs.orderBy(F.xxhash64("doc_id")).limit(20).collect()}
+    assert secrets.scanner(docs, rows=20).features.dictionary == smallest

@@ -176,10 +176,14 @@ class Scanner:
 def scanner(docs: DataFrame, findings: list[Finding] | None = None, rows: int = 1000, longest: int = 20_000) -> Scanner:
     """A scanner that knows the words of at most ``rows`` texts of up to ``longest`` characters.
 
-    Those are the ones with the smallest hashed doc_id. Without labelled ``findings`` it learns from made-up ones.
+    Those are the ones with the smallest hashed doc_id, among about ``4 * rows`` texts of any length. Without labelled
+    ``findings`` it learns from made-up ones.
     """
     drawn = docs.where((F.length("text") <= longest) & F.col("doc_id").isNotNull()).select("doc_id", "text")
-    return Scanner([x.text for x in drawn.orderBy(F.xxhash64("doc_id"), "doc_id", "text").limit(rows).collect()], findings)
+    place, share = F.xxhash64("doc_id"), 4 * rows / max(1, docs.count())
+    if share < 1:  # otherwise every task would send its own ``rows`` texts to the driver
+        drawn = drawn.where(place < int((share - 0.5) * 2**64))
+    return Scanner([x.text for x in drawn.orderBy(place, "doc_id", "text").limit(rows).collect()], findings)
 
 
 def findings(docs: DataFrame, scan: Scanner, least: float = 0.5) -> DataFrame:

@@ -1,5 +1,6 @@
 """The text operators against brute force, exact round trips and held-out rows. All texts are made up for the tests."""
 
+import base64
 import collections
 import math
 import random
@@ -133,6 +134,18 @@ def test_secrets_are_found_and_look_alikes_left(spark):
     assert np.mean(right) > 0.97
 
 
+def test_secrets_right_after_an_equals_sign(spark):
+    rng = random.Random(8)
+    scan = secrets.scanner(docs(spark, [speech(rng, ["ka", "to", "ri"], 200) for _ in range(50)]))
+    key = base64.b64encode(rng.randbytes(30)).decode()  # made up for the test, like the texts around it
+    forms = ["Set api_key={} here.", "AWS_SECRET_ACCESS_KEY={}", "export TOKEN='{}'", "See https://host.test/a?token={}&page=2 now."]
+    table = docs(spark, [x.format(key) for x in forms])
+    found = {(r.doc_id, r.start, r.end) for r in secrets.findings(table, scan).where("secret").collect()}
+    assert found == {(i, x.index("{"), x.index("{") + len(key)) for i, x in enumerate(forms)}
+    clean = {r.doc_id: r.text for r in secrets.redact(table, scan).collect() if r.doc_id is not None}
+    assert clean == {i: x.format("[secret]") for i, x in enumerate(forms)}
+
+
 def test_mixture_reaches_its_shares(spark):
     rows = [(i, "x" * 100, "en", "a" if i < 3000 else "b" if i < 3100 else None, 1, "c", 0) for i in range(6000)]
     table = spark.createDataFrame([*rows, (7, None, "en", "a", 1, "c", 0)], SCHEMA)

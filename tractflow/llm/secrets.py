@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tractflow.llm.frames import each_batch, with_column
 
-CANDIDATE = re.compile(r"(?<![0-9A-Za-z_+/=-])[0-9A-Za-z_+/-]{16,}={0,2}(?![0-9A-Za-z_+/=-])", re.ASCII)
+CANDIDATE = re.compile(r"(?<![0-9A-Za-z_+/-])[0-9A-Za-z_+/-]{16,}={0,2}(?![0-9A-Za-z_+/=-])", re.ASCII)
 #: Words that name a credential, and words that name something harmless of the same looks.
 CREDENTIAL = re.compile(r"token|secret|passw|pwd|api.?key|access.?key|private.?key|auth|credential|bearer", re.IGNORECASE)
 HARMLESS = re.compile(r"commit|sha\d|md5|checksum|digest|etag|revision|example|sample|placeholder|dummy|uuid|hash", re.IGNORECASE)

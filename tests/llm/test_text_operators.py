@@ -146,6 +146,18 @@ def test_secrets_right_after_an_equals_sign(spark):
     assert clean == {i: x.format("[secret]") for i, x in enumerate(forms)}
 
 
+def test_short_and_broken_passwords_are_secrets_and_words_are_not(spark):
+    rng = random.Random(9)
+    scan = secrets.scanner(docs(spark, [speech(rng, ["ka", "to", "ri"], 200) for _ in range(50)]))
+    # Made-up passwords.
+    said = ['Then password = "{Tr0ub4dor&3}" follows.', "DB_PASSWORD={p@ss!w0rd#9}", '("passwd": "{xK9$mQ2v}", "n": 1)', "config: pwd={hT7!kPq2};Server=db", "?secret={aB3dE6gH}&page=2"]
+    plain = ["author: katorito", "password: katorika toka", "password = getpass(kato)", "token=short", "hash = xK9$mQ2v"]
+    table = docs(spark, [re.sub("[{}]", "", x) for x in said] + plain)
+    clean = {r.doc_id: r.text for r in secrets.redact(table, scan).collect() if r.doc_id is not None}
+    assert clean == dict(enumerate([re.sub("{.*?}", "[secret]", x) for x in said] + plain))
+    assert {r.doc_id for r in secrets.findings(table, scan).where("secret").collect()} == set(range(len(said)))
+
+
 def test_mixture_reaches_its_shares(spark):
     rows = [(i, "x" * 100, "en", "a" if i < 3000 else "b" if i < 3100 else None, 1, "c", 0) for i in range(6000)]
     table = spark.createDataFrame([*rows, (7, None, "en", "a", 1, "c", 0)], SCHEMA)

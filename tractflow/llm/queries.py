@@ -26,7 +26,7 @@ def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
-    """Every long token in the documents, with the probability that it is a key or password."""
+    """Every long token and every value of a credential in the documents, with the probability that it is a key or password."""
     docs = table(spark, folder, "documents")
     return secrets.findings(docs, secrets.scanner(docs))
 

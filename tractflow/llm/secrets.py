@@ -1,4 +1,6 @@
-"""Secret scan: long tokens are candidates, and a random forest tells keys and passwords from harmless look-alikes.
+"""Secret scan: a random forest tells keys and passwords from harmless look-alikes.
+
+Candidates are long tokens anywhere, and whole values of 8 characters or more that a credential's name introduces.
 
 The forest sees a candidate's length, how usual its letter transitions are, how much of it dictionary words cover,
 the path it was found under, and the words before it. It learns from labelled findings.
@@ -25,8 +27,22 @@ CANDIDATE = re.compile(r"(?<![0-9A-Za-z_+/-])[0-9A-Za-z_+/-]{16,}={0,2}(?![0-9A-
 #: Words that name a credential, and words that name something harmless of the same looks.
 CREDENTIAL = re.compile(r"token|secret|passw|pwd|api.?key|access.?key|private.?key|auth|credential|bearer", re.IGNORECASE)
 HARMLESS = re.compile(r"commit|sha\d|md5|checksum|digest|etag|revision|example|sample|placeholder|dummy|uuid|hash", re.IGNORECASE)
+#: Between a name and its value, and a name of a credential right before that, with a closing quote or bracket perhaps.
+SIGN = re.compile(r"=>|[:=]+")
+NAME = re.compile(rf"(?:{CREDENTIAL.pattern})[\w.-]*\\?[\"'`]?\]?[ \t]*$", re.IGNORECASE)
+#: A value up to its closing quote; without one up to white space, a quote, a tag or the next parameter, less the
+#: punctuation that closes a sentence or list. Not a value is another credential's name with its own value.
+VALUE = re.compile(
+    rf"""[ \t]*(?![\w.-]{{0,40}}(?:{CREDENTIAL.pattern})[\w.-]{{0,40}}[:=]+[^\s:=])"""
+    r"""(?:(?P<quote>\\?["'`])(?P<quoted>(?:(?!(?P=quote))(?:\\.|[^\\\n])){8,}+)(?P=quote)"""
+    r"""|(?:\\?["'`]){0,3}(?P<bare>(?:(?![&;,][\w.-]+[:=]|</?[a-z])[^\s"'`]){8,})(?<![,;.)\]}]))""",
+    re.IGNORECASE,
+)
 #: Stands in for a key in instructions.
 PLACEHOLDER = re.compile(r"your[_-]|change.?me|placeholder|example|dummy|(.)\1{7}", re.IGNORECASE)
+#: Says where a value is to be found: a gap to fill in, a variable, a call, an address or an attribute.
+REFERENCE = re.compile(r"\$?[{(<%]+ ?[\w. -]+ ?[)}>%]*$|\$[A-Z_]+$|[A-Za-z_.]+[(\[][\w.,]*$|[a-z]+://[^@]*$|[A-Za-z_]+(\.[A-Za-z_]+)+$")
+KINDS = [re.compile(x) for x in ("[a-z]", "[A-Z]", "[0-9]", r"[^\w\s]")]
 EXAMPLE_PATH = re.compile(r"test|example|sample|docs|fixture|mock", re.IGNORECASE)
 BEFORE = 40
 MASK = "[secret]"
@@ -46,7 +62,7 @@ class Features:
     """Turns findings into numbers, with letter transitions and a dictionary learned from ordinary texts."""
 
     def __init__(self, texts: list[str]):
-        words = Counter(w for text in texts for w in re.findall(r"[a-z]+", text.lower()))
+        words = Counter(w for text in texts for w in re.findall(r"[^\W\d_]+", text.lower()))
         self.dictionary = {w for w, n in words.items() if n > 1 and len(w) > 2}
         pairs = Counter(p for w, n in words.items() for p in zip(w, w[1:]) for _ in range(min(n, 50)))
         firsts = Counter()
@@ -76,6 +92,8 @@ class Features:
             float(bool(HARMLESS.search(before))),
             float(before.rstrip("\"' ").endswith(("=", ":"))),
             float(bool(PLACEHOLDER.search(candidate))),
+            float(bool(REFERENCE.match(candidate))),
+            float(sum(bool(x.search(candidate)) for x in KINDS)),
             float(bool(EXAMPLE_PATH.search(path or ""))),
         ]
 
@@ -116,24 +134,37 @@ class Forest:
         return total / len(self.trees)
 
 
-def example_findings(texts: list[str], count: int = 4000, seed: int = 42) -> list[Finding]:
+def example_findings(texts: list[str], count: int = 6000, seed: int = 42) -> list[Finding]:
     """Labelled findings with made-up keys and look-alikes, written into contexts from ordinary texts.
 
-    Secrets are random hexadecimal, base64 and alphanumeric strings that a credential's name introduces. Harmless are
-    checksums and ids under their own names, placeholders, long words, paths and names made of words.
+    Secrets are random hexadecimal, base64 and alphanumeric strings and passwords that a credential's name introduces.
+    Harmless are checksums and ids under their own names, placeholders, long words, paths and names made of words, and
+    under a credential's name words, sentences, variables, calls and addresses.
     """
     rng = random.Random(seed)
     words = [w for text in texts for w in text.split()[:200]] or ["text"]
-    plain = [w for w in words if re.fullmatch(r"[A-Za-z]+", w)] or ["text"]
+    plain = [w for w in words if w.isalpha()] or ["text"]
     alphabet = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"
+    signs = "!@#$%^&*+-_.?"
 
     def key() -> str:
         raw = rng.randbytes(rng.choice((16, 20, 24, 32)))
         return rng.choice((raw.hex(), base64.b64encode(raw).decode(), "".join(rng.choices(alphabet, k=rng.randint(20, 48)))))
 
-    def joined(sign: str) -> str:
+    def password() -> str:
+        word = joined("", 5)[:10]
+        changed = "".join(rng.choice((x, x, x.upper(), {"a": "4", "e": "3", "i": "1", "o": "0", "s": "$"}.get(x, x))) for x in word)
+        ending = "".join(rng.choices("0123456789", k=rng.randint(1, 4))) + rng.choice(signs)
+        drawn = "".join(rng.choices(alphabet + rng.choice(("", signs)), k=rng.randint(8, 20)))
+        return rng.choice((drawn, (changed + rng.choice(signs) + ending).ljust(8, "7"), (word + ending).ljust(8, "7")))
+
+    def harmless() -> str:
+        name = joined("_", 8)
+        return rng.choice((joined("", 8), joined("", 8), joined(" ", 12), joined("-", 8), name, "${" + name.upper(), "$" + name.upper(), joined(".", 8), name + "(", "https://" + joined("/")))
+
+    def joined(sign: str, least: int = 16) -> str:
         text = ""
-        while len(text) < 16:
+        while len(text) < least:
             text += (sign if text else "") + rng.choice(plain)
         return text
 
@@ -144,7 +175,7 @@ def example_findings(texts: list[str], count: int = 4000, seed: int = 42) -> lis
         context = " ".join(rng.choices(words, k=4)) + " "
         path = rng.choice(("src", "app/config", "web", "tests/data", "docs/example"))
         given = rng.choice((" = ", ": ", "=", ' = "', ': "'))
-        kind = i % 8
+        kind = i % 12
         if kind < 4:
             finding = Finding(context + rng.choice(names) + given, key(), path, True)
         elif kind == 4:
@@ -152,14 +183,29 @@ def example_findings(texts: list[str], count: int = 4000, seed: int = 42) -> lis
         elif kind == 5:
             filler = rng.choice(("x" * rng.randint(16, 40), "your_" + joined("_"), joined("-"), "0" * rng.randint(16, 40)))
             finding = Finding(context + rng.choice(names) + given, filler, path, False)
+        elif kind < 10:
+            secret = kind < 8
+            finding = Finding(context + rng.choice(names) + given, password() if secret else harmless(), path, secret)
         else:
             finding = Finding(context + rng.choice(("", given)), joined(rng.choice(("", "", "_", "/", "-"))), path, False)
         found.append(finding)
     return found
 
 
+def values(text: str) -> Iterator[tuple[int, int]]:
+    """Where the values lie that a credential's name and = or : introduce."""
+    end = 0
+    for sign in SIGN.finditer(text):
+        if sign.start() >= end and NAME.search(text, max(0, sign.start() - BEFORE), sign.start()) and (found := VALUE.match(text, sign.end())):
+            start, end = found.span(found.lastgroup)
+            yield start, end
+
+
 class Scanner:
-    """Finds candidates in a text and gives each its probability of being a secret."""
+    """Finds candidates in a text and gives each its probability of being a secret.
+
+    A long token within a value is a candidate of its own only if it is likelier than the value.
+    """
 
     def __init__(self, texts: list[str], findings: list[Finding] | None = None):
         findings = findings or example_findings(texts)
@@ -168,9 +214,13 @@ class Scanner:
         self.forest = Forest(rows, np.array([x.secret for x in findings], float))
 
     def __call__(self, text: str | None, path: str | None = None) -> Iterator[tuple[int, int, float]]:
-        for found in CANDIDATE.finditer(text or ""):
-            start, end = found.span()
-            yield start, end, self.forest(self.features(text[max(0, start - BEFORE) : start], found[0], path))
+        text, last, whole = text or "", 0, 0.0
+        for start, end in sorted({*values(text), *(x.span() for x in CANDIDATE.finditer(text))}, key=lambda x: (x[0], -x[1])):
+            score = self.forest(self.features(text[max(0, start - BEFORE) : start], text[start:end], path))
+            if start >= last or score > whole:
+                yield start, end, score
+            if end > last:
+                last, whole = end, score
 
 
 def scanner(docs: DataFrame, findings: list[Finding] | None = None, rows: int = 1000, longest: int = 20_000) -> Scanner:
@@ -210,7 +260,7 @@ def redact(docs: DataFrame, scan: Scanner, least: float = 0.5) -> DataFrame:
     def cleaned(text: str | None, path: str | None) -> str | None:
         parts, last = [], 0
         for start, end, score in shared.value(text, path):
-            if score >= least:
+            if score >= least and start >= last:
                 parts += [text[last:start], MASK]
                 last = end
         return "".join([*parts, text[last:]]) if parts else text

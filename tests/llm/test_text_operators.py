@@ -82,6 +82,18 @@ def test_decontamination_removes_documents_or_passages(spark):
     assert cut[1] == "Before, ! After." and cut[0] == "Clean text." and 2 not in cut and cut[3] is None
 
 
+def test_passages_of_a_benchmark_in_many_blocks_are_removed(spark):
+    items = [(i, f"a{i} b{i} c{i} a{i + 1} b{i + 1}") for i in range(12)]  # each shares words with the next
+    table = docs(spark, ["Start. a1 b1 c1 a2 b2 c2 a3, end.", items[3][1] + " " + items[7][1], "a1 b1 stay", *ODD])
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    whole, parts = (contamination.decontaminate(table, benchmark, width=3, remove="spans", block_bytes=n) for n in (32 << 20, 40))
+    assert parts.columns == table.columns
+    rows = parts.collect()
+    assert collections.Counter(rows) == collections.Counter(whole.collect())
+    cut = {r.doc_id: r.text for r in rows}
+    assert cut[0] == "Start. , end." and 1 not in cut and cut[2] == "a1 b1 stay"
+
+
 def test_automaton_scores_equal_the_formula(spark):
     rng = random.Random(3)
     texts = [" ".join(rng.choices(["a", "B", "c", "é", "longer"], k=rng.randint(0, 60))) for _ in range(25)] + ODD + ["unseen words"]

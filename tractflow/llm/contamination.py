@@ -99,6 +99,32 @@ def without_passages(text: bytes, hit: np.ndarray) -> bytes:
     return b"".join([*kept, text[end:]])
 
 
+def _without_spans(docs: DataFrame, blocks: list[Callable[[], Windows]]) -> DataFrame:
+    """``docs`` without the passages of any block: all are marked first, since a cut could hide or make others."""
+    name = "_".join([*docs.columns, "hit"])
+    marked = docs.withColumn(name, F.lit(None).cast("binary"))
+    for block in blocks:
+        windows = docs.sparkSession.sparkContext.broadcast(block())
+
+        def searched(batch: pa.RecordBatch, windows=windows) -> pa.RecordBatch:
+            hits = [windows.value.search(x)[1] for x in texts(batch, "text")]
+            both = [hit | np.frombuffer(h, bool) if h else hit for hit, h in zip(hits, batch.column(name).to_pylist())]
+            return with_column(batch, name, pa.array([x.tobytes() for x in both], pa.binary()))
+
+        marked = each_batch(marked, searched, marked.schema)
+        if len(blocks) > 1:
+            marked = stored(marked, "contamination")
+
+    def cut(batch: pa.RecordBatch) -> pa.RecordBatch:
+        hits = [np.frombuffer(x, bool) for x in batch.column(name).to_pylist()]
+        new = [without_passages(x, hit).decode() if hit.any() else None for x, hit in zip(texts(batch, "text"), hits)]
+        new = [old if text is None else text for old, text in zip(batch.column("text").to_pylist(), new)]
+        keep = [not hit.any() or not hit.all() for hit in hits]
+        return with_column(batch, "text", pa.array(new, pa.string())).filter(pa.array(keep, pa.bool_())).drop_columns([name])
+
+    return each_batch(marked, cut, docs.schema)
+
+
 def decontaminate(docs: DataFrame, benchmark: DataFrame, width: int = 10, remove: str = "documents", block_bytes: int = 32 << 20) -> DataFrame:
     """``docs`` without test passages: whole documents that hold one are left out, or with ``remove="spans"`` the passages.
 
@@ -107,20 +133,13 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, width: int = 10, remove
     if remove not in ("documents", "spans"):
         raise ValueError("remove must be documents or spans")
     blocks = _blocks(benchmark, width, block_bytes)
-    if len(blocks) > 1 and remove == "spans":
-        raise ValueError("spans can only be removed for a benchmark within block_bytes")
+    if remove == "spans":
+        return _without_spans(docs, blocks)
     for block in blocks:
         windows = docs.sparkSession.sparkContext.broadcast(block())
 
         def cleaned(batch: pa.RecordBatch, windows=windows) -> pa.RecordBatch:
-            raw = texts(batch, "text")
-            hits = [windows.value.search(x)[1] for x in raw]
-            if remove == "documents":
-                return batch.filter(pa.array([not hit.any() for hit in hits], pa.bool_()))
-            new = [without_passages(x, hit).decode() if hit.any() else None for x, hit in zip(raw, hits)]
-            new = [old if text is None else text for old, text in zip(batch.column("text").to_pylist(), new)]
-            keep = [not hit.any() or not hit.all() for hit in hits]
-            return with_column(batch, "text", pa.array(new, pa.string())).filter(pa.array(keep, pa.bool_()))
+            return batch.filter(pa.array([not windows.value.search(x)[1].any() for x in texts(batch, "text")], pa.bool_()))
 
         docs = each_batch(docs, cleaned, docs.schema)
     return docs

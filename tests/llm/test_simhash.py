@@ -80,6 +80,16 @@ def test_near_duplicates_and_the_documents_kept(spark):
     assert [r.component_id for r in found if r.doc_id is None] == [16]
     kept = simhash.keep_one(docs)
     assert kept.columns == docs.columns
-    assert sorted(r.doc_id or -1 for r in kept.collect()) == sorted({*want.values(), -1})
+    assert sorted(r.doc_id or -1 for r in kept.collect()) == sorted({*want.values()})
     assert simhash.near_duplicates(docs.limit(0)).count() == 0
     assert simhash.keep_one(docs.limit(0)).count() == 0
+
+
+def test_every_group_leaves_one_row_whatever_the_ids(spark):
+    rng = random.Random(4)
+    a, b, c, d = (" ".join(rng.choices([f"w{i}" for i in range(4000)], k=300)) for _ in range(4))
+    rows = [(1, a), (2, a.upper()), (2, b), (3, b), (3, b), (None, c), (None, c.upper()), (None, a), (4, d), (4, c + " "), (5, None), (None, "")]
+    rows += [(None, "alone here"), (None, "alone here")]
+    kept = simhash.keep_one(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    found = sorted((r.doc_id or 0, (r.text or "").lower().strip()) for r in kept)
+    assert found == sorted([(1, a), (2, b), (4, c), (4, d), (5, ""), (0, "alone here")])

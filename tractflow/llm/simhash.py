@@ -18,9 +18,10 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from tractflow.llm.components import components
-from tractflow.llm.frames import stored, texts
+from tractflow.llm.frames import each_batch, stored, texts
 
 #: Most fingerprints that one trie holds.
 TRIE_SIZE = 1024
@@ -131,29 +132,47 @@ def links(codes: DataFrame, distance: int = 2, trie_size: int = TRIE_SIZE) -> Da
         cells = stored(cells.join(finer, ["mask", "value"]).select("fingerprint", F.explode("finer").alias("mask")).distinct(), "simhash_cells")
 
 
+def _groups(docs: DataFrame, width: int, distance: int, seed: int) -> tuple[DataFrame, DataFrame]:
+    """(doc_id, fingerprint) of every row, and (fingerprint, its smallest doc_id as first_id, label of its component)."""
+    rows = stored(fingerprints(docs, width, seed), "simhash_fingerprints")
+    distinct = stored(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "simhash_distinct")
+    labels = components(links(distinct.select("fingerprint"), distance))
+    labelled = distinct.join(labels, distinct["fingerprint"] == labels["node"], "left")
+    return rows, labelled.select("fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("label"))
+
+
 def near_duplicates(docs: DataFrame, width: int = 3, distance: int = 2, seed: int = 42) -> DataFrame:
     """(doc_id, fingerprint, component_id) of every row: documents linked directly or through others share a component.
 
     ``component_id`` is the smallest doc_id of the component. Rows without a doc_id are linked too, but name no
     component: it is null if none of its rows has a doc_id. Repeated rows come out as often as they went in.
     """
-    rows = stored(fingerprints(docs, width, seed), "simhash_fingerprints")
-    distinct = stored(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "simhash_distinct")
-    labels = components(links(distinct.select("fingerprint"), distance))
-    labelled = distinct.join(labels, distinct["fingerprint"] == labels["node"], "left").select("fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("label"))
+    rows, labelled = _groups(docs, width, distance, seed)
     named = labelled.groupBy("label").agg(F.min("first_id").alias("component_id"))
     return rows.join(labelled.join(named, "label").select("fingerprint", "component_id"), "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
 def keep_one(docs: DataFrame, width: int = 3, distance: int = 2, seed: int = 42) -> DataFrame:
-    """``docs`` with one document of each near-duplicate component: the one with the smallest doc_id.
+    """``docs`` with exactly one row of each near-duplicate component: the one with the smallest doc_id.
 
-    Rows that share a doc_id count as one document and leave one row. Rows without a doc_id stay.
+    Among different texts with that doc_id the smallest fingerprint decides. Rows without a doc_id come last.
     """
-    found = near_duplicates(docs, width, distance, seed).where("doc_id is not null")
-    ids = stored(found.groupBy("doc_id").agg(F.min("component_id").alias("component_id"), F.count("*").alias("rows")), "simhash_ids")
-    kept = docs.join(ids.where("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti")
-    repeated = ids.where("doc_id = component_id and rows > 1").select("doc_id")
-    if not repeated.isEmpty():
-        kept = kept.join(repeated, "doc_id", "left_anti").unionByName(kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
-    return kept.select(docs.columns)
+    rows, labelled = _groups(docs, width, distance, seed)
+    first = F.min(F.struct(F.col("first_id").isNull().alias("unnamed"), F.col("first_id").alias("doc_id"), "fingerprint"))
+    chosen = stored(labelled.groupBy("label").agg(first.alias("first")).select("first.doc_id", "first.fingerprint"), "simhash_chosen")
+    single = stored(rows.where("doc_id is not null").groupBy("doc_id").count().where("count = 1").select("doc_id"), "simhash_single")
+    kept = docs.join(chosen.join(single, "doc_id", "left_semi").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    shared = stored(chosen.join(single, "doc_id", "left_anti"), "simhash_shared")
+    if shared.isEmpty():
+        return kept
+    # A doc_id does not tell these rows apart, so their fingerprints are needed beside the text.
+    name = "_".join([*docs.columns, "fingerprint"])
+
+    def hashed(batch: pa.RecordBatch) -> pa.RecordBatch:
+        found = np.array([fingerprint(x, width, seed) for x in texts(batch, "text")], np.uint64).view(np.int64)
+        return batch.append_column(name, pa.array(found))
+
+    alike = docs.where("doc_id is null").unionByName(docs.join(shared.select("doc_id"), "doc_id", "left_semi").select(docs.columns))
+    alike = each_batch(alike, hashed, StructType([*docs.schema, StructField(name, LongType())])).dropDuplicates(["doc_id", name])
+    same = alike["doc_id"].eqNullSafe(shared["doc_id"]) & (alike[name] == shared["fingerprint"])
+    return kept.unionByName(alike.join(shared, same, "left_semi").select(docs.columns))

@@ -170,6 +170,16 @@ def test_short_and_broken_passwords_are_secrets_and_words_are_not(spark):
     assert {r.doc_id for r in secrets.findings(table, scan).where("secret").collect()} == set(range(len(said)))
 
 
+def test_a_key_at_the_end_of_a_long_path_is_a_secret():
+    rng = random.Random(10)
+    texts = [speech(rng, ["ka", "to", "ri"], 200) for _ in range(50)]
+    scan = secrets.Scanner(texts)
+    start, key = "/".join(texts[0].lower().strip(".").split()[:150]), rng.randbytes(20).hex()  # made up for the test
+    assert len(start) > 500
+    assert [score >= 0.5 for _, _, score in scan(f'token = "{start}/{key}"')] == [True]
+    assert [score >= 0.5 for _, _, score in scan(f'token = "{start}"')] == [False]
+
+
 def test_mixture_reaches_its_shares(spark):
     rows = [(i, "x" * 100, "en", "a" if i < 3000 else "b" if i < 3100 else None, 1, "c", 0) for i in range(6000)]
     table = spark.createDataFrame([*rows, (7, None, "en", "a", 1, "c", 0)], SCHEMA)

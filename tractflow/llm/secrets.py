@@ -2,8 +2,9 @@
 
 Candidates are long tokens anywhere, and whole values of 8 characters or more that a credential's name introduces.
 
-The forest sees a candidate's length, how usual its letter transitions are, how much of it dictionary words cover,
-the path it was found under, and the words before it. It learns from labelled findings.
+The forest sees a candidate's length, how usual its letter transitions are on the whole and where they are least so,
+how much of it dictionary words cover, the path it was found under, and the words before it. It learns from labelled
+findings.
 """
 
 from __future__ import annotations
@@ -15,6 +16,8 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import accumulate
+from operator import sub
 
 import numpy as np
 import pyarrow as pa
@@ -45,6 +48,8 @@ REFERENCE = re.compile(r"\$?[{(<%]+ ?[\w. -]+ ?[)}>%]*$|\$[A-Z_]+$|[A-Za-z_.]+[(
 KINDS = [re.compile(x) for x in ("[a-z]", "[A-Z]", "[0-9]", r"[^\w\s]")]
 EXAMPLE_PATH = re.compile(r"test|example|sample|docs|fixture|mock", re.IGNORECASE)
 BEFORE = 40
+#: Letter transitions in the least usual stretch of a candidate, which shows a key within a long path.
+STRETCH = 16
 MASK = "[secret]"
 
 
@@ -80,11 +85,14 @@ class Features:
         return found / len(text)
 
     def __call__(self, before: str, candidate: str, path: str | None) -> list[float]:
-        text = candidate.lower()[:400]
+        text = candidate.lower()
         usual = [self.transitions.get(p, -8.0) for p in zip(text, text[1:])]
+        sums = [0.0, *accumulate(usual)]
+        width = min(STRETCH, len(usual))
         return [
             float(len(candidate)),
-            sum(usual) / len(usual),
+            sums[-1] / len(usual),
+            min(map(sub, sums[width:], sums)) / width,
             self.covered(text),
             sum(map(str.isdigit, text)) / len(text),
             len(set(candidate)) / min(len(candidate), 64),
@@ -137,9 +145,9 @@ class Forest:
 def example_findings(texts: list[str], count: int = 6000, seed: int = 42) -> list[Finding]:
     """Labelled findings with made-up keys and look-alikes, written into contexts from ordinary texts.
 
-    Secrets are random hexadecimal, base64 and alphanumeric strings and passwords that a credential's name introduces.
-    Harmless are checksums and ids under their own names, placeholders, long words, paths and names made of words, and
-    under a credential's name words, sentences, variables, calls and addresses.
+    Secrets are random hexadecimal, base64 and alphanumeric strings and passwords that a credential's name introduces,
+    some at the end of a path. Harmless are checksums and ids under their own names, placeholders, long words, paths and
+    names made of words, and under a credential's name words, sentences, variables, calls and addresses.
     """
     rng = random.Random(seed)
     words = [w for text in texts for w in text.split()[:200]] or ["text"]
@@ -160,7 +168,7 @@ def example_findings(texts: list[str], count: int = 6000, seed: int = 42) -> lis
 
     def harmless() -> str:
         name = joined("_", 8)
-        return rng.choice((joined("", 8), joined("", 8), joined(" ", 12), joined("-", 8), name, "${" + name.upper(), "$" + name.upper(), joined(".", 8), name + "(", "https://" + joined("/")))
+        return rng.choice((joined("", 8), joined("", 8), joined(" ", 12), joined("-", 8), name, "${" + name.upper(), "$" + name.upper(), joined(".", 8), name + "(", "https://" + joined("/"), joined("/", rng.randint(16, 1000))))
 
     def joined(sign: str, least: int = 16) -> str:
         text = ""
@@ -177,7 +185,8 @@ def example_findings(texts: list[str], count: int = 6000, seed: int = 42) -> lis
         given = rng.choice((" = ", ": ", "=", ' = "', ': "'))
         kind = i % 12
         if kind < 4:
-            finding = Finding(context + rng.choice(names) + given, key(), path, True)
+            start = joined("/", rng.randint(16, 1000)) + "/" if rng.random() < 0.1 else ""
+            finding = Finding(context + rng.choice(names) + given, start + key(), path, True)
         elif kind == 4:
             finding = Finding(context + rng.choice(others) + rng.choice((given, " ")), rng.randbytes(rng.choice((16, 20, 32))).hex(), path, False)
         elif kind == 5:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tractflow.llm import contamination, hamming, language, mixing, ngrams, quality, secrets, simhash, urls
+from tractflow.llm import contamination, hamming, interactions, language, lines, mixing, ngrams, quality, secrets, simhash, turns, urls
 from tractflow.llm.frames import in_fold, stored, table
 
 #: Target shares of a mixture's characters. The other sources divide the rest in proportion to their sizes.
@@ -75,3 +75,21 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The SimHash fingerprint and near-duplicate group of every document."""
     found = simhash.near_duplicates(table(spark, folder, "documents"), width=3, distance=2)
     return found.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def line_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts of words, signs and repetition in every document, and whether it is kept after its lines are cleaned."""
+    found = lines.verdicts(table(spark, folder, "documents"))
+    return found.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
+
+
+def repaired_conversations(conversations: DataFrame, ids: DataFrame) -> DataFrame:
+    """The faults of every conversation in ``ids``, the cheapest edits that mend it, and a digest of the turns left."""
+    found = turns.repaired(conversations, ids)
+    left = F.array_join(F.transform("turns", lambda x: F.concat(x["role"], F.lit(":"), x["text"])), "\n")
+    return found.withColumn("repaired_sha256", F.sha2(left, 256)).drop("turns")
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five quality filters remove from each language in all 120 orders."""
+    return interactions.interactions(interactions.failures(table(spark, folder, "documents"), table(spark, folder, "labels")))

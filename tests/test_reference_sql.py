@@ -7,13 +7,13 @@ import pytest
 
 from oracle import assert_same, duck
 from tractflow.plans import (
-    boundaries, boundaries_sql, housing, housing_sql, indicators, indicators_sql, measures, measures_sql, permits,
-    permits_sql, survey, survey_sql,
+    boundaries, boundaries_sql, housing, housing_sql, indicators, indicators_sql, measures, measures_sql, panel, panel_sql,
+    permits, permits_sql, survey, survey_sql,
 )
 
 PAIRS = [
     (boundaries, boundaries_sql), (housing, housing_sql), (indicators, indicators_sql),
-    (measures, measures_sql), (permits, permits_sql), (survey, survey_sql),
+    (measures, measures_sql), (panel, panel_sql), (permits, permits_sql), (survey, survey_sql),
 ]
 CASES = [(module, name, sql) for module, sqls in PAIRS for name, sql in sqls.STATEMENTS.items()]
 

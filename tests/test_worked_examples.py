@@ -325,3 +325,19 @@ def test_did_of_a_known_effect_with_a_covariate_missing_before(spark):
     for row in did_fits(spark.createDataFrame(rows, ", ".join(names))):
         assert row[1] == pytest.approx(3.0, abs=0.02) and row[6] == len(rows)
         assert {"did", "time", "gea"} <= set(row[7]) and "migrant" not in row[7]
+
+
+def test_one_missing_cell_makes_a_tracts_demand_zero_at_that_tier_only(spark):
+    """Two made-up tracts; the first lacks one cell at tier eli."""
+    rows = [(tract, year, cost, income, None if (tract, cost, income) == ("a", "li", "eli") else 10.0)
+            for tract in "ab" for year in (2000, 2010) for cost in hs.TIERS for income in hs.TIERS]
+    cells = spark.createDataFrame(rows, "tract_id string, year int, cost_tier string, income_tier string, units double")
+    vacant = spark.createDataFrame([("a", 2000, "li", 1.0), ("a", 2010, "li", 1.0)],
+                                   "tract_id string, year int, cost_tier string, vacant double")
+    tiers = hs.tier_supply_demand(cells, vacant, vacant_rows=1, strict_supply=F.col("year") < 2009)
+    found = {(r["tract_id"], r["year"], r["tier"]): (r["supply"], r["demand"]) for r in tiers.collect()}
+    assert found["a", 2000, "eli"] == found["a", 2010, "eli"] == (40.0, 0.0)
+    assert found["a", 2000, "li"] == (0.0, 40.0) and found["a", 2010, "li"] == (31.0, 40.0)
+    assert all(found["b", year, tier] == (40.0, 40.0) for year in (2000, 2010) for tier in hs.TIERS)
+    shares = {r["ami"]: r["existing_hh_cty"] for r in hs.regional_tier_shares(tiers.where("year = 2010")).collect()}
+    assert shares == {"eli": 40.0, "vli": 80.0, "li": 80.0, "modplus": 80.0}

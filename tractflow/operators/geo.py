@@ -164,3 +164,27 @@ def compare_typology(zones: DataFrame, typology: str = "typology", zoned: Column
     return zones.groupBy(typology).agg(
         F.count(F.lit(1)).alias("all_tracts"), F.when(n_zoned > 0, n_zoned).alias("zoned_tracts")
     )
+
+
+def corner_points(df: DataFrame, keys: Sequence[str], geometry: str = "geometry", digits: int = 6) -> DataFrame:
+    """Distinct (keys, x, y) of the corner points of all rings, holes and islands included.
+
+    Coordinates are rounded, so that points which differ by noise agree; points lacking one are left out.
+    """
+    rings = df.select(*keys, F.explode(geometry).alias("_polygon")).select(*keys, F.explode("_polygon").alias("_ring"))
+    points = rings.select(*keys, F.explode("_ring").alias("_point"))
+    rounded = [F.round(f"_point.{c}", digits).alias(c) for c in ("x", "y")]
+    return points.select(*keys, *rounded).where("x is not null and y is not null").distinct()
+
+
+def rings_around(areas: DataFrame, inside: Column, key: str = "geoid", geometry: str = "geometry") -> DataFrame:
+    """(key, ring): zoned for the areas ``inside``, bordering for those that share a corner point with one, else distant.
+
+    Neighbours meet in an equi-join on points, so no pair of areas is compared.
+    """
+    flagged = areas.select(key, F.coalesce(inside, F.lit(False)).alias("_inside"), geometry)
+    points = corner_points(flagged, [key, "_inside"], geometry)
+    taken = points.where("_inside").select("x", "y")
+    near = points.where("not _inside").join(taken, ["x", "y"], "left_semi").select(key).distinct().withColumn("_near", F.lit(True))
+    ring = F.when(F.col("_inside"), "zoned").when(F.col("_near"), "bordering").otherwise("distant")
+    return flagged.drop(geometry).join(near, key, "left").select(key, ring.alias("ring"))

@@ -134,6 +134,7 @@ def tier_supply_demand(
     vacant_tiers: DataFrame,
     keys: Sequence[str] = ("tract_id", "year"),
     vacant_rows: int | Column = 4,
+    strict_supply: bool | Column = False,
 ) -> DataFrame:
     """Supply per cost tier and demand per income tier, one row per key and tier.
 
@@ -141,12 +142,16 @@ def tier_supply_demand(
     units at that cost tier: the study adds vacant units to each of the four
     income rows from 2009 on (``vacant_rows=4``) and once in 2000
     (``vacant_rows=1``); a Column gives the multiplicity per row.
-    ``demand`` = occupied units at the income tier.
-    NULL cells are skipped; a tier with nothing is 0.
+    ``demand`` = occupied units at the income tier, 0 if a contributing cell is
+    NULL, as in ``renter_demand``. ``supply`` skips NULL cells, unless
+    ``strict_supply`` makes it 0 as well when an occupied cell is NULL.
     """
     keys = list(keys)
-    supply = occupied_cells.groupBy(*keys, F.col("cost_tier").alias("tier")).agg(F.sum("units").alias("occ"))
-    demand = occupied_cells.groupBy(*keys, F.col("income_tier").alias("tier")).agg(F.sum("units").alias("demand"))
+    supply = occupied_cells.groupBy(*keys, F.col("cost_tier").alias("tier")).agg(
+        F.sum("units").alias("occ"), (F.count("units") < F.count("*")).alias("gap"))
+    demand = occupied_cells.groupBy(*keys, F.col("income_tier").alias("tier")).agg(strict_sum("units").alias("demand"))
+    filled = F.coalesce(F.col("occ"), F.lit(0.0)) + vacant_rows * F.coalesce(F.col("vacant"), F.lit(0.0))
+    strict = F.lit(strict_supply) if isinstance(strict_supply, bool) else strict_supply
     vac = vacant_tiers.select(*keys, F.col("cost_tier").alias("tier"), "vacant")
     return (
         demand.join(supply, keys + ["tier"], "full")
@@ -154,8 +159,7 @@ def tier_supply_demand(
         .select(
             *keys,
             "tier",
-            (F.coalesce(F.col("occ"), F.lit(0.0)) + vacant_rows * F.coalesce(F.col("vacant"), F.lit(0.0)))
-            .alias("supply"),
+            F.when(strict & F.col("gap"), 0.0).otherwise(filled).alias("supply"),
             F.coalesce(F.col("demand"), F.lit(0.0)).alias("demand"),
         )
     )

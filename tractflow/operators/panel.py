@@ -106,3 +106,20 @@ def impute_flow(panel: DataFrame, flow: str, stock: str, entity: str, time: str,
 def newcomers(local: str = "local", migrant: str = "migrant") -> Column:
     """Share of residents who moved in: migrant / (local + migrant)."""
     return ratio(F.col(migrant), F.col(local) + F.col(migrant))
+
+
+def relative_trends(rows: DataFrame, outcomes: Sequence[str], years: Sequence[int], back_filled: Sequence[str] = ()) -> DataFrame:
+    """(outcome, year, mean, relative): yearly means, and their change since the outcome's first known mean.
+
+    Each outcome has a row for each of ``years``, NULL without data. Outcomes in ``back_filled`` take the next year's mean in
+    the first year if they have none. Rows shrink to one per year before anything is ordered.
+    """
+    means = rows.groupBy("year").agg(*[F.avg(c).alias(c) for c in outcomes])
+    grid = rows.sparkSession.range(1).select(F.explode(F.array(*map(F.lit, years))).alias("year"))
+    known = grid.join(F.broadcast(means), "year", "left").select("year", F.inline(F.array(*[
+        F.struct(F.lit(c).alias("outcome"), F.col(c).cast("double").alias("mean")) for c in outcomes])))
+    by_year = Window.partitionBy("outcome").orderBy("year")
+    fills = F.col("outcome").isin(list(back_filled)) & (F.col("year") == min(years))
+    filled = known.withColumn("mean", F.coalesce("mean", F.when(fills, F.lead("mean").over(by_year))))
+    first = F.first("mean", ignorenulls=True).over(by_year.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    return filled.select("outcome", "year", "mean", (F.try_divide("mean", first) - 1).alias("relative"))

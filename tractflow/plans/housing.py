@@ -61,7 +61,7 @@ def tiers_for_years(t: Tables, years) -> DataFrame:
     """Supply and demand per tract, year and tier for the given years (tracts as the ids give them)."""
     occ = hs.decode_occupied(t.renter_occupied.where(F.col("year").isin(list(years))))
     vac = hs.decode_vacant(t.renter_vacant.where(F.col("year").isin(list(years))))
-    return hs.tier_supply_demand(occ, vac, ["tract_id", "year"], vacant_multiplicity())
+    return hs.tier_supply_demand(occ, vac, ["tract_id", "year"], vacant_multiplicity(), F.col("year") < 2009)
 
 
 def tiers_on_2010_tracts(t: Tables, years) -> DataFrame:
@@ -93,7 +93,7 @@ def regional_tier_shares(spark: SparkSession, folder: str) -> DataFrame:
     """Citywide renter household share per income tier and year (2000, 2009-2018)."""
     t = Tables(spark, folder)
     occ = hs.decode_occupied(t.renter_occupied.where(F.col("year").isin([2000, 2009, *INDEX_YEARS])))
-    demand = occ.groupBy("year", F.col("income_tier").alias("tier")).agg(F.sum("units").alias("demand"))
+    demand = occ.groupBy("tract_id", "year", F.col("income_tier").alias("tier")).agg(strict_sum("units").alias("demand"))
     shares = hs.regional_tier_shares(demand, ["year"])
     return shares.select("year", "ami", "existing_hh_cty", "prop_hh_cty")
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tractflow.functions.constants import PANEL_YEARS
 from tractflow.operators import panel as pn
 from tractflow.operators import permits as pm
 from tractflow.plans.housing import affordability_all_years
@@ -32,6 +33,8 @@ ACTIVITY = {"new_const": "new_const", "demolitions": "demos", "alts_and_rnwls":
             "net_new_units": "new_units"}
 DERIVED = ["gini", "ratio_8020", "chng_score", "entropy", "rntafflcl", "rntaffcty", "newcomers", "cnstprop",
            "demoprop", "newhhprop"]
+# Outcomes of inequality, diversity and affordability whose citywide trends are followed.
+TREND_OUTCOMES = ["gini", "ratio_8020", "newcomers", "entropy", "chng_score", "rntafflcl", "rntaffcty"]
 PANEL_COLUMNS = ["geoid2010", "boro", "gea", "year", "period", *MEASURES, *ACTIVITY.values(), *DERIVED]
 ENTROPY_GROUPS = ["white_pop", "black_pop", "api_pop", "latinx_pop"]
 CHANGE_PARTS = {"white_pop": 1, "black_pop": -1, "college": 1, "med_hh_inc": 1}
@@ -43,8 +46,18 @@ def stacked_measures(t: Tables) -> DataFrame:
     return long.where(F.col("geoid2010").isNotNull())
 
 
+def with_outcomes(wide: DataFrame) -> DataFrame:
+    """Deflate median income in place and add the income ratio, newcomer share, entropy and change score."""
+    return pn.deflate(wide, {"med_hh_inc": "med_hh_inc"}).withColumns({
+        "ratio_8020": F.try_divide(F.col("perc_80"), F.col("perc_20")),
+        "newcomers": pn.newcomers(),
+        "entropy": pn.entropy(ENTROPY_GROUPS, "total_pop"),
+        "chng_score": pn.change_score(CHANGE_PARTS, "geoid2010", "year"),
+    })
+
+
 def build_panel(t: Tables, with_affordability: bool = True, lag_within: str = "entity") -> DataFrame:
-    """The tract-by-year panel: one row per 2010 tract and year with measures.
+    """The tract-by-year panel: one row per year with measures of each 2010 tract in the zone table.
 
     Affordability ties are resolved to the highest tier so the panel keeps
     one row per tract and year. Only median income is deflated, in place.
@@ -52,20 +65,13 @@ def build_panel(t: Tables, with_affordability: bool = True, lag_within: str = "e
     wide = pn.widen(stacked_measures(t), KEYS, MEASURES + ["gini", "perc_20", "perc_80"])
     zones = t.tract_zones.select(F.col("geoid").alias("geoid2010"), "boro", F.coalesce("gea", F.lit(0)).alias("gea"))
     act = activity(t).select(*KEYS, *[F.col(a).cast("double").alias(b) for a, b in ACTIVITY.items()])
-    panel = wide.join(zones, "geoid2010", "left").join(act, KEYS, "left")
+    panel = wide.join(zones, "geoid2010").join(act, KEYS, "left")
     if with_affordability:
         aff = affordability_all_years(t, ties="last").select(*KEYS, "rntafflcl", "rntaffcty")
         panel = panel.join(aff, KEYS, "left")
     else:
         panel = panel.withColumns({"rntafflcl": F.lit(None).cast("double"), "rntaffcty": F.lit(None).cast("double")})
-    panel = pn.deflate(panel, {"med_hh_inc": "med_hh_inc"})
-    panel = panel.withColumns({
-        "period": pn.label_periods("year"),
-        "ratio_8020": F.try_divide(F.col("perc_80"), F.col("perc_20")),
-        "newcomers": pn.newcomers(),
-        "entropy": pn.entropy(ENTROPY_GROUPS, "total_pop"),
-        "chng_score": pn.change_score(CHANGE_PARTS, "geoid2010", "year"),
-    })
+    panel = with_outcomes(panel).withColumn("period", pn.label_periods("year"))
     panel = pn.impute_flow(panel, "new_units", "total_hh", "geoid2010", "year", lag_within=lag_within)
     panel = pm.year_shares(panel, {"new_const": "cnstprop", "demos": "demoprop", "new_units": "newhhprop"})
     return panel.select(*PANEL_COLUMNS)
@@ -101,3 +107,18 @@ def impute_net_units_2009(spark: SparkSession, folder: str) -> DataFrame:
         .join(prev, "geoid2010", "left")
         .select("geoid2010", "year", "total_hh_2000", "total_hh", "recorded", "new_units")
     )
+
+
+def outcome_trends(spark: SparkSession, folder: str) -> DataFrame:
+    """Citywide mean of each outcome from 2000 to 2019, and its change since the outcome's first known mean.
+
+    Means are unweighted over the tracts of the zone table. There is no change score in 2000, the first year; its mean is
+    taken from 2009. Every outcome has a row for every year.
+    """
+    t = Tables(spark, folder)
+    needed = ["total_pop", *ENTROPY_GROUPS, "college", "med_hh_inc", "local", "migrant", "gini", "perc_20", "perc_80"]
+    wide = pn.widen(stacked_measures(t), KEYS, needed)
+    tracts = t.tract_zones.select(F.col("geoid").alias("geoid2010"))
+    aff = affordability_all_years(t, ties="last").select(*KEYS, "rntafflcl", "rntaffcty")
+    rows = with_outcomes(wide.join(tracts, "geoid2010", "left_semi")).join(aff, KEYS, "left")
+    return pn.relative_trends(rows, TREND_OUTCOMES, PANEL_YEARS, back_filled=["chng_score"])

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tractflow.operators import effects as ef
+from tractflow.operators import geo
 from tractflow.operators import permits as pm
 from tractflow.sources.tables import Tables
 from tractflow.sources.writers import read_back, run_dir, write_parquet
@@ -139,3 +140,15 @@ def control_growth(spark: SparkSession, folder: str) -> DataFrame:
     return ef.control_growth(yearly_means(Tables(spark, folder)), "mean_alts", "treatment").select(
         F.col("treatment").cast("int").alias("treatment"), "pre", "post1", "growth"
     )
+
+
+def zone_spillover(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean permit activity per year in zoned tracts, in those bordering them and farther away.
+
+    Each permit tract-year counts once; tract-years without permits have no row and don't count as 0.
+    """
+    t = Tables(spark, folder)
+    rings = geo.rings_around(t.tract_zones, F.col("gea").isin(1, 2)).withColumnRenamed("geoid", "geoid2010")
+    return activity(t).join(rings, "geoid2010").groupBy("year", "ring").agg(
+        F.count(F.lit(1)).alias("tract_years"), F.avg("new_const").alias("mean_new_const"),
+        F.avg("demolitions").alias("mean_demolitions"), F.avg("alts_and_rnwls").alias("mean_alts"))

@@ -193,7 +193,20 @@ SELECT CAST(year AS INTEGER) AS year, avg(change) FILTER (WHERE treated) AS trea
             + var_samp(change) FILTER (WHERE NOT treated) / count(*) FILTER (WHERE NOT treated)) AS std_err
 FROM changes GROUP BY year"""
 
+ZONE_SPILLOVER = f"""WITH {ACTIVITY_CTES},
+polygons AS (SELECT geoid, coalesce(gea IN (1, 2), false) AS zoned, unnest(geometry) AS polygon FROM tract_zones),
+rings AS (SELECT geoid, zoned, unnest(polygon) AS ring FROM polygons),
+points AS (SELECT geoid, zoned, unnest(ring) AS p FROM rings),
+corners AS (SELECT DISTINCT geoid, zoned, round(p.x, 6) AS x, round(p.y, 6) AS y FROM points),
+bordering AS (SELECT DISTINCT a.geoid FROM corners a JOIN corners b ON a.x = b.x AND a.y = b.y AND b.zoned)
+SELECT year, CASE WHEN z.gea IN (1, 2) THEN 'zoned' WHEN b.geoid IS NOT NULL THEN 'bordering' ELSE 'distant' END AS ring,
+       count(*) AS tract_years, avg(new_const) AS mean_new_const, avg(demolitions) AS mean_demolitions,
+       avg(alts_and_rnwls) AS mean_alts
+FROM activity JOIN tract_zones z ON z.geoid = geoid2010 LEFT JOIN bordering b ON b.geoid = geoid2010
+GROUP BY ALL"""
+
 STATEMENTS = {
+    "zone_spillover": ZONE_SPILLOVER,
     "permit_losses": PERMIT_LOSSES,
     "classify_permits": CLASSIFY_PERMITS,
     "resolve_short_keys": RESOLVE_SHORT_KEYS,

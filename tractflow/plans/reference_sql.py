@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from tractflow.plans import boundaries_sql, housing_sql, indicators_sql, measures_sql, permits_sql, survey_sql
+from tractflow.plans import boundaries_sql, housing_sql, indicators_sql, measures_sql, panel_sql, permits_sql, survey_sql
 
 
 def reference_sql() -> dict[str, str]:
     out: dict[str, str] = {}
-    for module in (boundaries_sql, housing_sql, indicators_sql, measures_sql, permits_sql, survey_sql):
+    for module in (boundaries_sql, housing_sql, indicators_sql, measures_sql, panel_sql, permits_sql, survey_sql):
         out.update(module.STATEMENTS)
     return out

@@ -98,3 +98,38 @@ def reapportion_counts(
         return F.coalesce(F.bround(raw, 0) if rounding == "half_even" else raw, F.lit(0.0))
 
     return joined.groupBy(dst, *keys).agg(*[F.sum(piece(c)).alias(c) for c in cols])
+
+
+def apportion_whole(
+    counts: DataFrame,
+    links: DataFrame,
+    value: str,
+    keys: Sequence[str] = (),
+    src_key: str = "geoid",
+    src: str = "geoid2000",
+    dst: str = "geoid2010",
+    weight: str = "units2000_calc_pct",
+) -> DataFrame:
+    """Move whole counts to new areas so that none is lost: (dst, keys, value) sums to the same total for every key.
+
+    ``counts`` has one row per source area and ``keys``. Each target first gets its share of the source's count, rounded
+    down; shares are the links' weights over their sum. What is left over goes one by one to the largest remainders,
+    those equal to six decimals in the order of their ids. Sources without links or weight go to a NULL target. Targets
+    appear if a link reaches them, even one without weight.
+
+    A window holds the targets of one source area, a handful of rows.
+    """
+    shares = links.groupBy(F.col(src).alias("_src"), F.col(dst).alias(dst)).agg(F.coalesce(F.sum(weight), F.lit(0.0)).alias("_w"))
+    source = Window.partitionBy("_src")
+    shares = shares.withColumn("_total", F.sum("_w").over(source))
+    # A source whose links carry no weight keeps a NULL target of its own, which takes everything.
+    nowhere = shares.where("_total = 0").select("_src").distinct().select(
+        "_src", F.lit(None).cast("string").alias(dst), F.lit(1.0).alias("_w"), F.lit(1.0).alias("_total"))
+    joined = counts.join(shares.unionByName(nowhere), counts[src_key] == F.col("_src"), "left")
+    exact = F.col(value) * F.when(F.col("_src").isNull(), 1.0).otherwise(F.coalesce(F.try_divide("_w", "_total"), F.lit(0.0)))
+    pieces = joined.withColumn("_exact", exact).withColumn("_whole", F.floor(F.round("_exact", 6)))
+    each = Window.partitionBy(src_key, *keys)
+    rank = F.row_number().over(each.orderBy(F.desc(F.round(F.col("_exact") - F.col("_whole"), 6) + 0.0), dst))
+    rest = F.col(value) - F.sum("_whole").over(each)
+    moved = pieces.withColumns({"_rank": rank, "_rest": rest})
+    return moved.groupBy(dst, *keys).agg(F.sum(F.col("_whole") + (F.col("_rank") <= F.col("_rest")).cast("int")).cast("double").alias(value))

@@ -237,3 +237,18 @@ def renter_demand(occupied: DataFrame) -> DataFrame:
             F.coalesce("t15c_est2", F.lit(0.0)).alias("excluded_units"),
             F.coalesce(median, F.lit(0.0)).alias("moe")))
     return parse_housing_geoids(occupied).select("tract_id", "year", F.inline(F.array(*tiers)))
+
+
+def rental_stock(occupied: DataFrame, vacant: DataFrame) -> DataFrame:
+    """Rental homes, occupied or vacant, per tract, year and cost tier: (tract_id, year, cost_tier, units).
+
+    Every cell counts once and NULL as 0. A tract has rows if either table has one.
+    """
+    def homes(rows: DataFrame, cells: list[list[str]]) -> DataFrame:
+        sums = [sum((F.coalesce(c, F.lit(0.0)) for c in of_tier), F.lit(0.0)) for of_tier in cells]
+        tiers = [F.struct(F.lit(name).alias("cost_tier"), x.alias("units")) for name, x in zip(TIERS, sums)]
+        return parse_housing_geoids(rows).select("tract_id", "year", F.inline(F.array(*tiers)))
+
+    lived_in = homes(occupied, [[occupied_cell(cost, income) for income in range(5)] for cost in range(4)])
+    empty = homes(vacant, [[vacant_cell(bedrooms, cost) for bedrooms in range(4)] for cost in range(4)])
+    return lived_in.unionByName(empty).groupBy("tract_id", "year", "cost_tier").agg(F.sum("units").alias("units"))

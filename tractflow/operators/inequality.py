@@ -3,18 +3,26 @@
 The input has, per area, household counts in ordered income bins, the
 household total and the median income. Everything is computed with built-in
 array expressions over one row per area, so the work is one aggregate and a
-few projections in the JVM, with no Python.
+few projections in the JVM. Only the error range resamples in Python, row by row.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import sys
+from collections.abc import Iterator, Sequence
+from zlib import crc32
 
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tractflow.functions.constants import INCOME_BINS, INCOME_MIDPOINTS
 
+# The resampling ships with its helpers, so executors need no copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def _running_sum(arr: Column) -> Column:
     """Running sums of an array, added left to right."""
@@ -136,3 +144,38 @@ def replace_bins_with_inequality(
     )
     rest = long.where(~F.col("descriptor").isin(list(bins) + ["gini", "perc_20", "perc_80"]))
     return rest.unionByName(as_long)
+
+
+def gini_of_counts(counts: np.ndarray, median: float, midpoints: Sequence[float] = INCOME_MIDPOINTS) -> np.ndarray:
+    """The study's Gini coefficient for each row of bin counts, with the sum of a row as its households; NaN if undefined."""
+    households = counts.sum(axis=1, keepdims=True)
+    total = households * median
+    income = counts * np.asarray(midpoints)
+    income[:, -1:] = np.maximum(total - income.sum(axis=1, keepdims=True), 0.0)
+    with np.errstate(divide="ignore", invalid="ignore"):
+        share = counts / households
+        score = (income / total * (share + 2 * (1 - share.cumsum(axis=1)))).sum(axis=1)
+    return np.minimum(1.0, np.abs(1 - score))
+
+
+def gini_error_range(binned: DataFrame, key: str, draws: int = 4000, low: float = 5.0, high: float = 95.0, z: float = 1.645) -> DataFrame:
+    """(key, gini, gini_low, gini_high): percentiles of Gini if the bins vary within their margins of error.
+
+    ``binned`` has key, gini, median and the arrays counts and margins. Each count is drawn ``draws`` times from a normal
+    distribution around its estimate, independently, with its margin over ``z`` as standard deviation; negative counts
+    become 0. The draws are seeded by a hash of the key, so that a run, its order and its partitions change nothing. A range
+    is NULL if Gini or a margin is.
+    """
+    def ranges(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in batches:
+            found = []
+            for name, median, counts, margins in zip(rows[key], rows["median"], rows["counts"], rows["margins"]):
+                noise = np.random.default_rng(crc32(str(name).encode())).standard_normal((draws, len(counts)))
+                sample = gini_of_counts(np.maximum(counts + noise * margins / z, 0.0), median)
+                found.append(np.nanpercentile(sample, [low, high]) if not np.isnan(sample).all() else [None, None])
+            yield pd.DataFrame({key: rows[key], "gini_low": [x[0] for x in found], "gini_high": [x[1] for x in found]})
+
+    known = F.col("gini").isNotNull() & ~F.exists("margins", lambda x: x.isNull())
+    schema = f"{key} string, gini_low double, gini_high double"
+    found = binned.where(known).select(key, "median", "counts", "margins").mapInPandas(ranges, schema)
+    return binned.select(key, "gini").join(found, key, "left")

@@ -7,7 +7,7 @@ descriptor; several codes may share a descriptor and are then summed.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -138,3 +138,37 @@ def validate_survey(
         "year",
         reason.alias("reason"),
     )
+
+
+def rollup_with_margins(obs: DataFrame, codes: DataFrame, keys: Sequence[str], sentinel: float = MOE_SENTINEL) -> DataFrame:
+    """Like ``rollup_measures`` for survey estimates, with the margin of error of each total.
+
+    The margin of a sum is the square root of the summed squares, NULL when any part has none; ``sentinel`` marks a
+    margin that could not be computed.
+    """
+    margin = F.when(F.col("moe") != sentinel, F.col("moe"))
+    joined = obs.join(F.broadcast(codes), obs["variable"] == codes["code"])
+    return joined.groupBy(*keys, "descriptor").agg(
+        strict_sum("estimate").alias("total"), F.sqrt(strict_sum(margin * margin)).alias("margin"))
+
+
+def change_between(totals: DataFrame, key: str, before: int, after: int, factors: Mapping[str, Mapping[int, float]]) -> DataFrame:
+    """How each measure changed between two years, and whether by more than the margin of error of the difference.
+
+    ``totals`` has (key, descriptor, year, total, margin). ``factors`` gives multipliers by year for measures in prices.
+    Only measures with rows in both years appear. Both years of a measure meet in one aggregate, without a self-join.
+    """
+    factor = F.lit(1.0)
+    for name, by_year in factors.items():
+        for year in (before, after):
+            factor = F.when((F.col("descriptor") == name) & (F.col("year") == year), by_year[year]).otherwise(factor)
+
+    def of(column: str, year: int):
+        return F.max(F.when(F.col("year") == year, F.col(column) * factor))
+
+    wide = totals.where(F.col("year").isin(before, after)).groupBy(key, "descriptor").agg(
+        F.countDistinct("year").alias("_years"), *[of(c, y).alias(f"{c}_{y}") for c in ("total", "margin") for y in (before, after)])
+    change, moe = F.col(f"total_{after}") - F.col(f"total_{before}"), F.hypot(f"margin_{before}", f"margin_{after}")
+    return wide.where("_years = 2").select(
+        key, "descriptor", f"total_{before}", f"total_{after}", change.alias("change"), moe.alias("change_moe"),
+        (F.abs(change) > moe).alias("significant"))

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import math
 import sys
-from collections.abc import Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
 import pandas as pd
@@ -90,6 +90,45 @@ def _partition_moments(group: str | None, cols: list[str]):
     return run, k
 
 
+def model_moments(df: DataFrame, models: Mapping[str, Sequence[str]], group: str | None = None) -> dict[tuple[str | None, str], tuple]:
+    """Per group and outcome: row count, means and centred cross-products of the outcome and its own terms.
+
+    ``models`` maps each outcome to its terms. A model uses the rows that have its outcome and all its terms; NaN counts as
+    missing. Each row is sent to Python once, whatever the number of models, and reduced there to one matrix per model.
+    """
+    columns = list(dict.fromkeys(c for outcome, terms in models.items() for c in (outcome, *terms)))
+    places = {outcome: [columns.index(c) for c in (outcome, *terms)] for outcome, terms in models.items()}
+
+    def reduced(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        acc: dict = {}
+        for rows in batches:
+            for name, some in rows.groupby("_group") if group else [("", rows)]:
+                values = some[columns].to_numpy(np.float64)
+                for outcome, place in places.items():
+                    x = values[:, place]
+                    x = x[~np.isnan(x).any(axis=1)]
+                    if len(x):
+                        mean = x.mean(axis=0)
+                        part = (len(x), mean, (x - mean).T @ (x - mean))
+                        key = f"{name}|{outcome}"
+                        acc[key] = _combine(acc[key], part) if key in acc else part
+        if acc:
+            yield pd.DataFrame({"g": list(acc), "n": [v[0] for v in acc.values()], "mean": [v[1].tolist() for v in acc.values()],
+                                "cross": [v[2].ravel().tolist() for v in acc.values()]})
+
+    keys = [F.col(group).cast("string").alias("_group")] if group else []
+    rows = df.select(*keys, *[F.col(c).cast("double").alias(c) for c in columns])
+    schema = "g string, n long, mean array<double>, cross array<double>"
+    found: dict = {}
+    for r in tree_collect(rows.mapInPandas(reduced, schema), _merge_moments, schema):
+        name, outcome = r["g"].rsplit("|", 1)
+        k = len(r["mean"])
+        part = (int(r["n"]), np.array(r["mean"]), np.array(r["cross"]).reshape(k, k))
+        key = (name if group else None, outcome)
+        found[key] = _combine(found[key], part) if key in found else part
+    return found
+
+
 def tree_collect(parts: DataFrame, merge, schema: str, fan_in: int = 64) -> list:
     """Collect per-partition partial rows after merging them on the executors, ``fan_in`` at a time.
 
@@ -238,10 +277,47 @@ def ols_from_moments(n: int, means: np.ndarray, cross: np.ndarray, names: Sequen
     se = [math.sqrt(var_icpt), *np.sqrt(np.maximum(var_beta, 0.0)).tolist()]
     p = [t_two_sided_p(e / s, df_resid) if s > 0 else float("nan") for e, s in zip(est, se)]
     r2 = 1.0 - rss / syy if syy > 0 else float("nan")
-    result.update(estimate=est, std_err=se, p_value=p, r_squared=r2)
+    result.update(estimate=est, std_err=se, p_value=p, r_squared=r2, inverse=inv)
     return result
 
 
+def clustered_errors(df: DataFrame, cluster: str, moments: Mapping[str, tuple], fits: Mapping[str, dict]) -> dict[str, tuple[int, list[float]]]:
+    """Per outcome: the number of clusters, and standard errors that allow for dependent rows within a cluster.
+
+    ``moments`` and ``fits`` hold, per outcome, what ``model_moments`` and ``ols_from_moments`` gave for the rows of ``df``.
+    The variance is the sandwich B (sum of s s') B x G / (G - 1) x (n - 1) / (n - k), with s a cluster's sum of residual x
+    terms. One aggregate makes these sums; terms are taken from their means, which keeps incomes and flags accurate.
+    """
+    terms = list(dict.fromkeys(c for fit in fits.values() for c in fit["names"][1:]))
+    rows, none = [], F.lit(None).cast("double")
+    for outcome, fit in fits.items():
+        _, means, _ = moments[outcome]
+        centred = {c: F.col(c) - float(m) for c, m in zip(fit["names"][1:], means[1:])}
+        residual = F.col(outcome) - float(means[0])
+        for slope, x in zip(fit["estimate"][1:], centred.values()):
+            residual = residual - (float(slope) if math.isfinite(slope) else 0.0) * x
+        rows.append(F.struct(F.lit(outcome).alias("_outcome"), residual.alias("_residual"), *[centred.get(c, F.lit(0.0)).alias(f"_{c}") for c in terms]))
+    numbers = df.select(cluster, *[F.nanvl(F.col(c).cast("double"), none).alias(c) for c in dict.fromkeys([*fits, *terms])])
+    each = numbers.select(cluster, F.inline(F.array(*rows))).where(F.col("_residual").isNotNull())
+    sums = each.groupBy("_outcome", cluster).agg(F.sum("_residual").alias("_s"), *[F.sum(F.col("_residual") * F.col(f"_{c}")).alias(f"_s_{c}") for c in terms])
+    found = {}
+    for outcome, (clusters, mean, cross) in moment_matrices(sums, ["_s", *[f"_s_{c}" for c in terms]], "_outcome", jvm_max_cols=0).items():
+        fit, (n, means, _) = fits[outcome], moments[outcome]
+        k = len(fit["names"])
+        if "inverse" not in fit or clusters < 2:
+            found[outcome] = (clusters, [float("nan")] * k)
+            continue
+        use = [0, *[1 + terms.index(c) for c in fit["names"][1:]]]
+        meat = (cross + clusters * np.outer(mean, mean))[np.ix_(use, use)]
+        bread = np.zeros((k, k))
+        bread[0, 0], bread[1:, 1:] = 1.0 / n, fit["inverse"]
+        variance = bread @ meat @ bread * (clusters / (clusters - 1) * (n - 1) / (n - k))
+        back = np.eye(k)
+        back[0, 1:] = -means[1:]  # from the mean of the outcome to the intercept
+        found[outcome] = (clusters, np.sqrt(np.maximum(np.diag(back @ variance @ back.T), 0.0)).tolist())
+    return found
+
+
 OLS_SCHEMA = T.StructType([
     T.StructField("group", T.StringType()),
     T.StructField("term", T.StringType()),

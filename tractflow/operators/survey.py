@@ -7,7 +7,7 @@ projections over the lines, so the survey scales with the number of stores.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -153,3 +153,98 @@ def wage_histogram(waves: DataFrame, bins: int = 23, groups: Sequence[int] = (0,
     return counts.join(F.broadcast(totals), ["wave", "state"]).select(
         "wave", "state", "bin", F.when(F.col("_w") == 0, F.col("_low")).otherwise(F.col("bin") * F.col("_w")).alias("center"),
         "stores", (100 * F.col("stores") / F.col("_total")).alias("percent"))
+
+
+# Value labels of the survey's codes, and the names under which the regions are published.
+CHAINS = {1: "bk", 2: "kfc", 3: "roys", 4: "wendys"}
+STATES = {1: "New Jersey", 0: "Pennsylvania"}
+REGION_NAMES = {"southj": "southj", "centralj": "centralj", "northj": "northj", "shore": "shorej", "pa1": "phillypa", "pa2": "eastonpa"}
+MEALS = {0: "none", 1: "free meals", 2: "reduced price meals", 3: "both free and reduced price meals"}
+STATUSES = {
+    0: "refused second interview", 1: "answered 2nd interview", 2: "closed for renovations", 3: "closed permanently",
+    4: "closed for highway construction", 5: "closed due to Mall fire",
+}
+OBSERVATIONS = {1: "February 1992", 2: "November 1992"}
+
+# What each column of the published dataset holds.
+DESCRIPTIONS = {
+    "line_no": "Line of the raw survey file",
+    "observation": "Month of the interview: before or after the rise of New Jersey's minimum wage",
+    "sheet": "Store id",
+    "sheet_repeated": "Whether several lines have this store id",
+    "chain": "Restaurant chain",
+    "co_owned": "Whether the company owns the store",
+    "state": "State of the store",
+    "region": "Part of the state",
+    "empft": "Full-time employees",
+    "emppt": "Part-time employees",
+    "nmgrs": "Managers and assistant managers",
+    "wage_st": "Starting wage, dollars per hour",
+    "hrsopen": "Hours open per day",
+    "fte": "Full-time-equivalent employment: full-time staff, managers and half of the part-time staff",
+    "meals": "Free or reduced-price meals for employees",
+    "bonus": "Whether new workers get a cash bonus",
+    "special": "Whether there is a special programme for new workers",
+    "status": "Outcome of the second interview",
+    "type": "How the second interview was held",
+    "date": "Date of the second interview",
+}
+
+
+def labelled(code: str | Column, names: Mapping[object, str], other: str | None = None) -> Column:
+    """The label of a code; ``other`` for codes without one, NULL for NULL."""
+    code = F.col(code) if isinstance(code, str) else code
+    found = None
+    for value, name in names.items():
+        found = F.when(code == value, name) if found is None else found.when(code == value, name)
+    return found.otherwise(F.when(code.isNotNull(), other)) if other else found
+
+
+def short_date(number: Column, century: int = 1900) -> Column:
+    """A date written as the number yymmdd; NULL if there is no such day."""
+    digits = F.lpad((F.lit(century * 10_000) + whole(number)).cast("string"), 8, "0")
+    return F.when(number.between(0, 999_999), F.try_to_timestamp(digits, F.lit("yyyyMMdd")).cast("date"))
+
+
+def mend_repeated_id(lines: DataFrame, key: str, repeated: int, where: Column, instead: int) -> DataFrame:
+    """Give the lines ``where`` another id, if several lines have the id ``repeated``.
+
+    ``<key>_repeated`` says whether an id is still shared; a missing id is not. Ids are counted in an aggregate, so one that
+    many lines share stays out of any single task.
+    """
+    def counts(df: DataFrame) -> DataFrame:
+        return df.where(F.col(key).isNotNull()).groupBy(key).agg((F.count(F.lit(1)) > 1).alias("_several"))
+
+    doubled = lines.join(counts(lines.where(F.col(key) == repeated)), key, "left")
+    mended = doubled.withColumn(key, F.when(F.col("_several") & where, instead).otherwise(F.col(key))).drop("_several")
+    return mended.join(counts(mended), key, "left").withColumn(f"{key}_repeated", F.coalesce("_several", F.lit(False))).drop("_several")
+
+
+def labelled_dataset(parsed: DataFrame) -> DataFrame:
+    """One row per line and wave with readable categories, and the store id that two chains share mended."""
+    ids = mend_repeated_id(parsed.withColumn("sheet", whole(F.col("sheet"))), "sheet", 407, F.col("chain") == 4, 408)
+    yes = {1: "yes"}
+    waves = []
+    for wave, suffix in ((1, ""), (2, "2")):
+        fields = {f: F.col(f + suffix) for f in WAVE_FIELDS}
+        later = {
+            "status": labelled("status2", STATUSES),
+            "type": labelled("type2", {1: "phone"}, "personal"),
+            "date": short_date(F.col("date2")),
+        }
+        values = {
+            "observation": F.lit(OBSERVATIONS[wave]),
+            **fields,
+            "fte": fte(fields["empft"], fields["emppt"], fields["nmgrs"]),
+            "meals": labelled("meals" + suffix, MEALS),
+            "bonus": labelled("bonus" + suffix, yes, "no"),
+            "special": labelled("special" + suffix, yes, "no"),
+            **{name: F.when(F.lit(wave == 2), x) for name, x in later.items()},
+        }
+        waves.append(F.struct(*[x.alias(name) for name, x in values.items()]))
+    region = first_true_label({name: F.col(r) == 1 for r, name in REGION_NAMES.items()})
+    return ids.select(
+        "line_no", "sheet", "sheet_repeated", labelled("chain", CHAINS).alias("chain"),
+        labelled("co_owned", yes, "no").alias("co_owned"), labelled("state", STATES).alias("state"), region.alias("region"),
+        F.inline(F.array(*waves)),
+    ).select(*DESCRIPTIONS)

@@ -152,3 +152,16 @@ def renter_demand(spark: SparkSession, folder: str) -> DataFrame:
     native = rows.where(F.col("year") >= FIRST_2010_TRACT_YEAR).withColumnRenamed("tract_id", "geoid2010")
     columns = ["geoid2010", "year", "ami", *values]
     return moved.select(*columns).unionByName(native.select(*columns))
+
+
+def rental_stock_change(spark: SparkSession, folder: str) -> DataFrame:
+    """Rental homes per 2010 tract and rent tier in 2000 and 2018, moved to the new tracts without losing one."""
+    t = Tables(spark, folder)
+    years = F.col("year").isin(2000, 2018)
+    stock = hs.rental_stock(t.renter_occupied.where(years), t.renter_vacant.where(years))
+    old = stock.where("year = 2000").select("tract_id", "cost_tier", F.bround("units", 0).alias("units_2000"))
+    moved = xw.apportion_whole(old, t.tract_links, "units_2000", ["cost_tier"], "tract_id")
+    now = stock.where("year = 2018").select(F.col("tract_id").alias("geoid2010"), "cost_tier", F.col("units").alias("units_2018"))
+    both = moved.withColumn("units_2018", F.lit(None).cast("double")).unionByName(now.withColumn("units_2000", F.lit(None).cast("double")))
+    joined = both.groupBy("geoid2010", "cost_tier").agg(F.max("units_2000").alias("units_2000"), F.max("units_2018").alias("units_2018"))
+    return joined.withColumn("change", F.col("units_2018") - F.col("units_2000"))

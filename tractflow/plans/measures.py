@@ -10,10 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tractflow.functions.constants import STUDY_COUNTIES
+from tractflow.functions.constants import INCOME_BINS, PRICE_MULTIPLIERS, STUDY_COUNTIES
 from tractflow.operators import crosswalk as xw
 from tractflow.operators import measures as ms
-from tractflow.operators.inequality import binned_inequality, replace_bins_with_inequality
+from tractflow.operators.inequality import (
+    binned_inequality, gini_error_range as error_range, inequality_from_wide, replace_bins_with_inequality,
+)
 from tractflow.sources.tables import Tables
 from tractflow.sources.writers import read_back, run_dir, write_parquet
 
@@ -149,3 +151,27 @@ def binned_percentiles(spark: SparkSession, folder: str) -> DataFrame:
     """20th and 80th income points per 2000 tract from the 2009 survey, crossing cumulative income share."""
     ineq = binned_inequality(measures_2009_on_2000_tracts(Tables(spark, folder)), ["geoid"])
     return ineq.select("geoid", "perc_20", "perc_80")
+
+
+def measure_change_significance(spark: SparkSession, folder: str, before: int = 2014, after: int = 2019) -> DataFrame:
+    """Change of every tract measure between two survey years, and whether it exceeds its margin of error.
+
+    A survey covers the five years up to its own, so the default years share none. Margins hold at the 90 percent level;
+    median income is in 2019 dollars.
+    """
+    t = Tables(spark, folder)
+    rows = ms.survey_rows(t.survey_estimates, (before, after)).withColumnRenamed("geoid", "geoid2010")
+    totals = ms.rollup_with_margins(rows, ms.vintage_codes(dictionary(t), "acs"), ["geoid2010", "year"])
+    return ms.change_between(totals, "geoid2010", before, after, {"med_hh_inc": PRICE_MULTIPLIERS})
+
+
+def gini_error_range(spark: SparkSession, folder: str) -> DataFrame:
+    """Gini per 2000 tract from the 2009 survey, with the range that the survey's margins of error allow."""
+    t = Tables(spark, folder)
+    totals = ms.rollup_with_margins(ms.survey_rows(t.survey_estimates, (2009,)), ms.vintage_codes(dictionary(t), "acs09"), ["geoid"])
+    wanted = [*INCOME_BINS, "total_hh", "med_hh_inc"]
+    wide = totals.where(F.col("descriptor").isin(wanted)).groupBy("geoid").agg(
+        *[F.max(F.when(F.col("descriptor") == d, F.col(c))).alias(d + end) for c, end in (("total", ""), ("margin", "_moe")) for d in wanted])
+    gini = inequality_from_wide(wide, ["geoid"], INCOME_BINS, "total_hh", "med_hh_inc").select("geoid", "gini")
+    bins = wide.select("geoid", F.col("med_hh_inc").alias("median"), F.array(*INCOME_BINS).alias("counts"), F.array(*[f"{b}_moe" for b in INCOME_BINS]).alias("margins"))
+    return error_range(bins.join(gini, "geoid"), "geoid")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from tractflow.functions.constants import INCOME_BINS, INCOME_MIDPOINTS, STUDY_COUNTIES
+from tractflow.functions.constants import INCOME_BINS, INCOME_MIDPOINTS, PRICE_MULTIPLIERS, STUDY_COUNTIES
 
 COUNTIES = ", ".join(f"'{c}'" for c in STUDY_COUNTIES)
 
@@ -169,7 +169,24 @@ WHERE substr(geoid, 3, 3) IN ({COUNTIES})
   AND EXISTS (SELECT 1 FROM dictionary d
               WHERE d.vintage = CASE WHEN r.year < 2010 THEN 'acs09' ELSE 'acs' END AND d.code = r.variable)"""
 
+MEASURE_CHANGE_SIGNIFICANCE = f"""WITH {SURVEY_2010_19_CTES},
+parts AS (
+  SELECT r.geoid AS geoid2010, c.descriptor, r.year, estimate * f AS estimate,
+         CASE WHEN moe <> -222222222 THEN moe * f END AS moe
+  FROM (SELECT *, CASE year WHEN 2014 THEN {PRICE_MULTIPLIERS[2014]} ELSE 1 END AS m FROM rows1019) r
+  JOIN (SELECT DISTINCT descriptor, code FROM dictionary WHERE vintage = 'acs') c ON r.variable = c.code,
+  LATERAL (SELECT CASE WHEN c.descriptor = 'med_hh_inc' THEN r.m ELSE 1 END AS f)
+),
+totals AS (
+  SELECT geoid2010, descriptor, year, {strict_sum_sql('estimate')} AS total, sqrt({strict_sum_sql('moe * moe')}) AS margin
+  FROM parts GROUP BY ALL
+)
+SELECT a.geoid2010, a.descriptor, a.total AS total_2014, b.total AS total_2019, b.total - a.total AS change,
+       sqrt(a.margin ^ 2 + b.margin ^ 2) AS change_moe, abs(b.total - a.total) > sqrt(a.margin ^ 2 + b.margin ^ 2) AS significant
+FROM totals a JOIN totals b ON a.geoid2010 = b.geoid2010 AND a.descriptor = b.descriptor AND a.year = 2014 AND b.year = 2019"""
+
 STATEMENTS = {
+    "measure_change_significance": MEASURE_CHANGE_SIGNIFICANCE,
     "variable_dictionary": VARIABLE_DICTIONARY,
     "tract_crosswalk": TRACT_CROSSWALK,
     "survey_2010_19_measures": SURVEY_2010_19_MEASURES,

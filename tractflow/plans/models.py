@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import math
 
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -19,7 +18,9 @@ from tractflow.functions.constants import CLASS_LABELS
 from tractflow.operators import classes as cl
 from tractflow.operators import effects as ef
 from tractflow.operators.ordinal import fit_ordinal_many
-from tractflow.operators.regression import moment_matrices, ols_from_moments, prune_collinear
+from tractflow.operators.regression import (
+    clustered_errors, model_moments, ols_from_moments, prune_collinear, t_two_sided_p,
+)
 from tractflow.plans.panel import build_panel, materialise
 from tractflow.sources.tables import Tables
 from tractflow.sources.writers import run_dir, write_parquet
@@ -34,7 +35,6 @@ COVARIATES = [
     "pop_u18", "rb_mod", "rb_sev", "u_pov", "u_pov150", "white_pop", "black_pop", "api_pop", "other_pop",
 ]
 DESIGN_TERMS = ["did", "time", "gea"]
-DID_TERMS = [*DESIGN_TERMS, *COVARIATES]
 ORDINAL_TERMS = ["gea", *COVARIATES]
 
 DID_SCHEMA = T.StructType([
@@ -61,15 +61,6 @@ def design_panel(panel: DataFrame) -> DataFrame:
     return ef.did_design(panel, "year", "gea")
 
 
-def stack_outcomes(panel: DataFrame, outcomes: list[str], terms: list[str]) -> DataFrame:
-    """One row per panel row and outcome: (outcome, y, terms...), so all outcomes share each pass."""
-    return panel.select(
-        *terms,
-        F.inline(F.array(*[F.struct(F.lit(o).alias("outcome"), F.col(o).cast("double").alias("y"))
-                           for o in outcomes])),
-    )
-
-
 def full_covariates(panel: DataFrame) -> list[str]:
     """Covariates with values in every year that has any; one that a year lacks would remove all its rows from a fit."""
     counts = panel.groupBy("year").agg(*[F.count(c).alias(c) for c in COVARIATES]).collect()
@@ -77,52 +68,39 @@ def full_covariates(panel: DataFrame) -> list[str]:
     return [c for c in COVARIATES if all(row[c] for row in years)]
 
 
-def did_terms(designed: DataFrame, outcomes: list[str]) -> dict:
+def did_terms(designed: DataFrame, outcomes: list[str]) -> dict[str, list[str]]:
     """Per outcome, the terms of its DiD model: the design and the covariates that pruning keeps."""
-    terms = [*DESIGN_TERMS, *full_covariates(designed)]
-    return pruned_terms(stack_outcomes(designed, outcomes, terms), terms, protect=DESIGN_TERMS)
+    return pruned_terms(designed, outcomes, [*DESIGN_TERMS, *full_covariates(designed)], protect=DESIGN_TERMS)
 
 
-def pruned_terms(stacked: DataFrame, terms: list[str], protect=("did",), tolerance: float = 10.0) -> dict:
+def pruned_terms(panel: DataFrame, outcomes: list[str], terms: list[str], protect=("did",), tolerance: float = 10.0) -> dict[str, list[str]]:
     """Per outcome, the terms kept after VIF pruning over that outcome's complete cases."""
-    moments = moment_matrices(stacked, ["y", *terms], "outcome")
-    kept = {}
-    for outcome, (_, _, cross) in moments.items():
-        kept[outcome] = [name for name, _ in prune_collinear(cross[1:, 1:], terms, tolerance, protect)]
-    return kept
+    moments = model_moments(panel, {o: terms for o in outcomes})
+    return {outcome: [name for name, _ in prune_collinear(cross[1:, 1:], terms, tolerance, protect)]
+            for (_, outcome), (_, _, cross) in moments.items()}
+
+
+def main_sample(designed: DataFrame) -> DataFrame:
+    """Rows of the main effect models: Pre and Post1, without the 1985 zone."""
+    return designed.where((F.col("period") != "Post2") & (F.col("gea") != 2))
 
 
 def did_fits(panel: DataFrame, outcomes: list[str] = OUTCOMES, alpha: float = 0.01) -> list[tuple]:
     """Covariate-adjusted DiD per outcome on the Pre/Post1 sample without the 1985 zone.
 
     The design terms always stay. Covariates that a whole year lacks are left out, so that rows from before and after
-    enter each fit. Pruning runs on the whole panel; the fit uses the sample's complete cases
-    over each outcome's kept terms, all outcomes in one grouped aggregate.
+    enter each fit. Pruning runs on the whole panel; the fit uses the sample's complete cases over each outcome's kept
+    terms, all outcomes in one pass.
     """
     designed = design_panel(panel)
-    for c in DID_TERMS:
-        designed = designed.withColumn(c, F.col(c).cast("double"))
     kept = did_terms(designed, outcomes)
-    sample = designed.where((F.col("period") != "Post2") & (F.col("gea") != 2))
-    stacked = stack_outcomes(sample, outcomes, DID_TERMS)
-    required = None
-    for outcome, terms in kept.items():
-        cond = (F.col("outcome") == outcome) & F.col("y").isNotNull()
-        for c in terms:
-            cond = cond & F.col(c).isNotNull()
-        required = cond if required is None else required | cond
+    moments = model_moments(main_sample(designed), kept)
     rows = []
-    if required is None:
-        return rows
-    moments = moment_matrices(stacked, ["y", *DID_TERMS], "outcome", required=required)
     for outcome in outcomes:
-        if outcome not in moments or outcome not in kept:
-            continue
-        n, means, cross = moments[outcome]
-        idx = [0] + [1 + DID_TERMS.index(c) for c in kept[outcome]]
-        fit = ols_from_moments(n, means[idx], cross[np.ix_(idx, idx)], kept[outcome])
-        if "did" not in kept[outcome]:
+        if (None, outcome) not in moments:
             continue
+        n, means, cross = moments[None, outcome]
+        fit = ols_from_moments(n, means, cross, kept[outcome])
         j = fit["names"].index("did")
         p = fit["p_value"][j]
         rows.append((outcome, _num(fit["estimate"][j]), _num(p), _num(fit["r_squared"]), _num(fit["std_err"][j]),
@@ -130,6 +108,36 @@ def did_fits(panel: DataFrame, outcomes: list[str] = OUTCOMES, alpha: float = 0.
     return rows
 
 
+COEFFICIENT_SCHEMA = ("outcome string, term string, estimate double, std_err double, clustered_std_err double, "
+                      "p_value double, n_rows long, n_tracts long")
+
+
+def did_coefficient_rows(panel: DataFrame, outcomes: list[str] = OUTCOMES) -> list[tuple]:
+    """Every term of the main effect models, with errors clustered by tract and p-values that rest on them."""
+    designed = design_panel(panel)
+    kept = did_terms(designed, outcomes)
+    sample = main_sample(designed)
+    moments = {outcome: x for (_, outcome), x in model_moments(sample, kept).items()}
+    fits = {outcome: ols_from_moments(*moments[outcome], kept[outcome]) for outcome in moments}
+    errors = clustered_errors(sample, "geoid2010", moments, fits) if fits else {}
+    rows = []
+    for outcome in outcomes:
+        if outcome not in fits:
+            rows += [(outcome, term, None, None, None, None, 0, 0) for term in ("intercept", *kept.get(outcome, DESIGN_TERMS))]
+            continue
+        fit, (tracts, clustered) = fits[outcome], errors[outcome]
+        for term, estimate, error, robust in zip(fit["names"], fit["estimate"], fit["std_err"], clustered):
+            p = t_two_sided_p(estimate / robust, tracts - 1) if robust > 0 else None
+            rows.append((outcome, term, _num(estimate), _num(error), _num(robust), _num(p), fit["n"], tracts))
+    return rows
+
+
+def did_coefficients(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """The main effect models in full: every term's coefficient, with errors that allow for repeated tracts."""
+    panel = materialise(spark, build_panel(Tables(spark, folder)), "did_coefficient_panel", out_dir)
+    return spark.createDataFrame(did_coefficient_rows(panel), COEFFICIENT_SCHEMA)
+
+
 # Group pairs (control zone, treated zone) and period pairs (before, after) of the contrast table.
 GROUP_PAIRS = [(0, 1), (0, 2), (1, 2)]
 PERIOD_PAIRS = [("Pre", "Post1"), ("Pre", "Post2"), ("Post1", "Post2")]
@@ -142,7 +150,7 @@ CONTRAST_SCHEMA = T.StructType([
 
 
 def did_contrast_fits(panel: DataFrame, outcomes: list[str] = OUTCOMES) -> list[tuple]:
-    """The covariate-adjusted DiD for every zone pair x period pair, all fits in one grouped pass.
+    """The covariate-adjusted DiD for every zone pair x period pair, all fits in one pass over the panel.
 
     Each contrast keeps the rows of its two zones and two periods; treatment
     marks the second zone, time the second period. Each outcome uses the
@@ -150,47 +158,20 @@ def did_contrast_fits(panel: DataFrame, outcomes: list[str] = OUTCOMES) -> list[
     zone-1 Pre/Post1 contrast reproduces the main effect.
     """
     designed = design_panel(panel)
-    for c in DID_TERMS:
-        designed = designed.withColumn(c, F.col(c).cast("double"))
     kept = did_terms(designed, outcomes)
     # The main model's kept terms, with the zone column read as the contrast's own treatment flag.
-    used = {o: ["treatment" if c == "gea" else c for c in kept.get(o, [])] for o in outcomes}
-    covariates = {o: [c for c in used[o] if c in COVARIATES] for o in outcomes}
-    terms = ["did", "time", "treatment", *COVARIATES]
-    blocks = []
-    for (g0, g1) in GROUP_PAIRS:
-        for (p0, p1) in PERIOD_PAIRS:
-            name = f"gea{g0}v{g1}_{p0}v{p1}"
-            rows = designed.where(F.col("gea").isin(g0, g1) & F.col("period").isin(p0, p1)).select(
-                F.lit(name).alias("contrast"),
-                (F.col("gea") == g1).cast("double").alias("treatment"),
-                (F.col("period") == p1).cast("double").alias("time"),
-                *COVARIATES, *outcomes,
-            ).withColumn("did", F.col("treatment") * F.col("time"))
-            blocks.append(rows)
-    stacked_rows = blocks[0]
-    for b in blocks[1:]:
-        stacked_rows = stacked_rows.unionByName(b)
-    stacked = stacked_rows.select(
-        "contrast", *terms,
-        F.inline(F.array(*[F.struct(F.lit(o).alias("outcome"), F.col(o).cast("double").alias("y"))
-                           for o in outcomes])),
-    ).withColumn("key", F.concat_ws("|", "contrast", "outcome"))
-    required = None
-    for o in outcomes:
-        cond = (F.col("outcome") == o) & F.col("y").isNotNull()
-        for c in covariates[o]:
-            cond = cond & F.col(c).isNotNull()
-        required = cond if required is None else required | cond
-    moments = moment_matrices(stacked, ["y", *terms], "key", required=required)
+    used = {o: ["treatment" if c == "gea" else c for c in terms] for o, terms in kept.items()}
+    contrasts = []
+    for g0, g1 in GROUP_PAIRS:
+        for p0, p1 in PERIOD_PAIRS:
+            treatment, time = (F.col("gea") == g1).cast("double"), (F.col("period") == p1).cast("double")
+            contrasts.append(F.when(F.col("gea").isin(g0, g1) & F.col("period").isin(p0, p1), F.struct(
+                F.lit(f"gea{g0}v{g1}_{p0}v{p1}").alias("contrast"), treatment.alias("treatment"), time.alias("time"),
+                (treatment * time).alias("did"))))
+    rows = designed.select(*COVARIATES, *outcomes, F.inline(F.array_compact(F.array(*contrasts))))
     out = []
-    for key, (n, means, cross) in sorted(moments.items()):
-        contrast, outcome = key.split("|")
-        use = used[outcome]
-        if "did" not in use:
-            continue
-        idx = [0] + [1 + terms.index(c) for c in use]
-        fit = ols_from_moments(n, means[idx], cross[np.ix_(idx, idx)], use)
+    for (contrast, outcome), (n, means, cross) in sorted(model_moments(rows, used, "contrast").items()):
+        fit = ols_from_moments(n, means, cross, used[outcome])
         j = fit["names"].index("did")
         out.append((contrast, outcome, _num(fit["estimate"][j]), _num(fit["std_err"][j]), _num(fit["p_value"][j]),
                     _num(fit["r_squared"]), n))
@@ -222,7 +203,7 @@ def ordinal_fits(spark: SparkSession, folder: str, out_dir: str | None = None) -
     classed = materialise(spark, outcome_classes(panel), "ordinal_classes", out_dir)
     numeric = classed.withColumns({c: F.col(c).cast("double") for c in ORDINAL_TERMS})
     terms = ["gea", *full_covariates(numeric)]
-    kept = pruned_terms(stack_outcomes(numeric, OUTCOMES, terms), terms, protect=("gea",))
+    kept = pruned_terms(numeric, OUTCOMES, terms, protect=("gea",))
     return fit_ordinal_many(numeric, {o: (f"{o}_class", kept.get(o, ["gea"])) for o in OUTCOMES}, CLASS_LABELS)
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tractflow.operators import survey as sv
 from tractflow.operators.effects import significance
 from tractflow.operators.regression import ols
+from tractflow.sources.files import describe_columns
 from tractflow.sources.tables import Tables
 from tractflow.sources.writers import read_back, run_dir, write_parquet
 
@@ -72,3 +73,10 @@ def store_summary(spark: SparkSession, folder: str) -> DataFrame:
 def starting_wage_histogram(spark: SparkSession, folder: str) -> DataFrame:
     """How each state's starting wages were spread before and after the wage rise."""
     return sv.wage_histogram(waves(Tables(spark, folder)))
+
+
+def store_dataset(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """The survey as one labelled dataset: readable categories, the doubled store id mended, every column described."""
+    out = describe_columns(sv.labelled_dataset(sv.parse_lines(Tables(spark, folder).store_survey_lines)), sv.DESCRIPTIONS)
+    path = write_parquet(out, run_dir(spark, "store_dataset", out_dir))
+    return read_back(spark, path, out)

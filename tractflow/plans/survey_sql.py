@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from tractflow.operators.survey import IDS, LAYOUT, REGIONS, WAVE_FIELDS
+from tractflow.operators.survey import (
+    CHAINS, IDS, LAYOUT, MEALS, OBSERVATIONS, REGION_NAMES, REGIONS, STATES, STATUSES, WAVE_FIELDS,
+)
 
 
 def _token(name: str) -> str:
@@ -78,7 +80,39 @@ SELECT wave, state, bin, bin * w AS center, count(*) AS stores,
        100 * count(*) / sum(count(*)) OVER (PARTITION BY wave, state) AS percent
 FROM bins GROUP BY wave, state, bin, w"""
 
+
+
+def _label(code: str, names: dict, other: str | None = None) -> str:
+    rest = f"WHEN {code} IS NOT NULL THEN '{other}'" if other else ""
+    return f"CASE {' '.join(f'WHEN {code} = {k} THEN {chr(39)}{v}{chr(39)}' for k, v in names.items())} {rest} END"
+
+
+def _observation(w: int, suffix: str) -> str:
+    def late(x: str) -> str:
+        return x if w == 2 else "NULL"
+
+    day = "TRY_CAST(try_strptime('19' || lpad(CAST(CAST(date2 AS INTEGER) AS VARCHAR), 6, '0'), '%Y%m%d') AS DATE)"
+    return f"""
+SELECT line_no, '{OBSERVATIONS[w]}' AS observation, id AS sheet, coalesce(count(id) OVER (PARTITION BY id) > 1, false) AS sheet_repeated,
+       {_label('chain', CHAINS)} AS chain, {_label('co_owned', {1: 'yes'}, 'no')} AS co_owned, {_label('state', STATES)} AS state,
+       CASE {' '.join(f"WHEN {r} = 1 THEN '{name}'" for r, name in REGION_NAMES.items())} END AS region,
+       {', '.join(f'{f}{suffix} AS {f}' for f in WAVE_FIELDS)}, empft{suffix} + nmgrs{suffix} + 0.5 * emppt{suffix} AS fte,
+       {_label('meals' + suffix, MEALS)} AS meals, {_label('bonus' + suffix, {1: 'yes'}, 'no')} AS bonus,
+       {_label('special' + suffix, {1: 'yes'}, 'no')} AS special, {late(_label('status2', STATUSES))} AS status,
+       {late(_label('type2', {1: 'phone'}, 'personal'))} AS type, CAST({late(day)} AS DATE) AS date
+FROM mended"""
+
+
+STORE_DATASET = f"""WITH {PARSED},
+ids AS (SELECT *, {_whole('sheet')} AS old FROM parsed),
+mended AS (
+  SELECT *, CASE WHEN old = 407 AND chain = 4 AND (SELECT count(*) FROM ids WHERE old = 407) > 1 THEN 408 ELSE old END AS id
+  FROM ids
+)
+{_observation(1, '')} UNION ALL {_observation(2, '2')}"""
+
 STATEMENTS = {
+    "store_dataset": STORE_DATASET,
     "store_summary": STORE_SUMMARY,
     "starting_wage_histogram": STARTING_WAGE_HISTOGRAM,
     "store_waves": STORE_WAVES,

@@ -7,7 +7,7 @@ path. Writers never replace an existing path.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -81,6 +81,13 @@ def set_label(df: DataFrame, column: str, label: str) -> DataFrame:
     return df.withMetadata(column, {**df.schema[column].metadata, "label": label})
 
 
+def describe_columns(df: DataFrame, descriptions: Mapping[str, str]) -> DataFrame:
+    """Attach a description to columns, as their label and as the comment that catalogs show."""
+    for column, text in descriptions.items():
+        df = df.withMetadata(column, {**df.schema[column].metadata, "label": text, "comment": text})
+    return df
+
+
 def copy_labels(source: DataFrame, target: DataFrame) -> DataFrame:
     """Restore on ``target`` the labels that same-named columns carry in ``source``."""
     for column, label in labels(source).items():

@@ -262,3 +262,29 @@ def test_scanner_draws_the_smallest_hashes_of_a_large_table(spark):
     docs = spark.range(4000).selectExpr("id AS doc_id", f"concat_ws(' ', {word}, {word}) AS text")
     smallest = {x.text.split()[0] for x in docs.orderBy(F.xxhash64("doc_id")).limit(20).collect()}
     assert secrets.scanner(docs, rows=20).features.dictionary == smallest
+
+
+def test_secrets_in_addresses_key_blocks_and_sentences(spark):
+    rng = random.Random(11)
+    long_texts = [speech(rng, ["ka", "to", "ri", "mo"], 9000) for _ in range(40)]
+    scan = secrets.scanner(docs(spark, long_texts))  # only long texts, of which pieces are read
+    assert len(scan.features.dictionary) > 100
+    # Made-up keys and passwords; braces mark what must be masked.
+    lines = "\n".join(base64.b64encode(rng.randbytes(48)).decode() for _ in range(4))
+    parts = ".".join(base64.urlsafe_b64encode(rng.randbytes(n)).decode().rstrip("=") for n in (27, 90, 32))
+    said = [
+        "postgres://admin:{hT7!kPq2x}@db.test/main",
+        f"Keep {{-----BEGIN RSA PRIVATE KEY-----\n{lines}\n-----END RSA PRIVATE KEY-----}} safe.",
+        f"Authorization: Bearer {{{parts}}}",
+        "By the way, the password is {xK9$mQ2v77} for now.",
+    ]
+    plain = ["the password is katorimo today", "postgres://admin:password@db.test/main", "the token was katorikatorimo", "Use katorimo.torikamo.rikatomo.mokatori here."]
+    table = docs(spark, [re.sub("[{}]", "", x) for x in said] + plain)
+    clean = {r.doc_id: r.text for r in secrets.redact(table, scan).collect() if r.doc_id is not None}
+    assert clean == dict(enumerate([re.sub("(?s){.*}", "[secret]", x) for x in said] + plain))
+
+
+def test_neighbouring_words_are_learned_from_findings():
+    said = [("our zorblax ", True)] * 30 + [("our build ", False)] * 30 + [("rare ", True)]
+    found = secrets.evidence(said)
+    assert found["zorblax"] > 2 > -2 > found["build"] and abs(found["our"]) < 0.1 and "rare" not in found

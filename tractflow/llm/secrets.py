@@ -1,10 +1,11 @@
 """Secret scan: a random forest tells keys and passwords from harmless look-alikes.
 
-Candidates are long tokens anywhere, and whole values of 8 characters or more that a credential's name introduces.
+Candidates are long tokens anywhere, dotted ones included; values that a credential's name introduces; passwords in
+addresses; and whole blocks of private keys.
 
 The forest sees a candidate's length, how usual its letter transitions are on the whole and where they are least so,
-how much of it dictionary words cover, the path it was found under, and the words before it. It learns from labelled
-findings.
+how much of it dictionary words cover, and what the words before it and in its path say. It learns from labelled
+findings, which also teach what those words say.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ import math
 import random
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import accumulate
 from operator import sub
@@ -26,27 +27,54 @@ from pyspark.sql import functions as F
 
 from tractflow.llm.frames import each_batch, with_column
 
-CANDIDATE = re.compile(r"(?<![0-9A-Za-z_+/-])[0-9A-Za-z_+/-]{16,}={0,2}(?![0-9A-Za-z_+/=-])", re.ASCII)
-#: Words that name a credential, and words that name something harmless of the same looks.
+#: Words that name a credential: what follows them and a sign is worth judging.
 CREDENTIAL = re.compile(r"token|secret|passw|pwd|api.?key|access.?key|private.?key|auth|credential|bearer", re.IGNORECASE)
-HARMLESS = re.compile(r"commit|sha\d|md5|checksum|digest|etag|revision|example|sample|placeholder|dummy|uuid|hash", re.IGNORECASE)
 #: Between a name and its value, and a name of a credential right before that, with a closing quote or bracket perhaps.
-SIGN = re.compile(r"=>|[:=]+")
+SIGN = re.compile(r"=>|[:=]+|(?<=\s)(?:is|was)(?=\s)")
 NAME = re.compile(rf"(?:{CREDENTIAL.pattern})[\w.-]*\\?[\"'`]?\]?[ \t]*$", re.IGNORECASE)
-#: A value up to its closing quote; without one up to white space, a quote, a tag or the next parameter, less the
-#: punctuation that closes a sentence or list. Not a value is another credential's name with its own value.
-VALUE = re.compile(
-    rf"""[ \t]*(?![\w.-]{{0,40}}(?:{CREDENTIAL.pattern})[\w.-]{{0,40}}[:=]+[^\s:=])"""
-    r"""(?:(?P<quote>\\?["'`])(?P<quoted>(?:(?!(?P=quote))(?:\\.|[^\\\n])){8,}+)(?P=quote)"""
-    r"""|(?:\\?["'`]){0,3}(?P<bare>(?:(?![&;,][\w.-]+[:=]|</?[a-z])[^\s"'`]){8,})(?<![,;.)\]}]))""",
-    re.IGNORECASE,
-)
+#: A private key with its first and last line, and the password in ``scheme://user:password@host``.
+KEY_BLOCK = re.compile(r"-----BEGIN ([A-Z0-9 ]*PRIVATE KEY[A-Z ]*)-----.*?-----END \1-----", re.DOTALL)
+ADDRESS = re.compile(r"://[^\s/:@\"'<>]*:(?P<password>[^\s/@\"'<>]+)@")
+
+
+class Candidates:
+    """Where a text may hold secrets: tokens of ``token`` characters or more, and values of ``value`` or more."""
+
+    def __init__(self, token: int = 16, value: int = 8):
+        own = rf"[0-9A-Za-z_+/-]{{{token},}}={{0,2}}"
+        dotted = rf"[0-9A-Za-z_-]{{{value},}}(?:\.[0-9A-Za-z_-]{{{value},}})+"
+        self.tokens = re.compile(rf"(?<![0-9A-Za-z_+/.-])(?:{dotted}|{own})(?![0-9A-Za-z_+/=-])|(?<=\.){own}(?![0-9A-Za-z_+/=-])", re.ASCII)
+        self.least = value
+        # A value up to its closing quote; without one up to white space, a quote, a tag or the next parameter, less the
+        # punctuation that closes a sentence or list. Not a value is another credential's name with its own value.
+        self.value = re.compile(
+            rf"""[ \t]*(?![\w.-]{{0,40}}(?:{CREDENTIAL.pattern})[\w.-]{{0,40}}[:=]+[^\s:=])"""
+            rf"""(?:(?P<quote>\\?["'`])(?P<quoted>(?:(?!(?P=quote))(?:\\.|[^\\\n])){{{value},}}+)(?P=quote)"""
+            rf"""|(?:\\?["'`]){{0,3}}(?P<bare>(?:(?![&;,][\w.-]+[:=]|</?[a-z])[^\s"'`]){{{value},}})(?<![,;.)\]}}]))""",
+            re.IGNORECASE,
+        )
+
+    def values(self, text: str) -> Iterator[tuple[int, int]]:
+        """Where the values lie that a credential's name and a sign introduce."""
+        end = 0
+        for sign in SIGN.finditer(text):
+            if sign.start() >= end and NAME.search(text, max(0, sign.start() - BEFORE), sign.start()) and (found := self.value.match(text, sign.end())):
+                start, end = found.span(found.lastgroup)
+                yield start, end
+
+    def __call__(self, text: str) -> list[tuple[int, int]]:
+        """All candidates by their start, the longest first."""
+        found = {*self.values(text), *(x.span() for x in self.tokens.finditer(text)), *(x.span() for x in KEY_BLOCK.finditer(text))}
+        found |= {x.span("password") for x in ADDRESS.finditer(text) if len(x["password"]) >= self.least}
+        return sorted(found, key=lambda x: (x[0], -x[1]))
+
+
 #: Stands in for a key in instructions.
 PLACEHOLDER = re.compile(r"your[_-]|change.?me|placeholder|example|dummy|(.)\1{7}", re.IGNORECASE)
 #: Says where a value is to be found: a gap to fill in, a variable, a call, an address or an attribute.
 REFERENCE = re.compile(r"\$?[{(<%]+ ?[\w. -]+ ?[)}>%]*$|\$[A-Z_]+$|[A-Za-z_.]+[(\[][\w.,]*$|[a-z]+://[^@]*$|[A-Za-z_]+(\.[A-Za-z_]+)+$")
 KINDS = [re.compile(x) for x in ("[a-z]", "[A-Z]", "[0-9]", r"[^\w\s]")]
-EXAMPLE_PATH = re.compile(r"test|example|sample|docs|fixture|mock", re.IGNORECASE)
+_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 BEFORE = 40
 #: Letter transitions in the least usual stretch of a candidate, which shows a key within a long path.
 STRETCH = 16
@@ -63,10 +91,25 @@ class Finding:
     secret: bool
 
 
+def evidence(findings: Iterable[tuple[str, bool]], least: int = 20) -> dict[str, float]:
+    """What the words of a text say about the secrecy of what follows: the logarithm of their odds against the average.
+
+    Words in fewer than ``least`` findings say nothing, so that no finding vouches for itself.
+    """
+    secret, harmless = Counter(), Counter()
+    for text, is_secret in findings:
+        (secret if is_secret else harmless).update({x.lower() for x in _WORD.findall(text)} | {""})
+    usual = math.log((secret[""] + 1) / (harmless[""] + 1))
+    words = {w for w in (secret | harmless) if w and secret[w] + harmless[w] >= least}
+    return {w: math.log((secret[w] + 1) / (harmless[w] + 1)) - usual for w in words}
+
+
 class Features:
     """Turns findings into numbers, with letter transitions and a dictionary learned from ordinary texts."""
 
-    def __init__(self, texts: list[str]):
+    def __init__(self, texts: list[str], findings: list[Finding]):
+        self.before = evidence((x.before[-BEFORE:], x.secret) for x in findings)
+        self.path = evidence((x.path or "", x.secret) for x in findings)
         words = Counter(w for text in texts for w in re.findall(r"[^\W\d_]+", text.lower()))
         self.dictionary = {w for w, n in words.items() if n > 1 and len(w) > 2}
         pairs = Counter(p for w, n in words.items() for p in zip(w, w[1:]) for _ in range(min(n, 50)))
@@ -89,6 +132,7 @@ class Features:
         usual = [self.transitions.get(p, -8.0) for p in zip(text, text[1:])]
         sums = [0.0, *accumulate(usual)]
         width = min(STRETCH, len(usual))
+        said = [self.before.get(x.lower(), 0.0) for x in _WORD.findall(before)]
         return [
             float(len(candidate)),
             sums[-1] / len(usual),
@@ -96,13 +140,13 @@ class Features:
             self.covered(text),
             sum(map(str.isdigit, text)) / len(text),
             len(set(candidate)) / min(len(candidate), 64),
-            float(bool(CREDENTIAL.search(before))),
-            float(bool(HARMLESS.search(before))),
+            max(said, default=0.0),
+            min(said, default=0.0),
             float(before.rstrip("\"' ").endswith(("=", ":"))),
             float(bool(PLACEHOLDER.search(candidate))),
             float(bool(REFERENCE.match(candidate))),
             float(sum(bool(x.search(candidate)) for x in KINDS)),
-            float(bool(EXAMPLE_PATH.search(path or ""))),
+            sum(self.path.get(x.lower(), 0.0) for x in _WORD.findall(path or "")),
         ]
 
 
@@ -142,22 +186,24 @@ class Forest:
         return total / len(self.trees)
 
 
-def example_findings(texts: list[str], count: int = 6000, seed: int = 42) -> list[Finding]:
+def example_findings(texts: list[str], count: int = 8000, seed: int = 42) -> list[Finding]:
     """Labelled findings with made-up keys and look-alikes, written into contexts from ordinary texts.
 
-    Secrets are random hexadecimal, base64 and alphanumeric strings and passwords that a credential's name introduces,
-    some at the end of a path. Harmless are checksums and ids under their own names, placeholders, long words, paths and
-    names made of words, and under a credential's name words, sentences, variables, calls and addresses.
+    Secrets are random hexadecimal, base64 and alphanumeric strings, some in parts joined by dots or at the end of a path,
+    passwords that a credential's name or an address introduces, and blocks of private keys. Harmless are checksums and ids
+    under their own names, placeholders, long words, paths and names made of words, and where secrets are to be expected
+    words, sentences, variables, calls and addresses.
     """
     rng = random.Random(seed)
-    words = [w for text in texts for w in text.split()[:200]] or ["text"]
+    words = [w for text in texts for w in text.split()] or ["text"]
     plain = [w for w in words if w.isalpha()] or ["text"]
     alphabet = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"
     signs = "!@#$%^&*+-_.?"
 
     def key() -> str:
         raw = rng.randbytes(rng.choice((16, 20, 24, 32)))
-        return rng.choice((raw.hex(), base64.b64encode(raw).decode(), "".join(rng.choices(alphabet, k=rng.randint(20, 48)))))
+        dotted = ".".join("".join(rng.choices(alphabet + "-_", k=rng.randint(16, 120))) for _ in range(3))
+        return rng.choice((raw.hex(), base64.b64encode(raw).decode(), "".join(rng.choices(alphabet, k=rng.randint(20, 48))), dotted))
 
     def password() -> str:
         word = joined("", 5)[:10]
@@ -176,55 +222,64 @@ def example_findings(texts: list[str], count: int = 6000, seed: int = 42) -> lis
             text += (sign if text else "") + rng.choice(plain)
         return text
 
-    names = ("token", "secret", "password", "api_key", "access_key", "auth_token", "client_secret", "private_key", "credential")
-    others = ("commit", "sha256", "md5", "checksum", "digest", "etag", "revision", "uuid", "hash")
+    def block(body: str) -> str:
+        kind = rng.choice(("RSA PRIVATE KEY", "PRIVATE KEY", "EC PRIVATE KEY", "OPENSSH PRIVATE KEY"))
+        return f"-----BEGIN {kind}-----\n{body}\n-----END {kind}-----"
+
+    names = (
+        "token", "secret", "password", "passwd", "pwd", "api_key", "apikey", "access_key", "auth_token", "client_secret", "private_key",
+        "credential", "Authorization: Bearer", "authorization",
+    )
+    others = (
+        "commit", "sha256", "md5", "checksum", "digest", "etag", "revision", "uuid", "hash", "example", "sample", "placeholder", "dummy",
+    )
     found = []
     for i in range(count):
         context = " ".join(rng.choices(words, k=4)) + " "
         path = rng.choice(("src", "app/config", "web", "tests/data", "docs/example"))
-        given = rng.choice((" = ", ": ", "=", ' = "', ': "'))
-        kind = i % 12
+        given = rng.choice((" = ", ": ", "=", ' = "', ': "', " is ", " "))
+        kind = i % 16
         if kind < 4:
             start = joined("/", rng.randint(16, 1000)) + "/" if rng.random() < 0.1 else ""
             finding = Finding(context + rng.choice(names) + given, start + key(), path, True)
-        elif kind == 4:
+        elif kind < 6:
             finding = Finding(context + rng.choice(others) + rng.choice((given, " ")), rng.randbytes(rng.choice((16, 20, 32))).hex(), path, False)
-        elif kind == 5:
+        elif kind == 6:
             filler = rng.choice(("x" * rng.randint(16, 40), "your_" + joined("_"), joined("-"), "0" * rng.randint(16, 40)))
             finding = Finding(context + rng.choice(names) + given, filler, path, False)
-        elif kind < 10:
-            secret = kind < 8
+        elif kind < 11:
+            secret = kind < 9
             finding = Finding(context + rng.choice(names) + given, password() if secret else harmless(), path, secret)
+        elif kind < 13:
+            before = f"{context}{rng.choice(('postgres', 'mysql', 'https', 'amqp', 'redis'))}://{rng.choice((rng.choice(plain), 'admin', 'user', ''))}:"
+            gap = rng.choice((joined("", 8), joined("-", 8), "password", "${" + joined("_", 8).upper() + "}"))
+            finding = Finding(before, gap if kind == 11 else password().replace("@", "!"), path, kind == 12)
+        elif kind == 13:
+            secret = rng.random() < 0.7
+            lines = [base64.b64encode(rng.randbytes(48)).decode() for _ in range(rng.randint(1, 30))]
+            finding = Finding(context, block("\n".join(lines) if secret else rng.choice(("...", joined(" "), joined("_")))), path, secret)
         else:
-            finding = Finding(context + rng.choice(("", given)), joined(rng.choice(("", "", "_", "/", "-"))), path, False)
+            finding = Finding(context + rng.choice(("", given)), joined(rng.choice(("", "", "_", "/", "-", "."))), path, False)
         found.append(finding)
     return found
 
 
-def values(text: str) -> Iterator[tuple[int, int]]:
-    """Where the values lie that a credential's name and = or : introduce."""
-    end = 0
-    for sign in SIGN.finditer(text):
-        if sign.start() >= end and NAME.search(text, max(0, sign.start() - BEFORE), sign.start()) and (found := VALUE.match(text, sign.end())):
-            start, end = found.span(found.lastgroup)
-            yield start, end
-
-
 class Scanner:
     """Finds candidates in a text and gives each its probability of being a secret.
 
-    A long token within a value is a candidate of its own only if it is likelier than the value.
+    A candidate within another is one of its own only if it is likelier than the whole.
     """
 
-    def __init__(self, texts: list[str], findings: list[Finding] | None = None):
+    def __init__(self, texts: list[str], findings: list[Finding] | None = None, token: int = 16, value: int = 8):
         findings = findings or example_findings(texts)
-        self.features = Features(texts)
+        self.candidates = Candidates(token, value)
+        self.features = Features(texts, findings)
         rows = np.array([self.features(x.before[-BEFORE:], x.candidate, x.path) for x in findings])
         self.forest = Forest(rows, np.array([x.secret for x in findings], float))
 
     def __call__(self, text: str | None, path: str | None = None) -> Iterator[tuple[int, int, float]]:
         text, last, whole = text or "", 0, 0.0
-        for start, end in sorted({*values(text), *(x.span() for x in CANDIDATE.finditer(text))}, key=lambda x: (x[0], -x[1])):
+        for start, end in self.candidates(text):
             score = self.forest(self.features(text[max(0, start - BEFORE) : start], text[start:end], path))
             if start >= last or score > whole:
                 yield start, end, score
@@ -232,17 +287,22 @@ class Scanner:
                 last, whole = end, score
 
 
-def scanner(docs: DataFrame, findings: list[Finding] | None = None, rows: int = 1000, longest: int = 20_000) -> Scanner:
-    """A scanner that knows the words of at most ``rows`` texts of up to ``longest`` characters.
+def scanner(
+    docs: DataFrame, findings: list[Finding] | None = None, rows: int = 1000, piece: int = 4000, token: int = 16, value: int = 8
+) -> Scanner:
+    """A scanner that knows the words of ``rows`` texts: those with the smallest hashed doc_id.
 
-    Those are the ones with the smallest hashed doc_id, among about ``4 * rows`` texts of any length. Without labelled
-    ``findings`` it learns from made-up ones.
+    Of a text longer than ``piece`` characters it reads that many, from a place that the hash gives. Without labelled
+    ``findings`` it learns from made-up ones. Tokens shorter than ``token`` and values shorter than ``value`` characters
+    are never candidates.
     """
-    drawn = docs.where((F.length("text") <= longest) & F.col("doc_id").isNotNull()).select("doc_id", "text")
     place, share = F.xxhash64("doc_id"), 4 * rows / max(1, docs.count())
+    drawn = docs.where("doc_id is not null and text is not null")
     if share < 1:  # otherwise every task would send its own ``rows`` texts to the driver
         drawn = drawn.where(place < int((share - 0.5) * 2**64))
-    return Scanner([x.text for x in drawn.orderBy(place, "doc_id", "text").limit(rows).collect()], findings)
+    start = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.greatest(F.length("text") - piece, F.lit(0)) + 1).cast("int") + 1
+    pieces = drawn.select("doc_id", F.substring("text", start, F.lit(piece)).alias("text"))
+    return Scanner([x.text for x in pieces.orderBy(place, "doc_id", "text").limit(rows).collect()], findings, token, value)
 
 
 def findings(docs: DataFrame, scan: Scanner, least: float = 0.5) -> DataFrame:

@@ -1,15 +1,14 @@
 """Benchmark decontamination: find and remove passages of test items in training documents.
 
-Test items are cut into windows of ``width`` consecutive words, which form a hash set that every task gets. The
-words of a document are looked up once; windows whose words all occur in test items are looked up in the set,
-which compares them word by word.
+Test items are cut into windows of ``width`` consecutive words. Every task gets the set of their hashes, as one sorted
+array, and the items' words. The windows of a document are looked up by hash, and each hit is compared word by word.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Callable
-from itertools import repeat
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -27,29 +26,59 @@ def words(text: bytes) -> list[bytes]:
     return text.translate(_LOWER).split()
 
 
+def window_hashes(codes: np.ndarray, length: int) -> np.ndarray:
+    """A 64-bit hash of each ``length`` neighbouring words, from the words' own hashes."""
+    found = np.zeros(max(0, len(codes) - length + 1), np.uint64)
+    for place in range(length if len(found) else 0):
+        found = (found ^ codes[place : place + len(found)]) * np.uint64(0x9E3779B97F4A7C15)
+        found ^= found >> np.uint64(29)
+    return found
+
+
+def _codes(found: list[bytes]) -> np.ndarray:
+    return np.fromiter(map(crc32, found), np.uint64, len(found))
+
+
 class Windows:
-    """The windows of test items: by length, the items that hold each window, keyed by its words' numbers."""
+    """The windows of test items: for each length, sorted hashes and where the windows start in the items' words.
+
+    A window takes 12 bytes besides the text, so that 32 MB of items fit into about 100 MB.
+    """
 
     def __init__(self, items: list[tuple[str | None, bytes]], width: int):
-        self.numbers: dict[bytes, int] = {}
-        self.items: dict[int, dict[tuple[int, ...], set[str | None]]] = {}
-        for item, text in items:
-            found = [self.numbers.setdefault(x, len(self.numbers) + 1) for x in words(text)]
-            length = min(width, len(found))
-            for start in range(len(found) - length + 1 if found else 0):
-                self.items.setdefault(length, {}).setdefault(tuple(found[start : start + length]), set()).add(item)
+        self.items = [item for item, _ in items]
+        lines, ends, place = [], [], 0
+        parts: dict[int, list[tuple[np.ndarray, np.ndarray]]] = {}
+        for _, text in items:
+            found = words(text)
+            if found:
+                length = min(width, len(found))
+                starts = place + np.cumsum([0, *(len(x) + 1 for x in found[: len(found) - length])])
+                parts.setdefault(length, []).append((window_hashes(_codes(found), length), starts.astype(np.uint32)))
+            lines.append(b" ".join(found))
+            place += len(lines[-1]) + 1
+            ends.append(place)
+        self.words, self.ends = b"\n".join([*lines, b""]), np.array(ends, np.int64)
+        self.windows: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+        for length, found in parts.items():
+            hashes = np.concatenate([x[0] for x in found])
+            order = np.argsort(hashes, kind="stable")
+            self.windows[length] = hashes[order], np.concatenate([x[1] for x in found])[order]
 
     def search(self, text: bytes) -> tuple[int, np.ndarray, set[str | None]]:
         """A text's number of words, which of them lie in a window's occurrence, and the items of those windows."""
         found = words(text)
-        numbers = np.fromiter(map(self.numbers.get, found, repeat(0)), np.int64, len(found))
-        known = np.concatenate([[0], np.cumsum(numbers > 0)])
-        hit, items = np.zeros(len(found), bool), set()
-        for length, windows in self.items.items():
-            for start in np.flatnonzero(known[length:] - known[:-length] == length).tolist():
-                if held := windows.get(tuple(numbers[start : start + length].tolist())):
+        codes, hit, items = _codes(found), np.zeros(len(found), bool), set()
+        for length, (hashes, starts) in self.windows.items():
+            looked_up = window_hashes(codes, length)
+            first = np.searchsorted(hashes, looked_up)
+            for start in np.flatnonzero(hashes[np.minimum(first, len(hashes) - 1)] == looked_up).tolist():
+                window, place = b" ".join(found[start : start + length]), int(first[start])
+                same = starts[place : place + int(np.searchsorted(hashes[place:], looked_up[start], "right"))].tolist()
+                same = [x for x in same if self.words.startswith(window, x) and self.words[x + len(window)] in b" \n"]
+                if same:
                     hit[start : start + length] = True
-                    items |= held
+                    items.update(self.items[i] for i in np.searchsorted(self.ends, same, "right").tolist())
         return len(found), hit, items
 
 
@@ -142,4 +171,6 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, width: int = 10, remove
             return batch.filter(pa.array([not windows.value.search(x)[1].any() for x in texts(batch, "text")], pa.bool_()))
 
         docs = each_batch(docs, cleaned, docs.schema)
+        if len(blocks) > 1:  # or the workers of all blocks would run at once
+            docs = stored(docs, "contamination")
     return docs

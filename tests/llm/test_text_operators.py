@@ -288,3 +288,16 @@ def test_neighbouring_words_are_learned_from_findings():
     said = [("our zorblax ", True)] * 30 + [("our build ", False)] * 30 + [("rare ", True)]
     found = secrets.evidence(said)
     assert found["zorblax"] > 2 > -2 > found["build"] and abs(found["our"]) < 0.1 and "rare" not in found
+
+
+def test_numbers_are_no_letters_and_marks_belong_to_words():
+    assert [language.letters(x) for x in (None, "½ ² Ⅷ 12 _-", "\u0301")] == [b"", b"", b""]
+    assert language.letters("हिन्दी, Cafe\u0301 3²!") == "हिन्दी cafe\u0301".encode()
+
+
+def test_a_common_language_is_sampled_like_a_rare_one(spark):
+    word = "translate(string(id + 10000), '0123456789', 'abcdefghij')"
+    table = spark.range(3000).selectExpr("id AS doc_id", f"{word} AS text", "if(id < 2900, 'aa', 'bb') AS lang")
+    smallest = {x.text for x in table.where("lang = 'aa'").orderBy(F.xxhash64("doc_id")).limit(20).collect()}
+    found = language.dictionaries(table, rows=20)
+    assert set(found["aa"].decode().split()) == smallest and len(found["bb"].split()) == 20

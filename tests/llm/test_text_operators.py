@@ -238,7 +238,7 @@ def test_cascade_is_exact_over_its_universe(spark):
 def test_templates(spark):
     render = chat.Template("{% for m in all %}{% if m.a == 'x' and not m.b %}[{{ 'k' + 'v' }}]{% elif m.b %}{% generation %}{{ m.a }}{% endgeneration %}{% else %}-{% endif %}{% endfor %}.", {})
     assert render(all=[{"a": "x", "b": ""}, {"a": "yy", "b": "1"}, {"a": "z", "b": ""}]) == ("[kv]yy-.", [(4, 6)])
-    for wrong in ("{{ ().__class__ }}", "{{ open('x') }}", "{{ [x for x in y] }}", "{% if a %}", "{% endfor %}", "{{ a[0] }}"):
+    for wrong in ("{{ ().__class__ }}", "{{ open('x') }}", "{{ [x for x in y] }}", "{% if a %}", "{% endfor %}", "{% %}", "{{ a[0] }}"):
         with pytest.raises(ValueError):
             chat.Template(wrong)(a="")
 

@@ -143,7 +143,7 @@ class Template:
                     constant(str(value.value))
                 else:
                     steps.append(lambda names, out, value=value: out.append(str(value(names))))
-            elif source.split()[0] in ends:
+            elif source.split(maxsplit=1)[:1] and source.split()[0] in ends:
                 return self._sequence(steps), source
             elif source.startswith("for "):
                 steps.append(self._loop(source))

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tractflow.llm.frames import each_batch, stored, texts, with_column
+from tractflow.llm.frames import each_batch, shared, stored, texts, with_column
 
 _WORD = re.compile(rb"[0-9A-Za-z\x80-\xff]+")
 _LOWER = bytes(c if _WORD.match(bytes([c])) else 32 for c in range(256)).lower()
@@ -101,10 +101,10 @@ def contamination(docs: DataFrame, benchmark: DataFrame, width: int = 10, block_
     found = docs.select("doc_id", "text", F.lit(0).cast("long").alias("n_words"), F.lit(b"").alias("hit"), F.array().cast("array<string>").alias("items"))
     blocks = _blocks(benchmark, width, block_bytes)
     for block in blocks:
-        windows = docs.sparkSession.sparkContext.broadcast(block())
+        windows = shared(docs.sparkSession, block())
 
         def searched(batch: pa.RecordBatch, windows=windows) -> pa.RecordBatch:
-            rows = [windows.value.search(x) for x in texts(batch, "text")]
+            rows = [windows().search(x) for x in texts(batch, "text")]
             before = zip(batch.column("hit").to_pylist(), batch.column("items").to_pylist())
             both = [((hit | np.frombuffer(h, bool)) if h else hit, (items - {None}) | set(i)) for (_, hit, items), (h, i) in zip(rows, before)]
             batch = with_column(batch, "n_words", pa.array([x[0] for x in rows], pa.int64()))
@@ -133,10 +133,10 @@ def _without_spans(docs: DataFrame, blocks: list[Callable[[], Windows]]) -> Data
     name = "_".join([*docs.columns, "hit"])
     marked = docs.withColumn(name, F.lit(None).cast("binary"))
     for block in blocks:
-        windows = docs.sparkSession.sparkContext.broadcast(block())
+        windows = shared(docs.sparkSession, block())
 
         def searched(batch: pa.RecordBatch, windows=windows) -> pa.RecordBatch:
-            hits = [windows.value.search(x)[1] for x in texts(batch, "text")]
+            hits = [windows().search(x)[1] for x in texts(batch, "text")]
             both = [hit | np.frombuffer(h, bool) if h else hit for hit, h in zip(hits, batch.column(name).to_pylist())]
             return with_column(batch, name, pa.array([x.tobytes() for x in both], pa.binary()))
 
@@ -165,10 +165,10 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, width: int = 10, remove
     if remove == "spans":
         return _without_spans(docs, blocks)
     for block in blocks:
-        windows = docs.sparkSession.sparkContext.broadcast(block())
+        windows = shared(docs.sparkSession, block())
 
         def cleaned(batch: pa.RecordBatch, windows=windows) -> pa.RecordBatch:
-            return batch.filter(pa.array([not windows.value.search(x)[1].any() for x in texts(batch, "text")], pa.bool_()))
+            return batch.filter(pa.array([not windows().search(x)[1].any() for x in texts(batch, "text")], pa.bool_()))
 
         docs = each_batch(docs, cleaned, docs.schema)
         if len(blocks) > 1:  # or the workers of all blocks would run at once

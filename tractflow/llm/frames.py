@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -19,6 +20,18 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(write_parquet(df, run_dir(spark, name)))
 
 
+def shared(spark: SparkSession, value: object) -> Callable[[], object]:
+    """A function that gives tasks a broadcast value, with the code of its class; each task unpacks it once."""
+    raw, kept = spark.sparkContext.broadcast(cloudpickle.dumps(value)), []
+
+    def get() -> object:
+        if not kept:
+            kept.append(cloudpickle.loads(raw.value))
+        return kept[0]
+
+    return get
+
+
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 

@@ -18,12 +18,12 @@ from tractflow.llm.frames import stored
 def sign_codes(vectors: DataFrame, id_column: str, column: str) -> DataFrame:
     """(id, code) of every vector: a bit for each positive component, in segments of about log2(rows) bits.
 
-    Rows without an id or a vector are left out. Missing components count as not positive.
+    Rows without an id or a vector are left out. Missing components and NaN count as not positive.
     """
     rows = vectors.where(F.col(id_column).isNotNull() & F.col(column).isNotNull()).select(F.col(id_column).alias("id"), F.col(column).alias("vector"))
     size, dimension = rows.agg(F.count("*"), F.max(F.size("vector"))).first()
     width = min(dimension or 1, 24, max(4, round(math.log2(size + 2))))
-    bits = [F.when(F.get("vector", F.lit(i)) > 0, F.lit(1 << i % width)).otherwise(0) for i in range(dimension or 1)]
+    bits = [F.when(F.nanvl(F.get("vector", F.lit(i)), F.lit(0.0)) > 0, F.lit(1 << i % width)).otherwise(0) for i in range(dimension or 1)]
     segments = [sum(bits[i : i + width][1:], bits[i]) for i in range(0, len(bits), width)]
     return rows.select("id", F.array(*segments).alias("code"))
 
@@ -33,6 +33,20 @@ def _first(rows: DataFrame, key: str, count: int, *order: str) -> DataFrame:
     return rows.withColumn("rank", place).where(F.col("rank") <= count)
 
 
+def _probes(queries: DataFrame, width: int, radius: int) -> DataFrame:
+    """(query, segment, value): all values that differ from the query's own in ``radius`` bits of a segment.
+
+    Bits are flipped one after the other in rising order, a step of the plan each, so that no list of patterns is needed.
+    Few queries make many probes; they are dealt out first, a segment at a time.
+    """
+    tasks = int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows = queries.select("query", F.posexplode("query").alias("segment", "value")).repartition(tasks, "query", "segment").withColumn("bit", F.lit(-1))
+    for _ in range(radius):
+        flipped = rows.where(F.col("bit") < width - 1).select("query", "segment", "value", F.explode(F.sequence(F.col("bit") + 1, F.lit(width - 1))).alias("bit"))
+        rows = flipped.withColumn("value", F.expr("value ^ shiftleft(1, bit)"))
+    return rows.drop("bit")
+
+
 def nearest(codes: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     """(query_id, neighbour_id, distance, rank): the k rows of ``codes`` closest to each id of ``queries``, itself left out.
 
@@ -52,10 +66,8 @@ def nearest(codes: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     active = asked.select(F.col("code").alias("query")).distinct()
     best = done = None
     for radius in range(width + 1):
-        near = F.array(*[F.lit(x) for x in range(1 << width) if x.bit_count() == radius])
-        probes = active.select("query", F.posexplode("query").alias("segment", "own")).select("query", "segment", F.explode(near).alias("flip"), "own")
         # Probes come from a small table but grow with the radius, so the planner must not take them for a small side.
-        met = probes.withColumn("value", F.col("own").bitwiseXOR(F.col("flip"))).join(index.hint("merge"), ["segment", "value"])
+        met = _probes(active, width, radius).join(index.hint("merge"), ["segment", "value"])
         apart = met.withColumn("apart", F.zip_with("query", "code", lambda x, y: F.bit_count(x.bitwiseXOR(y))))
         # A code is met in several segments and radii; it counts where its segment differs least, the first such.
         once = apart.where((F.array_min("apart") == radius) & (F.array_position("apart", F.lit(radius)) == F.col("segment") + 1))

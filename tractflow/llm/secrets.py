@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tractflow.llm.frames import each_batch, with_column
+from tractflow.llm.frames import each_batch, shared, with_column
 
 #: Words that name a credential: what follows them and a sign is worth judging.
 CREDENTIAL = re.compile(r"token|secret|passw|pwd|api.?key|access.?key|private.?key|auth|credential|bearer", re.IGNORECASE)
@@ -310,10 +310,10 @@ def findings(docs: DataFrame, scan: Scanner, least: float = 0.5) -> DataFrame:
 
     A null text has none. Repeated rows repeat their findings.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(scan)
+    scanned = shared(docs.sparkSession, scan)
 
     def found(batch: pa.RecordBatch) -> pa.RecordBatch:
-        rows = [(i, *x) for i, (text, path) in enumerate(zip(batch.column("text").to_pylist(), batch.column("source").to_pylist())) for x in shared.value(text, path)]
+        rows = [(i, *x) for i, (text, path) in enumerate(zip(batch.column("text").to_pylist(), batch.column("source").to_pylist())) for x in scanned()(text, path)]
         place, start, end, score = zip(*rows) if rows else ((), (), (), ())
         columns = [batch.column("doc_id").take(pa.array(place, pa.int64())), pa.array(start, pa.int64()), pa.array(end, pa.int64()), pa.array(score, pa.float64()), pa.array([x >= least for x in score], pa.bool_())]
         return pa.record_batch(columns, ["doc_id", "start", "end", "score", "secret"])
@@ -324,11 +324,11 @@ def findings(docs: DataFrame, scan: Scanner, least: float = 0.5) -> DataFrame:
 
 def redact(docs: DataFrame, scan: Scanner, least: float = 0.5) -> DataFrame:
     """``docs`` with ``[secret]`` in place of every secret; all rows and columns stay."""
-    shared = docs.sparkSession.sparkContext.broadcast(scan)
+    scanned = shared(docs.sparkSession, scan)
 
     def cleaned(text: str | None, path: str | None) -> str | None:
         parts, last = [], 0
-        for start, end, score in shared.value(text, path):
+        for start, end, score in scanned()(text, path):
             if score >= least and start >= last:
                 parts += [text[last:start], MASK]
                 last = end

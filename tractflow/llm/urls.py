@@ -46,15 +46,15 @@ def keys(host: Column, path: Column, lengths: list[int]) -> Column:
 
 
 def _hit(level: int, words: list[int], hashes: int) -> Callable[[Column], Column]:
-    """Whether a Bloom filter accepts a key: all of its places are set in the filter's 64-bit words."""
-    bits = F.lit(words).cast("array<bigint>")
+    """Whether a Bloom filter accepts a key: all of its places are set in the filter's 64-bit words.
+
+    The words are one literal, which the optimizer turns into an array once, and all places look into the same one.
+    """
+    bits = F.split(F.lit(",".join(map(str, words))), ",").cast("array<bigint>")
 
     def accepted(key: Column) -> Column:
-        found = F.lit(True)
-        for i in range(hashes):
-            place = F.pmod(F.xxhash64(F.lit(level * 64 + i), key), F.lit(64 * len(words)))
-            found = found & (F.getbit(F.get(bits, F.shiftright(place, 6).cast("int")), F.pmod(place, F.lit(64)).cast("int")) == 1)
-        return found
+        places = F.array(*[F.pmod(F.xxhash64(F.lit(level * 64 + i), key), F.lit(64 * len(words))) for i in range(hashes)])
+        return F.forall(places, lambda place: F.getbit(F.get(bits, F.shiftright(place, 6).cast("int")), F.pmod(place, F.lit(64)).cast("int")) == 1)
 
     return accepted
 

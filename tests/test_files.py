@@ -9,6 +9,7 @@ from pyspark.sql import types as T
 
 from tractflow.sources import files
 from tractflow.sources.tables import read_table
+from tractflow.sources.writers import write_csv
 
 
 def test_csv_round_trip_keeps_nulls_and_leading_zeros(spark):
@@ -16,7 +17,7 @@ def test_csv_round_trip_keeps_nulls_and_leading_zeros(spark):
     schema = T.StructType([T.StructField("geoid", T.StringType()), T.StructField("v", T.DoubleType()),
                            T.StructField("year", T.IntegerType())])
     df = spark.createDataFrame([("005000100", 1.5, 2010), ("061000200", None, 2011)], schema)
-    files.write_csv(df, out, ["year"])
+    write_csv(df, out, ["year"])
     back = files.read_csv(spark, out, T.StructType(schema.fields[:2]))
     assert sorted(back.select("geoid", "v").collect()) == sorted(df.select("geoid", "v").collect())
 
@@ -30,6 +31,17 @@ def test_year_from_path(spark):
     assert sorted((r["year"], r["v"]) for r in df.collect()) == [(2010, 2010.0), (2011, 2011.0)]
 
 
+def test_year_is_not_taken_from_a_dated_parent_folder(spark):
+    root = tempfile.mkdtemp(prefix="loaded-1999-")
+    for folder, name in (("2018", "t"), ("all", "rents_2010_v2"), ("all", "none")):
+        os.makedirs(f"{root}/2021-03/{folder}", exist_ok=True)
+        with open(f"{root}/2021-03/{folder}/{name}.csv", "w") as fh:
+            fh.write(f"{folder}/{name}\n")
+    schema = T.StructType([T.StructField("k", T.StringType())])
+    df = files.with_year_from_path(files.read_csv(spark, f"{root}/2021-03/*", schema, header=False))
+    assert {r["k"]: r["year"] for r in df.collect()} == {"2018/t": 2018, "all/rents_2010_v2": 2010, "all/none": None}
+
+
 def test_lines_and_codebook(spark):
     path = os.path.join(tempfile.mkdtemp(prefix="codebook-"), "codebook.txt")
     with open(path, "w") as fh:

@@ -112,7 +112,8 @@ def _pass(data: DataFrame, params: dict, remaps: dict, derivatives: bool) -> dic
     Hessian. The pieces are added on the executors in a tree, then on the driver.
     """
     shipped = {g: (list(map(float, th)), list(map(float, bt))) for g, (th, bt) in params.items()}
-    maps = {g: remaps[g] for g in params}
+    ranks = {g: np.array([remaps[g].get(r, -1) for r in range(max(remaps[g]) + 1)]) for g in params}
+    columns = [c for c in data.columns if c.startswith("_x")]
 
     def per_partition(batches):
         acc = {}
@@ -123,8 +124,8 @@ def _pass(data: DataFrame, params: dict, remaps: dict, derivatives: bool) -> dic
                 if g not in shipped:
                     continue
                 th, bt = shipped[g]
-                y = np.array([maps[g][int(r)] for r in sub["_r"]], dtype=np.int64)
-                x = np.vstack(sub["_x"].to_numpy()) if bt else np.zeros((len(y), 0))
+                y = ranks[g][sub["_r"].to_numpy()]
+                x = sub[columns[: len(bt)]].to_numpy(np.float64)
                 ll, grad, hess = partition_terms(y, x, np.array(th), np.array(bt), derivatives)
                 if g in acc:
                     a_ll, a_g, a_h = acc[g]
@@ -182,6 +183,7 @@ def fit_ordinal_many(
             centre[c] = float(stats[f"m_{c}"] or 0.0)
             scale[c] = float(stats[f"s_{c}"] or 1.0) or 1.0
     level_arr = F.array(*[F.lit(v) for v in levels])
+    most = max((len(terms) for _, terms in specs.values()), default=0)
     rows = []
     for name, (label, terms) in specs.items():
         ok = F.array_position(level_arr, F.col(label)) > 0
@@ -190,8 +192,8 @@ def fit_ordinal_many(
         rows.append(F.struct(
             F.lit(name).alias("_g"),
             (F.array_position(level_arr, F.col(label)).cast("int") - 1).alias("_r"),
-            F.array(*[((F.col(c).cast("double") - centre[c]) / scale[c]) for c in terms]
-                    ).cast("array<double>").alias("_x"),
+            *[((F.col(terms[i]).cast("double") - centre[terms[i]]) / scale[terms[i]] if i < len(terms) else F.lit(0.0)).alias(f"_x{i}")
+              for i in range(most)],
             ok.alias("_ok"),
         ))
     data = df.select(F.inline(F.array(*rows))).where(F.col("_ok")).drop("_ok").persist()

@@ -23,9 +23,15 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType, header: bool
             .option("mode", "PERMISSIVE").csv(path))
 
 
-def with_year_from_path(df: DataFrame, pattern: str = r"(\d{4})", name: str = "year") -> DataFrame:
-    """Add the year found in each row's source file path (one scan over a folder of yearly files)."""
-    return df.withColumn(name, F.regexp_extract(F.col("_metadata.file_path"), pattern, 1).try_cast("int"))
+def with_year_from_path(df: DataFrame, pattern: str = r"(?<!\d)((?:19|20)\d{2})(?!\d)", name: str = "year") -> DataFrame:
+    """Add the year found in each row's source file path (one scan over a folder of yearly files).
+
+    It is looked for in the file's name, then in its folder's; folders further up, which may be dated too, don't count. For
+    the parts of a written table, its folder is the file.
+    """
+    path = F.regexp_replace(F.col("_metadata.file_path"), "/part-[^/]*$", "")
+    parts = [F.regexp_extract(path, place, 1) for place in ("([^/]*)$", "([^/]*)/[^/]*$")]
+    return df.withColumn(name, F.coalesce(*[F.regexp_extract(x, pattern, 1).try_cast("int") for x in parts]))
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -96,15 +102,6 @@ def copy_labels(source: DataFrame, target: DataFrame) -> DataFrame:
     return target
 
 
-def write_csv(df: DataFrame, path: str, partition_by: Sequence[str] | None = None, null_value: str = "NA") -> str:
-    """Write headed CSV with missing values spelled ``null_value``."""
-    writer = df.write.mode("errorifexists").option("header", True).option("nullValue", null_value)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.csv(path)
-    return path
-
-
 def geojson_features(df: DataFrame, geometry: str = "geometry", properties: Sequence[str] | None = None) -> DataFrame:
     """One GeoJSON Feature text per row, with the polygons as a MultiPolygon of [x, y] pairs."""
     properties = list(properties) if properties is not None else [c for c in df.columns if c != geometry]

@@ -14,9 +14,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tractflow.functions.constants import CLASS_LABELS
+from tractflow.functions.constants import CLASS_LABELS, PANEL_YEARS
 from tractflow.operators import classes as cl
 from tractflow.operators import effects as ef
+from tractflow.operators.matching import nearest_matches, standardised
 from tractflow.operators.ordinal import fit_ordinal_many
 from tractflow.operators.regression import (
     clustered_errors, model_moments, ols_from_moments, prune_collinear, t_two_sided_p,
@@ -245,6 +246,53 @@ def ordinal_logit_results(spark: SparkSession, folder: str, out_dir: str | None
     return spark.createDataFrame(rows, ORDINAL_SCHEMA)
 
 
+# Checks of the panel and of the effects.
+
+LIKENESS = ["total_pop", "white_pop", "black_pop", "college", "med_hh_inc"]
+
+
+def panel_gaps(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Per year and model variable: tract-years, those where it is missing, and those that it alone keeps from the models.
+
+    Every year has a row for every variable. ``sole_gap`` counts tract-years where no other covariate is missing; other
+    outcomes don't matter.
+    """
+    panel = materialise(spark, build_panel(Tables(spark, folder)), "gap_panel", out_dir)
+    names = F.array(*map(F.lit, [*OUTCOMES, *COVARIATES]))
+    gaps = F.size(F.filter(F.array(*COVARIATES), lambda x: x.isNull()))
+    values = F.arrays_zip(names.alias("variable"), F.array(*[F.col(c).cast("double") for c in (*OUTCOMES, *COVARIATES)]).alias("value"))
+    missing, others = F.col("value").isNull(), F.col("gaps") - F.col("variable").isin(COVARIATES).cast("int")
+    counts = panel.select("year", gaps.alias("gaps"), F.inline(values).alias("variable", "value")).groupBy("year", "variable").agg(
+        F.count(F.lit(1)).alias("tract_years"), F.count_if(missing).alias("missing"), F.count_if(missing & (others == 0)).alias("sole_gap"))
+    years = spark.range(1).select(F.explode(F.array(*map(F.lit, PANEL_YEARS))).alias("year"))
+    return years.select("year", F.explode(names).alias("variable")).join(F.broadcast(counts), ["year", "variable"], "left").fillna(0)
+
+
+def matched_effects(panel: DataFrame, pairs: DataFrame, outcomes: list[str] = OUTCOMES) -> DataFrame:
+    """(outcome, pairs, effect, std_err): how the changes of matched tracts differ between Pre and Post1."""
+    changes = panel.groupBy("geoid2010").agg(*[
+        (F.avg(F.when(F.col("period") == "Post1", F.col(o))) - F.avg(F.when(F.col("period") == "Pre", F.col(o)))).alias(o)
+        for o in outcomes])
+    other = changes.select(F.col("geoid2010").alias("match"), *[F.col(o).alias(f"_{o}") for o in outcomes])
+    both = pairs.join(changes, "geoid2010").join(other, "match")
+    stats = both.agg(*[f(F.col(o) - F.col(f"_{o}")).alias(f"{o}_{name}") for o in outcomes
+                       for name, f in (("n", F.count), ("mean", F.avg), ("sd", F.stddev_samp))])
+    return stats.select(F.inline(F.array(*[F.struct(
+        F.lit(o).alias("outcome"), F.col(f"{o}_n").alias("pairs"), F.col(f"{o}_mean").alias("effect"),
+        (F.col(f"{o}_sd") / F.sqrt(f"{o}_n")).alias("std_err")) for o in outcomes])))
+
+
+def matched_controls(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """The policy's effect from pairs: each tract of the 2009 expansion and the unzoned tract most like it in 2009.
+
+    The pairs are written with their distance.
+    """
+    panel = materialise(spark, build_panel(Tables(spark, folder)), "matching_panel", out_dir)
+    before = standardised(panel.where((F.col("year") == 2009) & F.col("gea").isin(0, 1)), LIKENESS)
+    pairs = nearest_matches(before.where("gea = 1"), before.where("gea = 0"), "geoid2010", LIKENESS)
+    return matched_effects(panel, materialise(spark, pairs, "matched_pairs", out_dir))
+
+
 # Report tables.
 
 def yearly_outcome_means(panel: DataFrame, outcomes: list[str]) -> DataFrame:

@@ -56,7 +56,9 @@ class Candidates:
 
     def values(self, text: str) -> Iterator[tuple[int, int]]:
         """Where the values lie that a credential's name and a sign introduce."""
-        end = 0
+        small, end = text.lower(), 0
+        if not any(part in small for part in ("token", "secret", "passw", "pwd", "key", "auth", "credential", "bearer")):
+            return  # no name of a credential, as in nearly all texts
         for sign in SIGN.finditer(text):
             if sign.start() >= end and NAME.search(text, max(0, sign.start() - BEFORE), sign.start()) and (found := self.value.match(text, sign.end())):
                 start, end = found.span(found.lastgroup)

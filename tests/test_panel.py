@@ -87,6 +87,15 @@ def test_matches_do_not_depend_on_blocks(spark):
     assert one == many and len(one) == 40 and all(d == 0 and int(m) == min(x for x in range(40, 300) if x % 35 == int(k) % 35) for k, m, d in one)
 
 
+def test_treated_tracts_without_any_control_stay_unmatched(spark):
+    areas = spark.range(4).select(F.col("id").cast("string").alias("k"), F.col("id").cast("double").alias("a"))
+    nobody = areas.where("k = 'x'")
+    assert nearest_matches(areas, nobody, "k", ["a"]).count() == nearest_matches(nobody, areas, "k", ["a"]).count() == 0
+    panel_rows = spark.createDataFrame([("1", "Pre", 1.0)], "geoid2010 string, period string, gini double")
+    found = models.matched_effects(panel_rows, spark.createDataFrame([], "geoid2010 string, match string, distance double"), ["gini"])
+    assert [tuple(r) for r in found.collect()] == [("gini", 0, None, None)]
+
+
 def test_residuals_follow_control_growth(spark, folder, rows):
     found = {(r["outcome"], r["geoid2010"]): r for r in models.trend_residuals(spark, folder).collect()}
     outcome = "newcomers"

@@ -37,7 +37,7 @@ def nearest_matches(treated: DataFrame, candidates: DataFrame, key: str, measure
 
     def compared(wanted: pd.DataFrame, offered: pd.DataFrame) -> pd.DataFrame:
         if wanted.empty or offered.empty:
-            return pd.DataFrame({key: [], "match": [], "distance": []})
+            return pd.DataFrame({key: pd.Series(dtype=object), "match": pd.Series(dtype=object), "distance": pd.Series(dtype=float)})
         offered = offered.sort_values(key)
         points, best, far = offered[list(measures)].to_numpy(float), [], []
         for point in wanted[list(measures)].to_numpy(float):

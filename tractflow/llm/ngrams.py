@@ -29,8 +29,8 @@ from tractflow.llm.frames import small_batches, stored, texts
 
 #: Stands for the end of a text and, as a state, for its start. No word can contain a space.
 END = b" "
-PACK_BYTES = 4 << 20
-RANGE_BYTES = 12 << 20
+PACK_BYTES = 5 << 19
+RANGE_BYTES = 8 << 20
 
 
 def pack_bytes(numbers: np.ndarray) -> bytes:
@@ -75,7 +75,8 @@ def pack(docs: DataFrame, learned: Column) -> DataFrame:
                 continue
             raw = texts(batch, "text")
             tokens = [np.array([numbers.setdefault(w, len(numbers)) for w in x.lower().split()] + [0], np.int32) for x in raw]
-            held.append((batch.column("doc_id"), batch.column("learned"), tokens))
+            # Copies, since a slice of a column would keep the whole batch with its texts.
+            held.append((*(pa.array(batch.column(c).to_pylist(), batch.column(c).type) for c in ("doc_id", "learned")), tokens))
             size += sum(map(len, raw))
             if size >= PACK_BYTES:
                 yield flush()
@@ -111,7 +112,7 @@ def _ask(batches: Iterator[pa.RecordBatch], ranges: int) -> Iterator[pa.RecordBa
     """For each pack, kind of gram and range of hashes: the pack's hashes, as differences, and its counts."""
     width = np.uint64(min((1 << 64) - 1, (1 << 64) // ranges + 1))
     for batch in batches:
-        for row in batch.to_pylist():
+        for row in (batch.slice(i, 1).to_pylist()[0] for i in range(len(batch))):
             grams = Grams(row["tokens"], row["words"])
             found = []
             for kind, (hashes, counts) in enumerate(zip(grams.hashes, grams.counts(np.repeat(row["learned"], row["lengths"])))):

@@ -183,7 +183,14 @@ def scores(docs: DataFrame, learned: Column, prior: float = 300.0) -> DataFrame:
     ranges = max(1, -(-(size[0] or 0) * 2 // RANGE_BYTES))
     asked = packs.mapInArrow(lambda x: _ask(x, ranges), "pack string, kind int, part long, hashes binary, counts binary")
     schema = "pack string, kind int, part long, counts binary, n_tokens long, n_types long"
-    answers = stored(asked.groupBy("kind", "part").applyInPandas(_answer, schema), "ngram_counts")
+    # Packs are large rows: few of them make a batch, or a partition's packs would all be in memory at once.
+    conf, option = docs.sparkSession.conf, "spark.sql.execution.arrow.maxRecordsPerBatch"
+    usual = conf.get(option)
+    conf.set(option, "8")
+    try:
+        answers = stored(asked.groupBy("kind", "part").applyInPandas(_answer, schema), "ngram_counts")
+    finally:
+        conf.set(option, usual)
     n, v = answers.where("kind = 0").agg(F.coalesce(F.sum("n_tokens"), F.lit(0)), F.coalesce(F.sum("n_types"), F.lit(0))).first()
     kind = docs.schema["doc_id"].dataType.simpleString()
     both = packs.groupBy("pack").cogroup(answers.select("pack", "kind", "part", "counts").groupBy("pack"))

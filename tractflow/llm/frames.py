@@ -20,6 +20,18 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(write_parquet(df, run_dir(spark, name)))
 
 
+def stored_large_rows(df: DataFrame, name: str) -> DataFrame:
+    """``stored`` for rows of megabytes.
+
+    Parquet looks at the size of a page after a hundred rows at first. A page of a hundred such rows takes hundreds of
+    megabytes outside the heap to compress and read, so here it looks after each row.
+    """
+    spark, path = df.sparkSession, run_dir(df.sparkSession, name)
+    sizes = {"parquet.page.size.row.check.min": "1", "parquet.page.size.row.check.max": "1", "parquet.block.size.row.check.min": "1"}
+    df.write.mode("errorifexists").options(**sizes).parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def shared(spark: SparkSession, value: object) -> Callable[[], object]:
     """A function that gives tasks a broadcast value, with the code of its class; each task unpacks it once."""
     raw, kept = spark.sparkContext.broadcast(cloudpickle.dumps(value)), []

@@ -25,7 +25,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tractflow.llm.frames import small_batches, stored, texts
+from tractflow.llm.frames import small_batches, stored_large_rows, texts
 
 #: Stands for the end of a text and, as a state, for its start. No word can contain a space.
 END = b" "
@@ -178,12 +178,12 @@ def scores(docs: DataFrame, learned: Column, prior: float = 300.0) -> DataFrame:
     A-Z in lower case, and one end of text; ``n_known`` of them occur in training. ``base_score`` is the text's log10
     probability at the root alone, ``score`` that of the automaton. A null text is empty: it has just its end.
     """
-    packs = stored(pack(docs, learned), "ngram_packs")
+    packs = stored_large_rows(pack(docs, learned), "ngram_packs")
     size = packs.agg(F.sum(F.length("tokens")), F.count("*")).first()
     ranges = max(1, -(-(size[0] or 0) * 2 // RANGE_BYTES))
     asked = packs.mapInArrow(lambda x: _ask(x, ranges), "pack string, kind int, part long, hashes binary, counts binary")
     schema = "pack string, kind int, part long, counts binary, n_tokens long, n_types long"
-    answers = stored(asked.groupBy("kind", "part").applyInPandas(_answer, schema), "ngram_counts")
+    answers = stored_large_rows(asked.groupBy("kind", "part").applyInPandas(_answer, schema), "ngram_counts")
     n, v = answers.where("kind = 0").agg(F.coalesce(F.sum("n_tokens"), F.lit(0)), F.coalesce(F.sum("n_types"), F.lit(0))).first()
     kind = docs.schema["doc_id"].dataType.simpleString()
     both = packs.groupBy("pack").cogroup(answers.select("pack", "kind", "part", "counts").groupBy("pack"))

@@ -100,20 +100,24 @@ def test_automaton_scores_equal_the_formula(spark):
     table = docs(spark, texts)
     rows = [(r.doc_id, r.text) for r in table.collect()]
     split = lambda t: [w.translate({c: c + 32 for c in range(65, 91)}) for w in re.split(r"[\x20\x09-\x0D]+", t or "") if w] + [None]
-    one, two = collections.Counter(), collections.Counter()
+    one, two, three = collections.Counter(), collections.Counter(), collections.Counter()
     for i, t in rows:
         if i is not None and i % 2 == 0:
             one.update(split(t))
             two.update(zip([None, *split(t)], split(t)))
-    n, v, prior = sum(one.values()), len(one), 300.0
+            three.update(zip([None, *split(t)], split(t), split(t)[1:]))
+    n, v, m, k = sum(one.values()), len(one), 30.0, 4.0
     root = lambda w: (one[w] + 1) / (n + v + 1)
-    found = ngrams.scores(table, F.col("doc_id") % 2 == 0, prior).collect()
+    after_word = lambda a, w: (two[a, w] + m * root(w)) / (one[a] + m)
+    after_pair = lambda a, b, w: (three[a, b, w] + k * after_word(b, w)) / (two[a, b] + k)
+    found = ngrams.scores(table, F.col("doc_id") % 2 == 0, (m, k)).collect()
     assert len(found) == len(rows)
     for row in found:
         words = split(texts[row.doc_id] if row.doc_id is not None else "no id")
         assert (row.n_tokens, row.n_known, row.train_tokens) == (len(words), sum(one[w] > 0 for w in words), n)
         assert row.base_score == pytest.approx(sum(math.log10(root(w)) for w in words))
-        assert row.score == pytest.approx(sum(math.log10((two[a, w] + prior * root(w)) / (one[a] + prior)) for a, w in zip([None, *words], words)))
+        chances = [after_word(None, words[0]), *map(after_pair, [None, *words], words, words[1:])]
+        assert row.score == pytest.approx(sum(map(math.log10, chances)))
     assert ngrams.scores(table.limit(0), F.lit(True)).count() == 0
 
 

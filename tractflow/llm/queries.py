@@ -53,7 +53,7 @@ def benchmark_hits(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """The log-probability of every document under a bigram model of six sevenths of them."""
+    """The log-probability of every document under a trigram model of six sevenths of them."""
     found = ngrams.scores(table(spark, folder, "documents"), ~in_fold("doc_id", 7, 2))
     return found.select("doc_id", (~F.col("learned")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
 

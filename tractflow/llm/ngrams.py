@@ -33,8 +33,8 @@ from tractflow.llm.frames import small_batches, stored_large_rows, texts
 
 #: Stands for the end of a text and, as a state, for its start. No word can contain a space.
 END = b" "
-PACK_BYTES = 5 << 19
-RANGE_BYTES = 8 << 20
+PACK_BYTES = 4 << 20
+RANGE_BYTES = 12 << 20
 
 
 def pack_bytes(numbers: np.ndarray) -> bytes:
@@ -75,7 +75,7 @@ def pack(docs: DataFrame, learned: Column) -> DataFrame:
             numbers[END] = 0
             return pa.record_batch(columns)
 
-        for batch in small_batches(batches, "text"):
+        for batch in small_batches(batches, "text", PACK_BYTES // 4):
             if not len(batch):
                 continue
             raw = texts(batch, "text")

@@ -214,6 +214,13 @@ def test_neighbours_equal_brute_force(spark):
     assert hamming.nearest(codes.where("id < 3"), codes.where("id < 1"), k=5).count() == 2
 
 
+def test_no_segment_of_a_code_is_short(spark):
+    rng = np.random.default_rng(7)
+    codes = hamming.sign_codes(spark.createDataFrame([(i, x.tolist()) for i, x in enumerate(rng.normal(size=(600, 64)))], "id long, v array<double>"), "id", "v")
+    for values in zip(*(r.code for r in codes.collect())):  # a value that many codes share would meet them all in every probe
+        assert max(collections.Counter(values).values()) < 30
+
+
 def test_urls_follow_the_longest_rule(spark):
     rules = [urls.Rule("org", "/", "allow"), urls.Rule("x.org", "/es/", "block"), urls.Rule("x.org", "/en/1", "block"), urls.Rule("com", "/de/", "block")]
     given = [None, "", "x.org/es/", "http://X.ORG/es/1?a=b", "https://www.x.org/en/123#t", "https://www.x.org/en/2", "http://x.org", "ftp://a.com/de/", "http://a.com/DE/", "http://xorg/es/", "http://x.org?u=http://a.com/de/"]

@@ -3,11 +3,14 @@
 A code is cut into segments. Codes that differ in few bits agree almost wholly in one segment, so a query looks up
 the values near its own in each segment's index, first equal ones, then those one bit away, and so on. After radius
 r, every code within ``segments * (r + 1) - 1`` bits has been met; a query ends when its k-th neighbour lies within.
+Codes farther than the k-th neighbour so far are dropped where they are met.
 """
 
 from __future__ import annotations
 
 import math
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,15 +19,18 @@ from tractflow.llm.frames import stored
 
 
 def sign_codes(vectors: DataFrame, id_column: str, column: str) -> DataFrame:
-    """(id, code) of every vector: a bit for each positive component, in segments of about log2(rows) bits.
+    """(id, code) of every vector: a bit for each positive component, in even segments of log2(rows) bits at most.
 
     Rows without an id or a vector are left out. Missing components and NaN count as not positive.
     """
     rows = vectors.where(F.col(id_column).isNotNull() & F.col(column).isNotNull()).select(F.col(id_column).alias("id"), F.col(column).alias("vector"))
     size, dimension = rows.agg(F.count("*"), F.max(F.size("vector"))).first()
-    width = min(dimension or 1, 24, max(4, round(math.log2(size + 2))))
-    bits = [F.when(F.nanvl(F.get("vector", F.lit(i)), F.lit(0.0)) > 0, F.lit(1 << i % width)).otherwise(0) for i in range(dimension or 1)]
-    segments = [sum(bits[i : i + width][1:], bits[i]) for i in range(0, len(bits), width)]
+    dimension = dimension or 1
+    # A short segment at the end would have few values, each with a large part of all codes.
+    count = -(-dimension // min(24, max(4, round(math.log2(size + 2)))))
+    ends = [dimension * i // count for i in range(count + 1)]
+    bits = [F.when(F.nanvl(F.get("vector", F.lit(i)), F.lit(0.0)) > 0, F.lit(1 << i - start)).otherwise(0) for start, end in zip(ends, ends[1:]) for i in range(start, end)]
+    segments = [sum(bits[start + 1 : end], bits[start]) for start, end in zip(ends, ends[1:])]
     return rows.select("id", F.array(*segments).alias("code"))
 
 
@@ -33,16 +39,19 @@ def _first(rows: DataFrame, key: str, count: int, *order: str) -> DataFrame:
     return rows.withColumn("rank", place).where(F.col("rank") <= count)
 
 
-def _probes(queries: DataFrame, width: int, radius: int) -> DataFrame:
-    """(query, segment, value): all values that differ from the query's own in ``radius`` bits of a segment.
+def _probes(queries: DataFrame, segments: int, width: int, radius: int) -> DataFrame:
+    """(query, far, segment, value): all values that differ from the query's own in ``radius`` bits of a segment.
 
+    A code that differs in ``radius`` bits or more everywhere, and in more than that before a segment, is at least
+    ``segments * radius + segment`` away, so segments for which this is beyond ``far`` are left out.
     Bits are flipped one after the other in rising order, a step of the plan each, so that no list of patterns is needed.
     Few queries make many probes; they are dealt out first, a segment at a time.
     """
     tasks = int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    rows = queries.select("query", F.posexplode("query").alias("segment", "value")).repartition(tasks, "query", "segment").withColumn("bit", F.lit(-1))
+    rows = queries.select("query", "far", F.posexplode("query").alias("segment", "value")).where(F.col("segment") + segments * radius <= F.col("far"))
+    rows = rows.repartition(tasks, "query", "segment").withColumn("bit", F.lit(-1))
     for _ in range(radius):
-        flipped = rows.where(F.col("bit") < width - 1).select("query", "segment", "value", F.explode(F.sequence(F.col("bit") + 1, F.lit(width - 1))).alias("bit"))
+        flipped = rows.where(F.col("bit") < width - 1).select("query", "far", "segment", "value", F.explode(F.sequence(F.col("bit") + 1, F.lit(width - 1))).alias("bit"))
         rows = flipped.withColumn("value", F.expr("value ^ shiftleft(1, bit)"))
     return rows.drop("bit")
 
@@ -63,22 +72,26 @@ def nearest(codes: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     groups = stored(_first(codes, "code", k + 1, "id").groupBy("code").agg(F.collect_list("id").alias("ids")), "hamming_groups")
     index = groups.select("code", "ids", F.posexplode("code").alias("segment", "value"))
     asked = queries.select("id").distinct().join(codes, "id")
-    active = asked.select(F.col("code").alias("query")).distinct()
+    active = asked.select(F.col("code").alias("query")).distinct().withColumn("far", F.lit(segments * width))
+    apart = [F.bit_count(F.col("query")[i].bitwiseXOR(F.col("code")[i])) for i in range(segments)]
+    # A code is met in several segments and radii; it counts where its segment differs least, the first such.
+    first_met = [F.col("segment") <= i for i in range(segments)]
     best = done = None
     for radius in range(width + 1):
         # Probes come from a small table but grow with the radius, so the planner must not take them for a small side.
-        met = _probes(active, width, radius).join(index.hint("merge"), ["segment", "value"])
-        apart = met.withColumn("apart", F.zip_with("query", "code", lambda x, y: F.bit_count(x.bitwiseXOR(y))))
-        # A code is met in several segments and radii; it counts where its segment differs least, the first such.
-        once = apart.where((F.array_min("apart") == radius) & (F.array_position("apart", F.lit(radius)) == F.col("segment") + 1))
-        found = once.select("query", F.aggregate("apart", F.lit(0), lambda x, y: x + y).alias("distance"), F.explode("ids").alias("id"))
+        met = _probes(active, segments, width, radius).join(index.hint("merge"), ["segment", "value"])
+        near = met.where(sum(apart[1:], apart[0]) <= F.col("far"))
+        once = near.where(reduce(and_, ((x > radius) | ((x == radius) & y) for x, y in zip(apart, first_met))))
+        found = once.select("query", sum(apart[1:], apart[0]).alias("distance"), F.explode("ids").alias("id"))
         best = _first(found if best is None else best.join(active, "query", "left_semi").drop("rank").unionByName(found), "query", wanted, "distance", "id")
         best = stored(best, "hamming_best")
-        covered = segments * (radius + 1) - 1
-        complete = best.groupBy("query").agg(F.count("*").alias("n"), F.max("distance").alias("far")).where((F.col("n") == wanted) & (F.col("far") <= covered)).select("query")
-        ended = best.join(complete, "query", "left_semi") if radius < width else best
+        # What is farther than the last of enough neighbours need not be looked for.
+        reached = best.groupBy("query").agg(F.count("*").alias("n"), F.max("distance").alias("last")).where(F.col("n") == wanted).select("query", "last")
+        active = stored(active.join(reached, "query", "left").select("query", F.coalesce("last", "far").alias("far")), "hamming_active")
+        more = active.where(F.col("far") >= segments * (radius + 1)) if radius < width else active.limit(0)
+        ended = best.join(more, "query", "left_anti")
         done = ended if done is None else done.unionByName(ended)
-        active = stored(active.join(complete, "query", "left_anti"), "hamming_active")
+        active = more
         if active.isEmpty():
             break
     pairs = asked.select(F.col("id").alias("query_id"), F.col("code").alias("query")).join(done.drop("rank"), "query").where("id <> query_id")

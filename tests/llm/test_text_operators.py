@@ -269,10 +269,11 @@ def test_chats_read_back_as_written(spark):
 
 
 def test_scanner_draws_the_smallest_hashes_of_a_large_table(spark):
+    # Not only these: the words of every text are counted.
     word = "translate(string(id + 10000), '0123456789', 'abcdefghij')"
     docs = spark.range(4000).selectExpr("id AS doc_id", f"concat_ws(' ', {word}, {word}) AS text")
-    smallest = {x.text.split()[0] for x in docs.orderBy(F.xxhash64("doc_id")).limit(20).collect()}
-    assert secrets.scanner(docs, rows=20).features.dictionary == smallest
+    every = {x.text.split()[0] for x in docs.collect()}
+    assert len(every) == 4000 and secrets.scanner(docs).features.dictionary == every
 
 
 def test_secrets_in_addresses_key_blocks_and_sentences(spark):

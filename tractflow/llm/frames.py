@@ -58,6 +58,12 @@ def texts(batch: pa.RecordBatch, column: str) -> list[bytes]:
     return [x or b"" for x in batch.column(column).cast(pa.binary()).to_pylist()]
 
 
+def word_counts(rows: DataFrame, *keys: str) -> DataFrame:
+    """(keys, word, n): how often each word of up to 32 letters occurs in column ``text``, in lower case."""
+    words = rows.select(*keys, F.explode(F.split(F.lower("text"), r"[^\p{L}\p{M}]+")).alias("word"))
+    return words.where("length(word) between 1 and 32").groupBy(*keys, "word").agg(F.count("*").alias("n"))
+
+
 def small_batches(batches: Iterator[pa.RecordBatch], column: str, limit: int = 8 << 20) -> Iterator[pa.RecordBatch]:
     """Slices that hold about ``limit`` bytes of the column each, one row at least."""
     for batch in batches:

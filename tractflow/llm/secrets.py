@@ -15,7 +15,7 @@ import math
 import random
 import re
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from itertools import accumulate
 from operator import sub
@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tractflow.llm.frames import each_batch, shared, with_column
+from tractflow.llm.frames import each_batch, shared, stored, with_column, word_counts
 
 #: Words that name a credential: what follows them and a sign is worth judging.
 CREDENTIAL = re.compile(r"token|secret|passw|pwd|api.?key|access.?key|private.?key|auth|credential|bearer", re.IGNORECASE)
@@ -106,16 +106,23 @@ def evidence(findings: Iterable[tuple[str, bool]], least: int = 20) -> dict[str,
     return {w: math.log((secret[w] + 1) / (harmless[w] + 1)) - usual for w in words}
 
 
+def counted(texts: Iterable[str] | Mapping[str, int]) -> Mapping[str, int]:
+    """How often each word occurs in ``texts``, unless they are such counts already."""
+    return texts if isinstance(texts, Mapping) else Counter(w for text in texts for w in re.findall(r"[^\W\d_]+", text.lower()))
+
+
 class Features:
-    """Turns findings into numbers, with letter transitions and a dictionary learned from ordinary texts."""
+    """Turns findings into numbers, with letter transitions and a dictionary learned from ordinary texts or their words' counts."""
 
-    def __init__(self, texts: list[str], findings: list[Finding]):
+    def __init__(self, texts: Iterable[str] | Mapping[str, int], findings: list[Finding]):
         self.before = evidence((x.before[-BEFORE:], x.secret) for x in findings)
         self.path = evidence((x.path or "", x.secret) for x in findings)
-        words = Counter(w for text in texts for w in re.findall(r"[^\W\d_]+", text.lower()))
+        words = counted(texts)
         self.dictionary = {w for w, n in words.items() if n > 1 and len(w) > 2}
-        pairs = Counter(p for w, n in words.items() for p in zip(w, w[1:]) for _ in range(min(n, 50)))
-        firsts = Counter()
+        pairs, firsts = Counter(), Counter()
+        for word, n in words.items():
+            for pair in zip(word, word[1:]):
+                pairs[pair] += min(n, 50)
         for (a, _), n in pairs.items():
             firsts[a] += n
         self.transitions = {p: math.log((n + 1) / (firsts[p[0]] + 26)) for p, n in pairs.items()}
@@ -188,8 +195,8 @@ class Forest:
         return total / len(self.trees)
 
 
-def example_findings(texts: list[str], count: int = 8000, seed: int = 42) -> list[Finding]:
-    """Labelled findings with made-up keys and look-alikes, written into contexts from ordinary texts.
+def example_findings(texts: Iterable[str] | Mapping[str, int], count: int = 8000, seed: int = 42) -> list[Finding]:
+    """Labelled findings with made-up keys and look-alikes, among words as frequent as in ordinary texts.
 
     Secrets are random hexadecimal, base64 and alphanumeric strings, some in parts joined by dots or at the end of a path,
     passwords that a credential's name or an address introduces, and blocks of private keys. Harmless are checksums and ids
@@ -197,22 +204,26 @@ def example_findings(texts: list[str], count: int = 8000, seed: int = 42) -> lis
     words, sentences, variables, calls and addresses.
     """
     rng = random.Random(seed)
-    words = [w for text in texts for w in text.split()] or ["text"]
-    plain = [w for w in words if w.isalpha()] or ["text"]
+    known = counted(texts) or {"text": 1}
+    words, places = list(known), list(accumulate(known.values()))
     alphabet = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"
     signs = "!@#$%^&*+-_.?"
 
+    def word() -> str:
+        drawn = rng.choices(words, cum_weights=places)[0]
+        return drawn.capitalize() if rng.random() < 0.1 else drawn
+
     def key() -> str:
         raw = rng.randbytes(rng.choice((16, 20, 24, 32)))
         dotted = ".".join("".join(rng.choices(alphabet + "-_", k=rng.randint(16, 120))) for _ in range(3))
         return rng.choice((raw.hex(), base64.b64encode(raw).decode(), "".join(rng.choices(alphabet, k=rng.randint(20, 48))), dotted))
 
     def password() -> str:
-        word = joined("", 5)[:10]
-        changed = "".join(rng.choice((x, x, x.upper(), {"a": "4", "e": "3", "i": "1", "o": "0", "s": "$"}.get(x, x))) for x in word)
+        name = joined("", 5)[:10]
+        changed = "".join(rng.choice((x, x, x.upper(), {"a": "4", "e": "3", "i": "1", "o": "0", "s": "$"}.get(x, x))) for x in name)
         ending = "".join(rng.choices("0123456789", k=rng.randint(1, 4))) + rng.choice(signs)
         drawn = "".join(rng.choices(alphabet + rng.choice(("", signs)), k=rng.randint(8, 20)))
-        return rng.choice((drawn, (changed + rng.choice(signs) + ending).ljust(8, "7"), (word + ending).ljust(8, "7")))
+        return rng.choice((drawn, (changed + rng.choice(signs) + ending).ljust(8, "7"), (name + ending).ljust(8, "7")))
 
     def harmless() -> str:
         name = joined("_", 8)
@@ -221,7 +232,7 @@ def example_findings(texts: list[str], count: int = 8000, seed: int = 42) -> lis
     def joined(sign: str, least: int = 16) -> str:
         text = ""
         while len(text) < least:
-            text += (sign if text else "") + rng.choice(plain)
+            text += (sign if text else "") + word()
         return text
 
     def block(body: str) -> str:
@@ -237,7 +248,7 @@ def example_findings(texts: list[str], count: int = 8000, seed: int = 42) -> lis
     )
     found = []
     for i in range(count):
-        context = " ".join(rng.choices(words, k=4)) + " "
+        context = " ".join(word() for _ in range(4)) + " "
         path = rng.choice(("src", "app/config", "web", "tests/data", "docs/example"))
         given = rng.choice((" = ", ": ", "=", ' = "', ': "', " is ", " "))
         kind = i % 16
@@ -253,7 +264,7 @@ def example_findings(texts: list[str], count: int = 8000, seed: int = 42) -> lis
             secret = kind < 9
             finding = Finding(context + rng.choice(names) + given, password() if secret else harmless(), path, secret)
         elif kind < 13:
-            before = f"{context}{rng.choice(('postgres', 'mysql', 'https', 'amqp', 'redis'))}://{rng.choice((rng.choice(plain), 'admin', 'user', ''))}:"
+            before = f"{context}{rng.choice(('postgres', 'mysql', 'https', 'amqp', 'redis'))}://{rng.choice((word(), 'admin', 'user', ''))}:"
             gap = rng.choice((joined("", 8), joined("-", 8), "password", "${" + joined("_", 8).upper() + "}"))
             finding = Finding(before, gap if kind == 11 else password().replace("@", "!"), path, kind == 12)
         elif kind == 13:
@@ -272,7 +283,8 @@ class Scanner:
     A candidate within another is one of its own only if it is likelier than the whole.
     """
 
-    def __init__(self, texts: list[str], findings: list[Finding] | None = None, token: int = 16, value: int = 8):
+    def __init__(self, texts: Iterable[str] | Mapping[str, int], findings: list[Finding] | None = None, token: int = 16, value: int = 8):
+        texts = counted(texts)
         findings = findings or example_findings(texts)
         self.candidates = Candidates(token, value)
         self.features = Features(texts, findings)
@@ -289,22 +301,17 @@ class Scanner:
                 last, whole = end, score
 
 
-def scanner(
-    docs: DataFrame, findings: list[Finding] | None = None, rows: int = 1000, piece: int = 4000, token: int = 16, value: int = 8
-) -> Scanner:
-    """A scanner that knows the words of ``rows`` texts: those with the smallest hashed doc_id.
+def scanner(docs: DataFrame, findings: list[Finding] | None = None, rare: int = 1_000_000, token: int = 16, value: int = 8) -> Scanner:
+    """A scanner that knows how often words occur in all texts together.
 
-    Of a text longer than ``piece`` characters it reads that many, from a place that the hash gives. Without labelled
-    ``findings`` it learns from made-up ones. Tokens shorter than ``token`` and values shorter than ``value`` characters
-    are never candidates.
+    Words that make up less than one in ``rare`` of them are no part of the language: among these are the letters of keys.
+    Without labelled ``findings`` it learns from made-up ones. Tokens shorter than ``token`` and values shorter than
+    ``value`` characters are never candidates.
     """
-    place, share = F.xxhash64("doc_id"), 4 * rows / max(1, docs.count())
-    drawn = docs.where("doc_id is not null and text is not null")
-    if share < 1:  # otherwise every task would send its own ``rows`` texts to the driver
-        drawn = drawn.where(place < int((share - 0.5) * 2**64))
-    start = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.greatest(F.length("text") - piece, F.lit(0)) + 1).cast("int") + 1
-    pieces = drawn.select("doc_id", F.substring("text", start, F.lit(piece)).alias("text"))
-    return Scanner([x.text for x in pieces.orderBy(place, "doc_id", "text").limit(rows).collect()], findings, token, value)
+    counts = stored(word_counts(docs), "text_words")
+    total = counts.agg(F.sum("n")).first()[0] or 0
+    known = counts.where(F.col("n") >= total / rare).orderBy(F.desc("n"), "word").collect()
+    return Scanner({x.word: x.n for x in known}, findings, token, value)
 
 
 def findings(docs: DataFrame, scan: Scanner, least: float = 0.5) -> DataFrame:

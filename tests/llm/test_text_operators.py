@@ -308,8 +308,9 @@ def test_numbers_are_no_letters_and_marks_belong_to_words():
 
 
 def test_a_common_language_is_sampled_like_a_rare_one(spark):
+    # Both learn from all of their texts.
     word = "translate(string(id + 10000), '0123456789', 'abcdefghij')"
     table = spark.range(3000).selectExpr("id AS doc_id", f"{word} AS text", "if(id < 2900, 'aa', 'bb') AS lang")
-    smallest = {x.text for x in table.where("lang = 'aa'").orderBy(F.xxhash64("doc_id")).limit(20).collect()}
-    found = language.dictionaries(table, rows=20)
-    assert set(found["aa"].decode().split()) == smallest and len(found["bb"].split()) == 20
+    every = {x.text for x in table.where("lang = 'aa'").collect()}
+    found = language.dictionaries(table, size=1 << 16)
+    assert len(every) == 2900 and set(found["aa"].decode().split()) == every and len(found["bb"].split()) == 100

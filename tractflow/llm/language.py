@@ -15,7 +15,7 @@ import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tractflow.llm.frames import each_batch, with_column
+from tractflow.llm.frames import each_batch, word_counts
 
 #: What a text without letters is said to be written in.
 UNDETERMINED = "und"
@@ -30,25 +30,16 @@ def letters(text: str | None) -> bytes:
     return words.encode() if any(map(str.isalpha, words)) else b""
 
 
-def dictionaries(docs: DataFrame, rows: int = 400, size: int = 8192) -> dict[str, bytes]:
+def dictionaries(docs: DataFrame, size: int = 8192) -> dict[str, bytes]:
     """A dictionary of at most ``size`` bytes for each value of ``lang``, in falling order of their rows.
 
-    It holds the commonest words of at most ``rows`` texts of the language, those with the smallest hashed doc_id; the
-    commonest come last, where they are cheapest to refer to. Rows without a doc_id, text or language teach nothing.
+    It holds the commonest words of all texts of the language; the commonest come last, where they are cheapest to refer
+    to. Rows without a doc_id, text or language teach nothing.
     """
-    known = docs.where("lang is not null and doc_id is not null").select("lang", "doc_id")
-    found: dict[str, list[str]] = {}
-    place, early = F.xxhash64("doc_id"), F.lit(True)
-    for row in known.groupBy("lang").count().orderBy(F.desc("count"), "lang").collect():
-        found[row.lang] = []
-        if 4 * rows < row["count"]:  # a common language's ids would all meet in one task
-            early = early & ((F.col("lang") != row.lang) | (place < int((4 * rows / row["count"] - 0.5) * 2**64)))
-    order = Window.partitionBy("lang").orderBy(place, "doc_id")
-    drawn = known.where(early).withColumn("place", F.row_number().over(order)).where(F.col("place") <= rows).select("lang", "doc_id").distinct()
-    texts = docs.select("doc_id", "lang", "text").join(F.broadcast(drawn), ["doc_id", "lang"])
-    cleaned = each_batch(texts.select("lang", "text"), lambda batch: with_column(batch, "text", pa.array([letters(x).decode() for x in batch.column("text").to_pylist()], pa.string())), "lang string, text string")
-    words = cleaned.select("lang", F.explode(F.split("text", " ")).alias("word")).where("length(word) between 1 and 32").groupBy("lang", "word").count()
-    common = words.withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))).where(F.col("place") <= size // 2)
+    known = docs.where("lang is not null and doc_id is not null")
+    found: dict[str, list[str]] = {row.lang: [] for row in known.groupBy("lang").count().orderBy(F.desc("count"), "lang").collect()}
+    order = Window.partitionBy("lang").orderBy(F.desc("n"), "word")
+    common = word_counts(known, "lang").withColumn("place", F.row_number().over(order)).where(F.col("place") <= size // 2)
     for row in common.orderBy("lang", F.desc("place")).select("lang", "word").collect():
         found[row.lang].append(row.word)
     return {lang: " ".join(x).encode()[-size:] for lang, x in found.items() if x}

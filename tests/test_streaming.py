@@ -49,3 +49,13 @@ def test_year_counts_resume_and_keep_late_rows(spark, data_root):
     want = {(r["year"], r["job_class"]): r["n"] for r in classify_permits(permits)
             .groupBy("year", "job_class").agg(F.countDistinct("permit_id").alias("n")).collect()}
     assert got == want
+
+
+def test_state_is_kept_on_disk(spark):
+    root = tempfile.mkdtemp(prefix="permit-state-")
+    spark.range(9).selectExpr("id AS permit_id", "'NB' AS job_type", "'2012-05-06' AS filing_date").write.parquet(f"{root}/landing")
+    before = {key: spark.conf.get(key, None) for key in ps.STATE_ON_DISK}
+    query = ps.start_permit_year_counts(spark, f"{root}/landing", f"{root}/snapshots", f"{root}/checkpoint")
+    ps.run_to_end(query)
+    assert all("rocksdbPutCount" in state["customMetrics"] for state in query.lastProgress["stateOperators"])
+    assert before == {key: spark.conf.get(key, None) for key in ps.STATE_ON_DISK}

@@ -221,6 +221,15 @@ def test_no_segment_of_a_code_is_short(spark):
         assert max(collections.Counter(values).values()) < 30
 
 
+def test_a_larger_table_takes_no_more_probes_a_query(spark):
+    probes = []
+    for size in (10_000, 50_000):
+        vectors = spark.range(size).select("id", F.transform(F.sequence(F.lit(1), F.lit(64)), lambda i: F.hash("id", i).cast("double")).alias("v"))
+        segments = len(hamming.sign_codes(vectors, "id", "v").first()["code"])
+        probes.append(sum(math.comb(64 // segments, r) for r in range(19) for i in range(segments) if segments * r + i <= 18))
+    assert probes[1] <= probes[0]
+
+
 def test_urls_follow_the_longest_rule(spark):
     rules = [urls.Rule("org", "/", "allow"), urls.Rule("x.org", "/es/", "block"), urls.Rule("x.org", "/en/1", "block"), urls.Rule("com", "/de/", "block")]
     given = [None, "", "x.org/es/", "http://X.ORG/es/1?a=b", "https://www.x.org/en/123#t", "https://www.x.org/en/2", "http://x.org", "ftp://a.com/de/", "http://a.com/DE/", "http://xorg/es/", "http://x.org?u=http://a.com/de/"]
